@@ -12,10 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeline.operators import reports
+from storeline.functions import pricing
+from storeline.functions.parsing import drop_number, parse_price
+from storeline.operators import analytics, behaviour, cleaning, quality, reports, star
+from storeline.operators import events as ev_ops
 from storeline.operators.warehouse import Warehouse, build_warehouse
-from storeline.sources.feeds import read_input_table
+from storeline.schemas import FEED_TABLES
+from storeline.sources import feeds as feed_sources
+from storeline.sources.feeds import latest_drop, read_input_table
 
 # Run date of the daily report when none is given; its sales day is the day before.
 DEFAULT_RUN_DATE = dt.date(2024, 3, 1)
@@ -36,3 +42,281 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def daily_agent_product_revenue(spark: SparkSession, folder: str,
                                 run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     return reports.daily_agent_product_revenue(warehouse(spark, folder), run_date)
+
+
+# ---------------------------------------------------------------- cleaning
+
+def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.dedupe_rows(read_input_table(spark, folder, "sales_transactions"))
+
+
+def blank_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.blank_to_null(read_input_table(spark, folder, "sales_agents"), ["hire_date"])
+
+
+def cast_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.cast_keys(read_input_table(spark, folder, "sales_transactions"))
+
+
+def cast_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.cast_timestamps(read_input_table(spark, folder, "sales_transactions"))
+
+
+def null_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.null_key_check(*feeds(spark, folder))
+
+
+def audit_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.audit_stamp(read_input_table(spark, folder, "sales_agents"))
+
+
+def offer_code(spark: SparkSession, folder: str, rule: str = "true") -> DataFrame:
+    tx = read_input_table(spark, folder, "sales_transactions")
+    return tx.select("transaction_id", pricing.offer_code(rule=rule).alias("offer"))
+
+
+def paid_price(spark: SparkSession, folder: str, factors: dict | None = None) -> DataFrame:
+    tx = read_input_table(spark, folder, "sales_transactions")
+    priced = tx.select("transaction_id", pricing.offer_code().alias("offer"),
+                       parse_price("unit_price").alias("unit_price"))
+    return priced.withColumn("total_paid_price_after_discount",
+                             pricing.paid_price(F.col("unit_price"), F.col("offer"), factors))
+
+
+# ---------------------------------------------------------------- warehouse tables
+
+def fact_sales(spark: SparkSession, folder: str, drop: int | None = None) -> DataFrame:
+    """Fact rows of one drop (the newest when ``drop`` is None)."""
+    tx = read_input_table(spark, folder, "sales_transactions")
+    n = latest_drop(tx)[0] if drop is None else drop
+    one = tx.filter(drop_number("source_file") == F.lit(n))
+    lines = star.sale_lines(cleaning.dedupe_rows(star.tag_batches(one)))
+    return star.fact_rows(lines, with_batch=False)
+
+
+def dim_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).dim_sales
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).dim_product
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).dim_customer
+
+
+def dim_branch(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).dim_branch
+
+
+def dim_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse(spark, folder).dim_agent
+
+
+def sales_star_join(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_star_join(warehouse(spark, folder))
+
+
+def product_enrich_join(spark: SparkSession, folder: str) -> DataFrame:
+    w = warehouse(spark, folder)
+    per_product = (w.fact_sales.filter(F.col("product_id").isNotNull())
+                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("fact_rows")))
+    return reports.product_enrich_join(per_product, w.dim_product)
+
+
+def sale_detail_join(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sale_detail_join(warehouse(spark, folder))
+
+
+def line_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.line_amount(warehouse(spark, folder))
+
+
+def previous_day_filter(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    ds = warehouse(spark, folder).dim_sales
+    return reports.previous_day_filter(ds, run_date).select(*DAY_SALE_COLUMNS)
+
+
+def online_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.online_filter(warehouse(spark, folder).dim_sales).select(*DAY_SALE_COLUMNS)
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.row_counts(warehouse(spark, folder))
+
+
+DAY_SALE_COLUMNS = ["batch_id", "transaction_id", "transaction_date", "is_online", "payment_method", "shipping_address"]
+
+
+# ---------------------------------------------------------------- reports
+
+def best_selling_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.best_selling_products(warehouse(spark, folder))
+
+
+def offer_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.offer_redemptions(warehouse(spark, folder))
+
+
+def offer_redemptions_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.offer_redemptions_by_product(warehouse(spark, folder))
+
+
+def lowest_online_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lowest_online_sales(warehouse(spark, folder))
+
+
+def daily_revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_revenue_backfill(warehouse(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    return analytics.customer_rfm(warehouse(spark, folder), as_of)
+
+
+def monthly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_customer_retention(warehouse(spark, folder))
+
+
+def payment_mix_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payment_mix_by_channel(warehouse(spark, folder))
+
+
+def offer_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.offer_effectiveness(warehouse(spark, folder))
+
+
+def branch_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.branch_daily_revenue(warehouse(spark, folder))
+
+
+def agent_monthly_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.agent_monthly_leaderboard(warehouse(spark, folder))
+
+
+def category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_revenue_rollup(warehouse(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return analytics.top_products_per_category(warehouse(spark, folder), k)
+
+
+# ---------------------------------------------------------------- delivery quality and master data
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    tx, br, ag = feeds(spark, folder)
+    return quality.data_quality_report({"transactions": tx, "branches": br, "agents": ag})
+
+
+def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.split_transactions(read_input_table(spark, folder, "sales_transactions"))[1]
+
+
+def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dim_customer_upsert(read_input_table(spark, folder, "sales_transactions"))
+
+
+def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dim_product_history(read_input_table(spark, folder, "sales_transactions"))
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_identity_resolution(spark, read_input_table(spark, folder, "sales_transactions"))
+
+
+def latest_drop_scan(spark: SparkSession, folder: str, feed: str = "transactions") -> DataFrame:
+    rows = read_input_table(spark, folder, FEED_TABLES[feed])
+    return feed_sources.latest_drop_scan(rows)[0]
+
+
+# ---------------------------------------------------------------- events
+
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker records of the event topic as stored in the folder."""
+    return read_input_table(spark, folder, "event_messages")
+
+
+def events(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded, flattened, time-parsed, defaulted events with partition, offset and broker time."""
+    msgs = messages(spark, folder).withColumnRenamed("timestamp", "broker_timestamp")
+    return ev_ops.decoded_events(msgs, keep=["partition", "offset", "broker_timestamp"])
+
+
+def event_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_decode(messages(spark, folder))
+
+
+def event_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_flatten(ev_ops.event_decode(messages(spark, folder)))
+
+
+def event_time_columns(spark: SparkSession, folder: str) -> DataFrame:
+    flat = ev_ops.event_flatten(ev_ops.event_decode(messages(spark, folder)))
+    return ev_ops.event_time_columns(flat).select("partition", "offset", "event_time", "event_date", "event_hour")
+
+
+def event_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    ev = ev_ops.decoded_events(messages(spark, folder))
+    return ev.select("partition", "offset", "eventType", "customerId", "productId", "event_time", "category",
+                     "source", "quantity", "totalAmount", "paymentMethod", "recommendedProductId", "algorithm")
+
+
+def event_amount_float(spark: SparkSession, folder: str) -> DataFrame:
+    ev = ev_ops.event_amount_float(ev_ops.decoded_events(messages(spark, folder)))
+    return ev.select("partition", "offset", "totalAmount")
+
+
+def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_quarantine(messages(spark, folder))
+
+
+def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_dedupe(messages(spark, folder))
+
+
+def event_publish(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_publish(ev_ops.event_decode(messages(spark, folder)))
+
+
+def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.conversion_funnel_daily(events(spark, folder))
+
+
+def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.cart_abandonment(events(spark, folder))
+
+
+def recommendation_click_through(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.recommendation_click_through(events(spark, folder))
+
+
+def late_event_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.late_event_stats(events(spark, folder))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.approx_daily_distinct_customers(events(spark, folder))
+
+
+def approx_purchase_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = messages(spark, folder)
+    flat = ev_ops.event_time_columns(ev_ops.event_flatten(ev_ops.event_decode(msgs)))
+    ev = ev_ops.event_defaults(flat.withColumn("amount", F.col("totalAmount")))
+    return behaviour.approx_purchase_amount_quantiles(ev)
+
+
+def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.approx_top_viewed_products(events(spark, folder))
+
+
+def event_sample_stratified(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    decoded = ev_ops.event_decode(messages(spark, folder))
+    return behaviour.event_sample_stratified(decoded, fraction, seed)
+
+
+def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 2) -> DataFrame:
+    return behaviour.products_bought_together(events(spark, folder), min_baskets)

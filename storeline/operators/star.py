@@ -37,9 +37,12 @@ def tag_batches(feed_rows: DataFrame, batch_id: str | None = None,
                 source_col: str = "source_file") -> DataFrame:
     """Add ``batch_id`` ('g<N>') and ``drop_no`` (N) to raw feed rows.
 
-    Without ``batch_id`` both come from each row's source file folder; with it
-    (a landed hour whose drop name is known) every row gets that batch.
+    Without ``batch_id`` both come from each row's source file folder (rows
+    that already carry both columns are returned as they are); with it (a
+    landed hour whose drop name is known) every row gets that batch.
     """
+    if batch_id is None and {"batch_id", "drop_no"} <= set(feed_rows.columns):
+        return feed_rows
     if batch_id is None:
         return feed_rows.withColumns({"batch_id": drop_name(source_col), "drop_no": drop_number(source_col)})
     m = re.fullmatch(r"g([0-9]+)", batch_id)

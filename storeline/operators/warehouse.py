@@ -14,11 +14,11 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators.cleaning import dedupe_rows
+from storeline.session import path_exists
 from storeline.operators.star import (
     DEFAULT_LOAD_DATE, DEFAULT_LOAD_SOURCE, DIMENSION_BUILDERS, dim_sales_rows,
     fact_rows, first_delivery, sale_lines, tag_batches,
@@ -85,11 +85,7 @@ class WarehouseStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table)).select(*TABLE_COLUMNS[table])

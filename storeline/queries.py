@@ -18,9 +18,15 @@ from storeline.functions import pricing
 from storeline.functions.parsing import drop_number, parse_price
 from storeline.operators import analytics, behaviour, cleaning, quality, reports, star
 from storeline.operators import events as ev_ops
-from storeline.operators.warehouse import Warehouse, build_warehouse
-from storeline.schemas import FEED_TABLES
+from storeline.operators.warehouse import Warehouse, WarehouseStore, build_warehouse
+from storeline.plans import export, ingest, load
+from storeline.schemas import ARCHIVE_COLUMNS, FEED_TABLES
 from storeline.sources import feeds as feed_sources
+from storeline.session import work_dir
+from storeline.sources.events import message_file_source
+from storeline.streaming import dedupe as stream_dedupe
+from storeline.streaming import events as stream_events
+from storeline.streaming import sinks
 from storeline.sources.feeds import latest_drop, read_input_table
 
 # Run date of the daily report when none is given; its sales day is the day before.
@@ -320,3 +326,121 @@ def event_sample_stratified(spark: SparkSession, folder: str, fraction: float =
 
 def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 2) -> DataFrame:
     return behaviour.products_bought_together(events(spark, folder), min_baskets)
+
+
+# ---------------------------------------------------------------- jobs (write to a work folder, read back)
+
+def loaded_store(spark: SparkSession, folder: str) -> WarehouseStore:
+    """Run the warehouse load over every drop of the folder's feeds into a new store."""
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    load.warehouse_load(store, *feeds(spark, folder))
+    return store
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all drops into a new store and return the stored fact_sales."""
+    return loaded_store(spark, folder).read("fact_sales")
+
+
+def daily_revenue_job(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    store = loaded_store(spark, folder)
+    path = export.daily_revenue_job(store, f"{store.root}/reports", run_date)
+    return export.read_report(spark, path, DAILY_REPORT_SCHEMA)
+
+
+def report_csv_single(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    rows = reports.daily_agent_product_revenue(warehouse(spark, folder), run_date)
+    path = export.report_csv_single(rows, work_dir(spark, "reports"), run_date)
+    return export.read_report(spark, path, DAILY_REPORT_SCHEMA)
+
+
+def report_csv_dated(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    rows = reports.offer_redemptions(warehouse(spark, folder))
+    path, _ = export.report_csv_dated(rows, work_dir(spark, "reports"), "most_redeemed_offers", run_date)
+    return export.read_report(spark, path, "offer string, total_redemptions bigint")
+
+
+def marketing_reports_job(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    store = loaded_store(spark, folder)
+    written = export.marketing_reports_job(store, f"{store.root}/reports", run_date)
+    return spark.createDataFrame([(name, rows) for name, (_path, rows) in written.items()],
+                                 "report string, rows_written bigint")
+
+
+def land_hourly(spark: SparkSession, folder: str, drop: int | None = None,
+                batch_time: dt.datetime = dt.datetime(2024, 7, 1, 13, 5)) -> DataFrame:
+    """Land one drop of the transaction feed (the newest by default) and read the landed hour back."""
+    tx = read_input_table(spark, folder, "sales_transactions")
+    n = latest_drop(tx)[0] if drop is None else drop
+    rows = tx.filter(drop_number("source_file") == F.lit(n)).drop("source_file")
+    root = work_dir(spark, "landing")
+    ingest.land_hourly(rows, f"{root}/sales_transactions", batch_time)
+    return ingest.read_landed(spark, root, "transactions", batch_time, audit=False)
+
+
+DAILY_REPORT_SCHEMA = "sales_agent_name string, product_name string, total_revenue decimal(38,4)"
+
+
+# ---------------------------------------------------------------- streams (run to the end of the input, read back)
+
+_NOW = {"availableNow": True}
+
+
+def message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The event topic replayed from the folder's broker records as a stream."""
+    return message_file_source(spark, folder, file_glob="event_messages.parquet")
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def event_source(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "records")
+    _finish(stream_events.start_record_copy(message_stream(spark, folder), f"{out}/data", f"{out}/_checkpoint", _NOW))
+    return spark.read.parquet(f"{out}/data")
+
+
+def event_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "archive")
+    _finish(stream_events.start_event_archive(message_stream(spark, folder), f"{out}/data", f"{out}/_checkpoint",
+                                              trigger=_NOW))
+    return spark.read.parquet(f"{out}/data").select(*ARCHIVE_COLUMNS)
+
+
+def _upsert_query(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
+    out = work_dir(spark, name)
+    agg = build(message_stream(spark, folder))
+    _finish(sinks.start_upsert_stream(agg, f"{out}/data", f"{out}/_checkpoint", _NOW))
+    return sinks.read_upsert_log(spark, f"{out}/data", keys, agg.columns)
+
+
+def event_counts_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_query(spark, folder, "counts", stream_events.event_counts_per_minute, ["window_start", "eventType"])
+
+
+def purchase_revenue_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert_query(spark, folder, "revenue", stream_events.purchase_revenue_hourly, ["event_date", "event_hour"])
+
+
+def fraud_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase bursts per customer and 10-minute window that break a limit."""
+    signals = _upsert_query(spark, folder, "fraud", stream_events.fraud_signals, ["customerId", "window_start"])
+    return signals.filter(F.col("reasons") != "")
+
+
+def customer_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Store decoded events from the stream exactly once, then sessionize them."""
+    out = work_dir(spark, "sessions")
+    _finish(stream_events.start_decoded_copy(message_stream(spark, folder), f"{out}/events", f"{out}/_checkpoint",
+                                             _NOW))
+    return behaviour.customer_sessions(spark.read.parquet(f"{out}/events"))
+
+
+def event_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "dedupe")
+    _finish(stream_dedupe.start_dedupe_stream(message_stream(spark, folder), f"{out}/data", f"{out}/seen",
+                                              f"{out}/_checkpoint", trigger=_NOW))
+    return spark.read.parquet(f"{out}/data").select("partition", "offset", "eventType", "customerId", "event_time")

@@ -43,12 +43,17 @@ def event_source(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def message_file_source(spark: SparkSession, path: str, streaming: bool = True,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker records stored as Parquet in the Kafka source's layout."""
-    if not streaming:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
+def message_file_source(spark: SparkSession, folder: str, file_glob: str | None = None,
+                        streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Broker records stored as Parquet files in the Kafka source's layout.
+
+    ``folder`` is watched for new files; ``file_glob`` restricts which file
+    names belong to the topic.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)

@@ -8,6 +8,7 @@ largest N compared as a number, so ``g10`` is newer than ``g9``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,19 +56,22 @@ def latest_drop_scan(feed_rows: DataFrame, source_col: str = "source_file") -> t
 def latest_drop_in_folder(spark: SparkSession, base_path: str, feed: str) -> tuple[str, str]:
     """Path of the newest CSV drop of a feed below ``base_path``, and the drop name.
 
-    Lists ``g*/<stem>_SS_raw_*.csv`` through the binary-file source with only
-    the path selected, so no file content is read.
+    Lists ``g*/<stem>_SS_raw_*.csv`` (a file, or a folder of part files)
+    through the binary-file source with only the path selected, so no file
+    content is read.  Raises ``NoDropError`` when the feed has no drop.
     """
     stem = FEED_TABLES[feed]
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", f"{stem}_SS_raw_*.csv")
-               .load(f"{base_path.rstrip('/')}/g*/")
-               .select("path"))
-    row = (listing.select(drop_number("path").alias("n"), "path")
-           .agg(F.max_by("path", "n").alias("path"), F.max("n").alias("n")).first())
+    base = base_path.rstrip("/")
+    try:
+        listing = spark.read.format("binaryFile").load(f"{base}/g*/{stem}_SS_raw_*.csv").select("path")
+    except AnalysisException as e:
+        raise NoDropError(f"no drop of feed {feed!r} under {base_path}") from e
+    n = F.regexp_extract("path", rf"/g([0-9]+)/{stem}_SS_raw_[0-9]+\.csv", 1)
+    row = listing.agg(F.max(F.when(n != "", n).try_cast("bigint")).alias("n")).first()
     if row is None or row["n"] is None:
         raise NoDropError(f"no drop of feed {feed!r} under {base_path}")
-    return row["path"], f"g{int(row['n'])}"
+    drop = int(row["n"])
+    return f"{base}/g{drop}/{stem}_SS_raw_{drop}.csv", f"g{drop}"
 
 
 def csv_scan_schema(spark: SparkSession, path: str | list[str], schema: StructType | None = None,

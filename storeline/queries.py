@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions import pricing
 from storeline.functions.parsing import drop_number, parse_price
-from storeline.operators import analytics, behaviour, cleaning, quality, reports, star
+from storeline.operators import analytics, behaviour, cleaning, models, quality, reports, star
 from storeline.operators import events as ev_ops
 from storeline.operators.warehouse import Warehouse, WarehouseStore, build_warehouse
 from storeline.plans import export, ingest, load
@@ -444,3 +444,25 @@ def event_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
     _finish(stream_dedupe.start_dedupe_stream(message_stream(spark, folder), f"{out}/data", f"{out}/seen",
                                               f"{out}/_checkpoint", trigger=_NOW))
     return spark.read.parquet(f"{out}/data").select("partition", "offset", "eventType", "customerId", "event_time")
+
+
+# ---------------------------------------------------------------- models
+
+def customer_segments_kmeans(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return models.customer_segments_kmeans(analytics.customer_rfm(warehouse(spark, folder)), k)
+
+
+def product_recommendations_als(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations_als(events(spark, folder))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.purchase_propensity(events(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_demand_forecast(warehouse(spark, folder).lines)
+
+
+def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.transaction_anomaly_scores(warehouse(spark, folder).lines)

@@ -27,21 +27,30 @@ def _epoch_micros(ts: Column) -> Column:
 
 
 def conversion_funnel_daily(events: DataFrame) -> DataFrame:
-    """Per day and product: counts by event type and distinct customers per stage."""
+    """Per day and product: counts by event type and distinct customers per stage.
+
+    One aggregation to (day, product, type, customer) makes the distinct
+    counts plain counts in the second, so no row is expanded per distinct
+    column.
+    """
     ev = events.filter(F.col("event_time").isNotNull() & F.col("productId").isNotNull())
+    per_customer = (ev.groupBy("event_date", "productId", "eventType", "customerId")
+                    .agg(F.count(F.lit(1)).alias("_n")))
     t = F.col("eventType")
+    known = F.col("customerId").isNotNull()
+
+    def events_of(kind: str) -> Column:
+        return F.sum(F.when(t == kind, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+
+    def customers_of(kind: str) -> Column:
+        return F.count_if((t == kind) & known)
 
-    def distinct_of(kind: str) -> Column:
-        return F.count_distinct(F.when(t == kind, F.col("customerId")))
-
-    return (ev.groupBy("event_date", "productId")
-            .agg(F.count_if(t == "productView").alias("views"),
-                 F.count_if(t == "addToCart").alias("carts"),
-                 F.count_if(t == "purchase").alias("purchases"),
-                 F.count_if(t == "recommendationClick").alias("recommendation_clicks"),
-                 distinct_of("productView").alias("viewers"),
-                 distinct_of("addToCart").alias("carters"),
-                 distinct_of("purchase").alias("buyers")))
+    return (per_customer.groupBy("event_date", "productId")
+            .agg(events_of("productView").alias("views"), events_of("addToCart").alias("carts"),
+                 events_of("purchase").alias("purchases"),
+                 events_of("recommendationClick").alias("recommendation_clicks"),
+                 customers_of("productView").alias("viewers"), customers_of("addToCart").alias("carters"),
+                 customers_of("purchase").alias("buyers")))
 
 
 def next_match_within(starts: DataFrame, targets: DataFrame, keys: list[str], horizon_seconds: int) -> DataFrame:

@@ -98,7 +98,9 @@ class WarehouseStore:
 
         Creates the table on first use; other batches stay untouched.
         """
-        (rows.select(*TABLE_COLUMNS[table]).write
+        # Rebalance by batch so each batch folder gets few files; adaptive
+        # execution splits a batch that is too large for one task.
+        (rows.select(*TABLE_COLUMNS[table]).hint("rebalance", "batch_id").write
          .mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id")

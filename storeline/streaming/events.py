@@ -27,11 +27,12 @@ def start_event_archive(messages: DataFrame, archive_path: str, checkpoint: str,
     five defaults.  The file sink's commit log plus the checkpoint make a
     restart resume without loss or repeats.
     """
-    rows = archive_rows(messages)
+    parts = ARCHIVE_PARTITIONS if partition_by is None else partition_by
+    rows = archive_rows(messages).hint("rebalance", *parts)
     trig = trigger if trigger is not None else {"processingTime": "60 seconds"}
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("path", archive_path).option("checkpointLocation", checkpoint)
-            .partitionBy(*(ARCHIVE_PARTITIONS if partition_by is None else partition_by))
+            .partitionBy(*parts)
             .trigger(**trig).start())
 
 

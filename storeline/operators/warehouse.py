@@ -14,7 +14,8 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators.cleaning import dedupe_rows
@@ -123,10 +124,17 @@ class WarehouseStore:
         new = first_delivery(candidates, key, columns, order_col)
         if self.exists(table):
             new = new.join(self.read(table).select(key), key, "left_anti")
-        counter = Observation(f"inserted_{table}")
-        new = new.observe(counter, F.count(F.lit(1)).alias("rows"))
-        new.select(*columns).write.mode("append").parquet(self.path(table))
-        return int(counter.get.get("rows", 0))
+        # New keys are few next to the stored table; keep them for the count and the write.
+        new = new.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            inserted = new.count()
+            if inserted:
+                new.write.mode("append").parquet(self.path(table))
+            elif not self.exists(table):
+                new.write.mode("append").parquet(self.path(table))
+        finally:
+            new.unpersist()
+        return inserted
 
 
 def new_keys_anti_join(batch: DataFrame, stored: DataFrame, keys: str | list[str]) -> DataFrame:

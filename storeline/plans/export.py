@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from storeline.operators import reports
 from storeline.operators.warehouse import Warehouse, WarehouseStore
@@ -37,13 +37,17 @@ def report_csv_dated(df: DataFrame, out_root: str, name: str, run_date: dt.date,
                      mode: str = "overwrite") -> tuple[str, int]:
     """Write a (sorted) report at ``<name>_<dd-MM-yyyy>`` and return the path and rows written.
 
-    The rows are counted while they are written.  ``mode='errorifexists'``
+    Reports are aggregates, so the rows are kept for the count and the write.  ``mode='errorifexists'``
     refuses to replace an earlier run of the same day.
     """
     path = f"{out_root.rstrip('/')}/{name}_{run_date:%d-%m-%Y}"
-    counter = Observation(f"rows_{name}")
-    csv_writer(df.observe(counter, F.count(F.lit(1)).alias("rows"))).mode(mode).csv(path)
-    return path, int(counter.get.get("rows", 0))
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = rows.count()
+        csv_writer(rows).mode(mode).csv(path)
+    finally:
+        rows.unpersist()
+    return path, written
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -112,21 +112,36 @@ def recommendation_click_through(events: DataFrame, horizon_hours: int = 24) ->
                  F.count_if(F.col("_match_t").isNotNull() & F.col("customerId").isNotNull()).alias("conversions")))
 
 
-def late_event_stats(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+def late_event_stats(events: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
     """How late events reach the broker, per event date (delay = broker time - event time).
 
-    The median is exact (``percentile_disc``): the ceil(n/2)-th smallest delay.
-    It is computed from per-value counts, so memory follows distinct delays,
-    not records.
+    The median is exact -- the ceil(n/2)-th smallest delay -- and computed in
+    two passes so no task holds a day's delays: a quantile sketch (rank error
+    at most n/accuracy, a deterministic bound) brackets the median, then only
+    the delays inside the bracket (about 6n/accuracy per day) are ranked.
     """
-    ev = events.filter(F.col("event_time").isNotNull())
-    delay = (F.unix_micros(F.col("broker_timestamp")) - _epoch_micros(F.col("event_time"))) / F.lit(1_000_000.0)
-    return (ev.withColumn("_delay", delay)
-            .groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
-                 F.max("_delay").alias("max_delay_seconds"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _delay)").cast("double").alias("p50_delay_seconds")))
+    ev = (events.filter(F.col("event_time").isNotNull())
+          .select("event_date",
+                  ((F.unix_micros(F.col("broker_timestamp")) - _epoch_micros(F.col("event_time")))
+                   / F.lit(1_000_000.0)).alias("_delay")))
+    margin = 3.0 / accuracy
+    stats = (ev.groupBy("event_date")
+             .agg(F.count(F.lit(1)).alias("records"),
+                  F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
+                  F.max("_delay").alias("max_delay_seconds"),
+                  F.percentile_approx("_delay", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+                  .alias("_b")))
+    bounds = stats.select("event_date", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    inside = (F.col("_delay") >= F.col("_lo")) & (F.col("_delay") <= F.col("_hi"))
+    ranked = (ev.join(bounds, "event_date")
+              .groupBy("event_date")
+              .agg(F.count_if(F.col("_delay") < F.col("_lo")).alias("_below"),
+                   F.array_sort(F.collect_list(F.when(inside, F.col("_delay")))).alias("_cands")))
+    out = stats.join(ranked, "event_date")
+    k = F.ceil(F.col("records") / F.lit(2.0)) - F.col("_below")
+    median = F.when((k >= 1) & (k <= F.size("_cands")), F.element_at("_cands", k.cast("int")))
+    return out.select("event_date", "records", "late_records", "max_delay_seconds",
+                      median.alias("p50_delay_seconds"))
 
 
 def approx_daily_distinct_customers(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -135,3 +135,16 @@ def test_bought_together_matches_brute_force(spark):
     from itertools import combinations
     pairs = Counter(pair for ps in baskets.values() for pair in combinations(sorted(set(ps)), 2))
     assert got == {(a, b, n) for (a, b), n in pairs.items() if n >= 2}
+
+
+def test_late_event_median_is_lower_median(spark):
+    from storeline.operators.behaviour import late_event_stats
+    base = dt.datetime(2024, 3, 1, 8, 0)
+    delays = [5, 1, 4000, 2, 7, 3, 9000, 2]
+    rows = [(base, T0.replace(hour=8) + dt.timedelta(seconds=d)) for d in delays]
+    df = spark.createDataFrame(rows, "event_time timestamp_ntz, broker_timestamp timestamp") \
+        .withColumn("event_date", F.to_date("event_time"))
+    r = late_event_stats(df).first()
+    ordered = sorted(delays)
+    assert r["records"] == 8 and r["late_records"] == 2 and r["max_delay_seconds"] == 9000.0
+    assert r["p50_delay_seconds"] == float(ordered[(len(ordered) + 1) // 2 - 1])

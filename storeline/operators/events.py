@@ -39,7 +39,10 @@ def event_decode(messages: DataFrame, keep: list[str] | None = None, corrupt_col
     """
     keep = _ids(messages) if keep is None else keep
     text = value_text("value")
-    parsed = F.when(is_json_object(text), F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
+    # from_json already yields all-NULL fields for malformed text; the prefix check
+    # turns JSON arrays and scalars into NULL too without a second parse.
+    looks_like_object = F.ltrim(text).startswith("{")
+    parsed = F.when(looks_like_object, F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
     out = messages.select(*keep, parsed.alias("_e"))
     cols = [F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
     if corrupt_column:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse tables, used to test the Spark build.
+"""Expected-result SQL (DuckDB dialect) for the warehouse tables, used to test the Spark build.
 
 ``WAREHOUSE_CTES`` defines ``tx`` (raw rows tagged with their drop), ``lines``
 (parsed, de-duplicated sale lines), ``fact_sales``, ``dim_sales`` and the four

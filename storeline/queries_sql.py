@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the named queries in ``storeline.queries``.
+"""Expected-result SQL (DuckDB dialect) for the named queries in ``storeline.queries``.
 
 Each constant states what one query returns, over views named after the
 input tables, so tests can compare the Spark result with an independent

@@ -43,7 +43,7 @@ CHECKS = [
 
 @pytest.mark.parametrize("query,sql", CHECKS, ids=[c[0].__name__ for c in CHECKS])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, query, sql, folder):
+def test_query_matches_expected_sql(spark, query, sql, folder):
     from tests.conftest import DATA
     path = f"{DATA}/{folder}"
     assert _norm(query(spark, path).collect()) == _norm(duck_rows(path, sql))

@@ -102,3 +102,36 @@ def test_previous_day_filter_reaches_the_scan(spark, small):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_identity_resolution_matches_union_find(spark):
+    from tests.conftest import DATA
+    path = f"{DATA}/odd"
+    pairs = duck_rows(path, f"""
+        SELECT {SQL._id('customer_id')} AS cid, lower(trim(cusomter_email)) AS email FROM sales_transactions""")
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_email = {}
+    for cid, email in pairs:
+        if cid is None:
+            continue
+        parent.setdefault(cid, cid)
+        if email:
+            by_email.setdefault(email, []).append(cid)
+    for ids in by_email.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), []).append(cid)
+    want = {cid: (min(g), len(g)) for g in groups.values() for cid in g}
+    got = {r["customer_id"]: (r["person_id"], r["group_size"]) for r in Q.customer_identity_resolution(spark, path).collect()}
+    assert got == want

@@ -299,3 +299,147 @@ FIRST_TWO_DROPS_FACT_SQL = WAREHOUSE_CTES + "SELECT * FROM fact_sales WHERE batc
 NEWEST_BATCH_FACT_SQL = WAREHOUSE_CTES + "SELECT * FROM fact_sales WHERE drop_no = (SELECT max(drop_no) FROM tx)".replace(
     "SELECT * FROM fact_sales WHERE drop_no", "SELECT * EXCLUDE (drop_no) FROM (SELECT f.*, l.drop_no FROM fact_sales f "
     "JOIN (SELECT DISTINCT batch_id, drop_no FROM lines) l USING (batch_id)) WHERE drop_no")
+
+
+# ---------------------------------------------------------------- events
+
+_EVENT_TIME = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$'"
+
+
+def _jstr(path: str) -> str:
+    return f"json_extract_string(js, '{path}')"
+
+
+EVENTS_CTES = f"""
+WITH m AS (
+  SELECT "partition", "offset", "timestamp" AS broker_timestamp, decode(value) AS v FROM event_messages),
+j AS (
+  SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS js FROM m),
+decoded AS (
+  SELECT "partition", "offset", broker_timestamp, v, js IS NOT NULL AS is_object,
+    {_jstr('$.eventType')} AS eventType, {_jstr('$.customerId')} AS customerId,
+    {_jstr('$.productId')} AS productId, {_jstr('$.timestamp')} AS "timestamp",
+    CASE WHEN json_type(js, '$.metadata') = 'OBJECT' THEN {_jstr('$.metadata.category')} END AS category,
+    CASE WHEN json_type(js, '$.metadata') = 'OBJECT' THEN {_jstr('$.metadata.source')} END AS source,
+    CASE WHEN json_type(js, '$.quantity') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(js, '$.quantity') AS INTEGER) END AS quantity,
+    CASE WHEN json_type(js, '$.totalAmount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(js, '$.totalAmount') AS DOUBLE) END AS totalAmount,
+    {_jstr('$.paymentMethod')} AS paymentMethod, {_jstr('$.recommendedProductId')} AS recommendedProductId,
+    {_jstr('$.algorithm')} AS algorithm,
+    js IS NOT NULL AND (
+      (json_type(js, '$.quantity') IS NOT NULL AND json_type(js, '$.quantity') NOT IN ('BIGINT', 'UBIGINT', 'NULL'))
+      OR (json_type(js, '$.totalAmount') IS NOT NULL AND json_type(js, '$.totalAmount') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))
+      OR (json_type(js, '$.metadata') IS NOT NULL AND json_type(js, '$.metadata') NOT IN ('OBJECT', 'NULL'))) AS bad_field
+  FROM j),
+timed AS (
+  SELECT *, CASE WHEN regexp_matches("timestamp", {_EVENT_TIME})
+    THEN TRY_CAST(regexp_replace("timestamp", 'Z$', '') AS TIMESTAMP) END AS event_time FROM decoded),
+ev AS (
+  SELECT "partition", "offset", broker_timestamp, eventType, customerId, productId, event_time,
+    CAST(event_time AS DATE) AS event_date, CAST(hour(event_time) AS INTEGER) AS event_hour, category, source,
+    coalesce(quantity, 0) AS quantity, coalesce(totalAmount, 0.0) AS totalAmount, totalAmount AS amount,
+    coalesce(paymentMethod, '') AS paymentMethod, coalesce(recommendedProductId, '') AS recommendedProductId,
+    coalesce(algorithm, '') AS algorithm
+  FROM timed)
+"""
+
+DECODED_EVENT_FIELDS_SQL = EVENTS_CTES + """
+SELECT "partition", "offset", eventType, customerId, productId, "timestamp",
+  CASE WHEN category IS NOT NULL OR source IS NOT NULL OR json_type(js, '$.metadata') = 'OBJECT'
+       THEN {'category': category, 'source': source} END AS metadata,
+  quantity, totalAmount, paymentMethod, recommendedProductId, algorithm
+FROM decoded JOIN (SELECT "partition" AS p2, "offset" AS o2, js FROM j) jj ON p2 = "partition" AND o2 = "offset\""""
+
+FLAT_EVENT_FIELDS_SQL = EVENTS_CTES + """
+SELECT "partition", "offset", eventType, customerId, productId, "timestamp", category, source, quantity,
+  totalAmount, paymentMethod, recommendedProductId, algorithm FROM decoded"""
+
+EVENT_TIME_COLUMNS_SQL = EVENTS_CTES + 'SELECT "partition", "offset", event_time, event_date, event_hour FROM ev'
+
+DEFAULTED_EVENTS_SQL = EVENTS_CTES + """
+SELECT "partition", "offset", eventType, customerId, productId, event_time, category, source, quantity,
+  totalAmount, paymentMethod, recommendedProductId, algorithm FROM ev"""
+
+FLOAT_AMOUNTS_SQL = EVENTS_CTES + 'SELECT "partition", "offset", CAST(totalAmount AS FLOAT) AS totalAmount FROM ev'
+
+ARCHIVE_ROWS_SQL = EVENTS_CTES + """
+SELECT eventType, customerId, productId, event_time AS "timestamp", category, source, quantity,
+  CAST(totalAmount AS FLOAT) AS totalAmount, paymentMethod, recommendedProductId, algorithm, event_date, event_hour
+FROM ev"""
+
+BROKER_RECORDS_SQL = 'SELECT "key", value, topic, "partition", "offset", "timestamp" FROM event_messages'
+
+QUARANTINED_EVENTS_SQL = EVENTS_CTES + """
+SELECT "partition", "offset", v AS raw_value, reason FROM (
+  SELECT t."partition", t."offset", t.v, CASE
+    WHEN t.v IS NULL THEN 'null_value'
+    WHEN trim(t.v) = '' THEN 'empty_value'
+    WHEN NOT t.is_object THEN 'malformed_json'
+    WHEN t.bad_field THEN 'bad_field'
+    WHEN t.event_time IS NULL THEN 'bad_timestamp'
+    WHEN t.eventType IS NULL OR t.eventType NOT IN ('productView', 'addToCart', 'purchase', 'recommendationClick')
+      THEN 'unknown_event_type' END AS reason
+  FROM timed t) WHERE reason IS NOT NULL"""
+
+LATE_EVENT_STATS_SQL = EVENTS_CTES + """,
+d AS (SELECT event_date,
+        (epoch_us(broker_timestamp) - epoch_us(event_time)) / 1000000.0 AS delay FROM ev WHERE event_time IS NOT NULL)
+SELECT event_date, count(*) AS records, count(*) FILTER (WHERE delay > 3600) AS late_records,
+  max(delay) AS max_delay_seconds, quantile_disc(delay, 0.5) AS p50_delay_seconds
+FROM d GROUP BY 1"""
+
+CONVERSION_FUNNEL_SQL = EVENTS_CTES + """
+SELECT event_date, productId,
+  count(*) FILTER (WHERE eventType = 'productView') AS views,
+  count(*) FILTER (WHERE eventType = 'addToCart') AS carts,
+  count(*) FILTER (WHERE eventType = 'purchase') AS purchases,
+  count(*) FILTER (WHERE eventType = 'recommendationClick') AS recommendation_clicks,
+  count(DISTINCT customerId) FILTER (WHERE eventType = 'productView') AS viewers,
+  count(DISTINCT customerId) FILTER (WHERE eventType = 'addToCart') AS carters,
+  count(DISTINCT customerId) FILTER (WHERE eventType = 'purchase') AS buyers
+FROM ev WHERE event_time IS NOT NULL AND productId IS NOT NULL GROUP BY 1, 2"""
+
+CART_ABANDONMENT_SQL = EVENTS_CTES + """,
+k AS (SELECT * FROM ev WHERE customerId IS NOT NULL AND productId IS NOT NULL AND event_time IS NOT NULL),
+carts AS (SELECT customerId, productId, event_time AS cart_time, max(quantity) AS quantity
+          FROM k WHERE eventType = 'addToCart' GROUP BY 1, 2, 3)
+SELECT c.customerId, c.productId, c.cart_time, c.quantity FROM carts c
+WHERE NOT EXISTS (SELECT 1 FROM k p WHERE p.eventType = 'purchase' AND p.customerId = c.customerId
+  AND p.productId = c.productId AND p.event_time >= c.cart_time AND p.event_time <= c.cart_time + INTERVAL 24 HOUR)"""
+
+RECOMMENDATION_CLICK_THROUGH_SQL = EVENTS_CTES + """,
+k AS (SELECT * FROM ev WHERE event_time IS NOT NULL),
+clicks AS (SELECT *, EXISTS (SELECT 1 FROM k p WHERE p.eventType = 'purchase' AND p.customerId = c.customerId
+    AND p.productId = c.recommendedProductId AND p.event_time >= c.event_time
+    AND p.event_time <= c.event_time + INTERVAL 24 HOUR) AS converted
+  FROM k c WHERE c.eventType = 'recommendationClick')
+SELECT event_date, algorithm, count(*) AS clicks, count(DISTINCT customerId) AS customers,
+  count(*) FILTER (WHERE converted) AS conversions FROM clicks GROUP BY 1, 2"""
+
+EVENTS_PER_MINUTE_SQL = EVENTS_CTES + """
+SELECT date_trunc('minute', event_time) AS window_start, date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+  eventType, count(*) AS events FROM ev WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+PURCHASES_PER_HOUR_SQL = EVENTS_CTES + """
+SELECT event_date, event_hour, count(*) AS purchases, sum(totalAmount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
+FROM ev WHERE event_time IS NOT NULL AND eventType = 'purchase' GROUP BY 1, 2"""
+
+CUSTOMER_SESSIONS_SQL = EVENTS_CTES + """,
+k AS (SELECT customerId, event_time, eventType, totalAmount, "partition", "offset" FROM ev
+      WHERE event_time IS NOT NULL AND customerId IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE
+      THEN 1 ELSE 0 END AS is_new FROM k WINDOW w AS (PARTITION BY customerId ORDER BY event_time, "partition", "offset")),
+s AS (SELECT *, sum(is_new) OVER (PARTITION BY customerId ORDER BY event_time, "partition", "offset"
+      ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT customerId, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+  count(*) FILTER (WHERE eventType = 'purchase') AS purchases,
+  coalesce(sum(totalAmount) FILTER (WHERE eventType = 'purchase'), 0.0) AS purchase_amount
+FROM s GROUP BY customerId, sid"""
+
+PRODUCT_PAIRS_SQL = EVENTS_CTES + """,
+b AS (SELECT DISTINCT customerId, event_date, productId FROM ev
+      WHERE eventType = 'purchase' AND customerId IS NOT NULL AND productId IS NOT NULL AND event_date IS NOT NULL)
+SELECT x.productId AS product_a, y.productId AS product_b, count(*) AS baskets
+FROM b x JOIN b y ON x.customerId = y.customerId AND x.event_date = y.event_date AND x.productId < y.productId
+GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storeline.operators import events as ev
@@ -148,3 +150,45 @@ def test_late_event_median_is_lower_median(spark):
     ordered = sorted(delays)
     assert r["records"] == 8 and r["late_records"] == 2 and r["max_delay_seconds"] == 9000.0
     assert r["p50_delay_seconds"] == float(ordered[(len(ordered) + 1) // 2 - 1])
+
+
+EVENT_CHECKS = ["event_decode", "event_defaults", "event_quarantine", "late_event_stats", "conversion_funnel_daily",
+                "cart_abandonment", "recommendation_click_through", "customer_sessions_stream",
+                "event_counts_per_minute_stream"]
+EVENT_SQL = {
+    "event_decode": "DECODED_EVENT_FIELDS_SQL", "event_defaults": "DEFAULTED_EVENTS_SQL",
+    "event_quarantine": "QUARANTINED_EVENTS_SQL", "late_event_stats": "LATE_EVENT_STATS_SQL",
+    "conversion_funnel_daily": "CONVERSION_FUNNEL_SQL", "cart_abandonment": "CART_ABANDONMENT_SQL",
+    "recommendation_click_through": "RECOMMENDATION_CLICK_THROUGH_SQL",
+    "customer_sessions_stream": "CUSTOMER_SESSIONS_SQL", "event_counts_per_minute_stream": "EVENTS_PER_MINUTE_SQL",
+}
+
+
+def _norm_rows(rows):
+    from collections import Counter
+    from decimal import Decimal
+
+    def one(v):
+        if isinstance(v, float):
+            return round(v, 6)
+        if isinstance(v, Decimal):
+            return round(float(v), 6)
+        if isinstance(v, dict):
+            return tuple(sorted(v.items()))
+        if hasattr(v, "asDict"):
+            return tuple(sorted(v.asDict().items()))
+        return v
+    return Counter(tuple(one(v) for v in r) for r in rows)
+
+
+
+
+
+@pytest.mark.parametrize("name", EVENT_CHECKS)
+def test_event_query_matches_expected_sql(spark, name):
+    from storeline import queries as Q
+    from storeline import queries_sql as SQL
+    from tests.conftest import DATA, duck_rows
+    folder = f"{DATA}/odd"
+    got = getattr(Q, name)(spark, folder).collect()
+    assert _norm_rows(got) == _norm_rows(duck_rows(folder, getattr(SQL, EVENT_SQL[name])))

@@ -6,7 +6,9 @@ engine.  Parameters are the queries' defaults (run date 2024-03-01, as-of
 date 2024-04-01, load date 2024-07-01, load source 'source1').
 """
 
-from storeline.operators.warehouse_sql import WAREHOUSE_CTES, _DATE, _WHOLE, _id, _ts
+from storeline.operators.warehouse_sql import WAREHOUSE_CTES, _DATE, _id, _ts
+
+_BLANK_HIRE_SQL = "NULLIF(hire_date, '')"
 
 _RUN_DAY = "transaction_date >= TIMESTAMP '2024-02-29 00:00:00' AND transaction_date < TIMESTAMP '2024-03-01 00:00:00'"
 _GROSS = "CAST(units * unit_price AS DECIMAL(38,2))"
@@ -443,3 +445,58 @@ b AS (SELECT DISTINCT customerId, event_date, productId FROM ev
 SELECT x.productId AS product_a, y.productId AS product_b, count(*) AS baskets
 FROM b x JOIN b y ON x.customerId = y.customerId AND x.event_date = y.event_date AND x.productId < y.productId
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+# ---------------------------------------------------------------- files, inserts and stream de-duplication
+
+_TX_TEXT = ['transaction_date', 'transaction_id', 'customer_id', 'customer_fname', 'cusomter_lname', 'cusomter_email',
+            'sales_agent_id', 'branch_id', 'product_id', 'product_name', 'product_category', 'offer_1', 'offer_2',
+            'offer_3', 'offer_4', 'offer_5', 'units', 'unit_price', 'is_online', 'payment_method', 'shipping_address']
+_CSV_TEXT = ", ".join(f"NULLIF({c}, '') AS {c}" for c in _TX_TEXT)
+
+CSV_ROUND_TRIP_SQL = f"SELECT {_CSV_TEXT} FROM sales_transactions"
+
+LANDED_NEWEST_DROP_STAMPED_SQL = f"""
+SELECT {_CSV_TEXT}, DATE '2024-07-01' AS load_date, 'source1' AS load_source,
+  2024 AS "year", '183' AS "day", 14 AS "hour"
+FROM sales_transactions WHERE {_DROPNO} = (SELECT max({_DROPNO}) FROM sales_transactions)"""
+
+PRODUCTS_AFTER_INSERT_SQL = f"""
+WITH c AS (SELECT {_DROPNO} AS drop_no, {_id('product_id')} AS product_id, product_name, product_category,
+             TIMESTAMP '2024-07-01 00:00:00' AS load_date, 'source1' AS load_source FROM sales_transactions),
+stored AS (SELECT product_id, product_name, product_category, load_date, load_source FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY drop_no, load_date, product_name NULLS FIRST,
+      product_category NULLS FIRST, load_source NULLS FIRST) AS rn
+    FROM c WHERE drop_no % 2 = 0 AND product_id IS NOT NULL) WHERE rn = 1),
+added AS (SELECT product_id, product_name, product_category, load_date, load_source FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY load_date, product_name NULLS FIRST,
+      product_category NULLS FIRST, load_source NULLS FIRST) AS rn
+    FROM c WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM stored)) WHERE rn = 1)
+SELECT * FROM stored UNION ALL SELECT * FROM added"""
+
+_AGENT_CANDIDATES = (f"SELECT {_DROPNO} AS drop_no, {_id('sales_person_id')} AS sales_person_id, "
+                     f"name AS sales_agent_name, {_ts(_BLANK_HIRE_SQL)} AS hire_date, "
+                     "TIMESTAMP '2024-07-01 00:00:00' AS load_date, 'source1' AS load_source FROM sales_agents")
+
+NEW_AGENT_KEYS_SQL = f"""
+WITH c AS ({_AGENT_CANDIDATES}),
+stored AS (SELECT sales_person_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_person_id ORDER BY sales_agent_name NULLS FIRST,
+      hire_date NULLS FIRST) AS rn
+    FROM c WHERE drop_no = (SELECT min(drop_no) FROM c) AND sales_person_id IS NOT NULL) WHERE rn = 1),
+batch AS (SELECT DISTINCT sales_person_id, sales_agent_name, hire_date, load_date, load_source
+          FROM c WHERE drop_no = (SELECT max(drop_no) FROM c))
+SELECT * FROM batch b WHERE b.sales_person_id IS NULL
+  OR NOT EXISTS (SELECT 1 FROM stored s WHERE s.sales_person_id = b.sales_person_id)"""
+
+FIRST_COPIES_WITHIN_TEN_MINUTES_SQL = EVENTS_CTES + """,
+r AS (SELECT "partition", "offset", "timestamp", value FROM event_messages),
+keep AS (
+  SELECT "partition", "offset" FROM (
+    SELECT *, lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS prev
+    FROM r WHERE value IS NOT NULL AND octet_length(value) > 0)
+  WHERE prev IS NULL OR prev < "timestamp" - INTERVAL 10 MINUTE
+  UNION ALL
+  SELECT "partition", "offset" FROM r WHERE value IS NULL OR octet_length(value) = 0)
+SELECT t."partition", t."offset", t.eventType, t.customerId, t.event_time
+FROM timed t JOIN keep k ON t."partition" = k."partition" AND t."offset" = k."offset\""""

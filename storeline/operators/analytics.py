@@ -119,11 +119,21 @@ def category_revenue_rollup(w: Warehouse) -> DataFrame:
     return rolled.select(level.alias("level"), "product_category", "product_id", "gross_amount", "sales")
 
 
-def top_products_per_category(w: Warehouse, k: int = 10) -> DataFrame:
-    """The k best-selling products of each category by gross amount."""
+def top_products_per_category(w: Warehouse, k: int = 10, spread: int = 64) -> DataFrame:
+    """The k best-selling products of each category by gross amount.
+
+    Exact two-stage top-k: products are first ranked inside (category, hash
+    bucket) groups and only each bucket's top k survive, so the final
+    per-category ranking sees at most ``spread`` x k rows however many
+    products a category holds.
+    """
     best = best_selling_products(w)
-    order = (Window.partitionBy("product_category")
-             .orderBy(F.col("total_sales_amount").desc_nulls_last(), F.col("product_id").asc()))
-    return (best.withColumn("category_rank", F.row_number().over(order).cast("int"))
+    order = [F.col("total_sales_amount").desc_nulls_last(), F.col("product_id").asc()]
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(spread))
+    first = (best.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("product_category", "_b").orderBy(*order)))
+             .filter(F.col("_r") <= k))
+    return (first.withColumn("category_rank",
+                             F.row_number().over(Window.partitionBy("product_category").orderBy(*order)).cast("int"))
             .filter(F.col("category_rank") <= k)
             .select("product_category", "category_rank", "product_id", "product_name", "total_sales_amount"))

@@ -228,33 +228,33 @@ def products_bought_together(events: DataFrame, min_baskets: int = 2) -> DataFra
         .filter(F.col("baskets") >= min_baskets)
 
 
-def customer_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+def customer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per customer: maximal runs of events with no gap over ``gap_minutes``.
 
-    Two phases keep a very active customer from landing in one task: events
-    are first cut into sub-sessions inside (customer, time bucket) groups, and
-    only those sub-sessions -- at most a few per bucket -- are chained per
-    customer.  ``events`` needs customerId, event_time, eventType, totalAmount.
+    Events are first grouped into (customer, gap-long time bucket): two events
+    in one bucket are less than a gap apart, so a bucket never splits and
+    this step is a plain combinable aggregate -- a customer with a third of
+    all events is reduced map-side.  Only the per-bucket summaries (at most
+    one per bucket) are then chained per customer with an ordered window.
+    ``events`` needs customerId, event_time, eventType, totalAmount.
     """
     gap = gap_minutes * 60 * 1_000_000
     ev = (events.filter(F.col("customerId").isNotNull() & F.col("event_time").isNotNull())
           .select("customerId", "event_time", "eventType", "totalAmount",
                   _epoch_micros(F.col("event_time")).alias("_us")))
-    ev = ev.withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_minutes * 60 * 1_000_000)))
-    in_bucket = Window.partitionBy("customerId", "_bucket").orderBy("_us")
-    ev = ev.withColumn("_new", F.coalesce(((F.col("_us") - F.lag("_us").over(in_bucket)) > gap).cast("int"), F.lit(1)))
-    ev = ev.withColumn("_sub", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     is_buy = F.col("eventType") == "purchase"
-    subs = (ev.groupBy("customerId", "_bucket", "_sub")
-            .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end"),
-                 F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"), F.count_if(is_buy).alias("purchases"),
-                 F.sum(F.when(is_buy, F.col("totalAmount").cast("double")).otherwise(F.lit(0.0))).alias("purchase_amount")))
+    buckets = (ev.groupBy("customerId", F.floor(F.col("_us") / F.lit(gap)).alias("_bucket"))
+               .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end"),
+                    F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                    F.count(F.lit(1)).alias("events"), F.count_if(is_buy).alias("purchases"),
+                    F.sum(F.when(is_buy, F.col("totalAmount").cast("double")).otherwise(F.lit(0.0)))
+                    .alias("purchase_amount")))
     by_start = Window.partitionBy("customerId").orderBy("_start")
-    subs = subs.withColumn("_new", F.coalesce(((F.col("_start") - F.lag("_end").over(by_start)) > gap).cast("int"),
-                                              F.lit(1)))
-    subs = subs.withColumn("_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (subs.groupBy("customerId", "_session")
+    chained = buckets.withColumn(
+        "_new", F.coalesce(((F.col("_start") - F.lag("_end").over(by_start)) > gap).cast("int"), F.lit(1)))
+    chained = chained.withColumn(
+        "_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (chained.groupBy("customerId", "_session")
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                  F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
                  F.sum("purchase_amount").alias("purchase_amount"))

@@ -62,3 +62,32 @@ def drop_name(source_file: Column | str) -> Column:
     """The folder name g<N> of a source file path (the batch id of that drop)."""
     n = F.regexp_extract(_col(source_file), _DROP_FOLDER, 2)
     return F.when(n != "", F.concat(F.lit("g"), n))
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal for a date or datetime, built from its ISO text.
+
+    Going through text keeps the literal independent of both the Python
+    process's and the session's time zone.
+    """
+    import datetime as _dt
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        raise TypeError(f"expected a date or datetime, got {type(value).__name__}")
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less (UTC) timestamp.
+
+    Computed from the wall-clock fields, because ``timestampdiff`` on zone-less
+    values still applies the session zone's daylight-saving gaps.
+    """
+    c = _col(ts)
+    days = F.unix_date(F.to_date(c)).cast("bigint")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint")
+    seconds = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + seconds

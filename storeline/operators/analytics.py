@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.functions.parsing import wall_clock
 from storeline.functions.pricing import line_amount
 from storeline.operators.reports import best_selling_products
 from storeline.operators.warehouse import Warehouse
@@ -31,7 +32,7 @@ def _sales(w: Warehouse) -> DataFrame:
 
 def customer_rfm(w: Warehouse, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """Recency, frequency and spend per customer from sales before ``as_of``."""
-    cutoff = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    cutoff = wall_clock(as_of)
     sales = _sales(w).filter(F.col("customer_id").isNotNull() & (F.col("transaction_date") < cutoff))
     return (sales.groupBy("customer_id")
             .agg(F.max("transaction_date").alias("last_purchase"),

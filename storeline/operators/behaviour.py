@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.functions.parsing import epoch_micros
+
 _DAY_SECONDS = 86400
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -23,7 +24,7 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def _epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    return epoch_micros(ts)
 
 
 def conversion_funnel_daily(events: DataFrame) -> DataFrame:

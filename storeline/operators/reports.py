@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeline.functions.parsing import wall_clock
 from storeline.functions.pricing import line_amount as line_amount_expr
 from storeline.operators.warehouse import Warehouse
 from storeline.schemas import AMOUNT_TYPE, PAID_TYPE
@@ -24,9 +25,7 @@ PRODUCT_COLUMNS = ["product_name", "product_category", "load_date", "load_source
 
 def _day_range(column: Column, day: dt.date) -> Column:
     """Half-open [day 00:00, day+1 00:00) on a bare timestamp column, so it reaches the scan."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return (column >= F.lit(start).cast("timestamp_ntz")) & (column < F.lit(end).cast("timestamp_ntz"))
+    return (column >= wall_clock(day)) & (column < wall_clock(day + dt.timedelta(days=1)))
 
 
 def previous_day_filter(dim_sales: DataFrame, run_date: dt.date) -> DataFrame:

@@ -15,7 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.parsing import drop_name, drop_number, parse_date_text, parse_flag, parse_id, parse_int, parse_price
+from storeline.functions.parsing import (
+    drop_name, drop_number, parse_date_text, parse_flag, parse_id, parse_int, parse_price, wall_clock,
+)
 from storeline.functions.pricing import offer_code, paid_price
 from storeline.schemas import (
     DIM_AGENT_COLUMNS, DIM_BRANCH_COLUMNS, DIM_CUSTOMER_COLUMNS, DIM_PRODUCT_COLUMNS,
@@ -28,7 +30,7 @@ DEFAULT_LOAD_SOURCE = "source1"
 
 def _audit(load_date: dt.date, load_source: str) -> dict[str, Column]:
     return {
-        "load_date": F.lit(dt.datetime.combine(load_date, dt.time())).cast("timestamp_ntz"),
+        "load_date": wall_clock(load_date),
         "load_source": F.lit(load_source),
     }
 

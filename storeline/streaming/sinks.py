@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storeline.functions.parsing import epoch_micros
+
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -24,7 +26,7 @@ def instant_from_utc(ts_ntz: Column) -> Column:
     Watermarks and time windows need instants; this conversion goes through
     epoch microseconds so no session time zone is involved.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_ntz))
+    return F.timestamp_micros(epoch_micros(ts_ntz))
 
 
 def utc_from_instant(ts: Column) -> Column:

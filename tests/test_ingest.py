@@ -51,3 +51,36 @@ def test_latest_drop_scan_from_source_file(spark):
     assert name == "g10" and sorted(r["v"] for r in rows.collect()) == ["b", "c"]
     with pytest.raises(NoDropError):
         latest_drop_scan(df.filter(F.lit(False)))
+
+
+def test_header_check_rejects_other_names(spark):
+    base = work_dir(spark, "test-header")
+    spark.createDataFrame([("1", "x")], "a string, b string").write.option("header", True).csv(f"{base}/f.csv")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("branch_id", T.StringType()), T.StructField("location", T.StringType())])
+    assert csv_scan_schema(spark, f"{base}/f.csv", schema).collect()[0]["location"] == "x"
+    with pytest.raises(Exception):
+        csv_scan_schema(spark, f"{base}/f.csv", schema, check_header=True).collect()
+
+
+def test_daily_dump_is_one_file_and_reports_keep_order(spark):
+    import glob
+    import os
+    from storeline.plans.export import read_report, report_csv_dated, report_csv_single
+    base = work_dir(spark, "test-reports")
+    rows = spark.range(0, 5000).select((F.col("id") % 997).alias("k"), (F.col("id") * 7 % 1013).alias("v"))
+    single = report_csv_single(rows.limit(50), base, dt.date(2024, 7, 2))
+    assert single.endswith("daily_dump_2024-07-02")
+    assert len(glob.glob(os.path.join(single, "part-*"))) == 1
+    report_csv_single(rows.limit(10), base, dt.date(2024, 7, 2))
+    assert read_report(spark, single, "k bigint, v bigint").count() == 10
+    ordered = rows.repartition(8).orderBy(F.col("v").desc(), "k")
+    path, written = report_csv_dated(ordered, base, "most_selling_products", dt.date(2024, 7, 2))
+    assert path.endswith("most_selling_products_02-07-2024") and written == 5000
+    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+    assert len(parts) > 1
+    seen = []
+    for part in parts:
+        with open(part) as fh:
+            seen += [tuple(int(x) for x in line.strip().split(",")) for line in fh.readlines()[1:]]
+    assert seen == [(r["k"], r["v"]) for r in ordered.collect()]

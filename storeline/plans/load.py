@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -60,18 +61,25 @@ def warehouse_load(store: WarehouseStore, transactions: DataFrame, branches: Dat
         if row["has_nulls"]:
             log.warning("feed %s has %d rows with a NULL %s", row["feed"], row["null_keys"], row["key_column"])
 
+    # The four dimensions are independent: their jobs are submitted together.
     feeds = {"dim_product": tx, "dim_customer": tx, "dim_branch": br, "dim_agent": ag}
-    for name, (candidates, key, _cols) in DIMENSION_BUILDERS.items():
-        report.inserted[name] = store.insert_new(name, candidates(feeds[name], load_date, load_source), key)
-        log.info("%s: %d new rows", name, report.inserted[name])
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_BUILDERS)) as pool:
+        futures = {name: pool.submit(store.insert_new, name, candidates(feeds[name], load_date, load_source), key)
+                   for name, (candidates, key, _cols) in DIMENSION_BUILDERS.items()}
+        for name, fut in futures.items():
+            report.inserted[name] = fut.result()
+            log.info("%s: %d new rows", name, report.inserted[name])
 
     # Exact duplicates go per batch (the batch columns are part of the row).
     lines = sale_lines(dedupe_rows(tx), factors, offer_rule).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report.batches = sorted(r["batch_id"] for r in lines.select("batch_id").distinct().collect()
                                 if r["batch_id"] is not None)
-        store.write_batches("dim_sales", dim_sales_rows(lines, load_date, load_source))
-        store.write_batches("fact_sales", fact_rows(lines))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [pool.submit(store.write_batches, "dim_sales", dim_sales_rows(lines, load_date, load_source)),
+                      pool.submit(store.write_batches, "fact_sales", fact_rows(lines))]
+            for w in writes:
+                w.result()
     finally:
         lines.unpersist()
     return report

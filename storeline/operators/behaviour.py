@@ -54,59 +54,59 @@ def conversion_funnel_daily(events: DataFrame) -> DataFrame:
                  customers_of("purchase").alias("buyers")))
 
 
-def next_match_within(starts: DataFrame, targets: DataFrame, keys: list[str], horizon_seconds: int) -> DataFrame:
+def next_match_within(rows: DataFrame, keys: list[str], horizon_seconds: int) -> DataFrame:
     """For each start row, the earliest target time t with start <= t <= start + horizon.
 
-    ``starts`` has ``keys``, ``_t`` (timestamp) and any payload; ``targets`` has
-    ``keys`` and ``_t``.  Returns ``starts`` plus ``_match_t`` (NULL if none).
-    Exact for any horizon up to one day; no start-target pairs are formed.
+    ``rows`` holds starts and targets together: ``keys``, ``_t`` (timestamp)
+    and ``_target`` (boolean), plus any payload.  Returns the start rows with
+    ``_match_t`` (NULL if none).  Exact for horizons up to one day; one ordered
+    window per (keys, day) bucket, no start-target pairs formed.
     """
     if horizon_seconds > _DAY_SECONDS:
         raise ValueError("horizon over one day needs wider buckets")
     day = F.floor(_epoch_micros(F.col("_t")) / F.lit(_DAY_SECONDS * 1_000_000)).cast("bigint")
-    s = starts.withColumns({"_bucket": day, "_kind": F.lit(0), "_target_t": F.lit(None).cast("timestamp_ntz")})
-    tgt = targets.select(*keys, "_t").withColumn("_b0", day)
-    # A target on day d can match starts of day d or d-1; copy it to both buckets.
-    tgt = tgt.withColumn("_bucket", F.explode(F.array(F.col("_b0"), F.col("_b0") - 1))).drop("_b0")
-    tgt = tgt.withColumns({"_kind": F.lit(1), "_target_t": F.col("_t")})
-    payload = [c for c in starts.columns if c not in keys and c != "_t"]
-    for c in payload:
-        tgt = tgt.withColumn(c, F.lit(None).cast(starts.schema[c].dataType))
-    both = s.unionByName(tgt.select(*s.columns))
-    after = (Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind")
+    # A target on day d can match starts of day d or d-1, so it goes to both buckets.
+    buckets = F.when(F.col("_target"), F.array(day, day - 1)).otherwise(F.array(day))
+    both = rows.withColumn("_bucket", F.explode(buckets))
+    after = (Window.partitionBy(*keys, "_bucket").orderBy("_t", F.col("_target").cast("int"))
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    found = both.withColumn("_next", F.min("_target_t").over(after)).filter(F.col("_kind") == 0)
+    found = (both.withColumn("_next", F.min(F.when(F.col("_target"), F.col("_t"))).over(after))
+             .filter(~F.col("_target")))
     horizon = F.col("_t") + F.expr(f"INTERVAL {horizon_seconds} SECONDS")
     return found.withColumn("_match_t", F.when(F.col("_next") <= horizon, F.col("_next"))).drop(
-        "_bucket", "_kind", "_target_t", "_next")
+        "_bucket", "_next", "_target")
 
 
 def cart_abandonment(events: DataFrame, horizon_hours: int = 24) -> DataFrame:
-    """Cart additions with no purchase of that product by that customer within the horizon."""
-    ev = events.filter(F.col("customerId").isNotNull() & F.col("productId").isNotNull()
-                       & F.col("event_time").isNotNull())
+    """Cart additions with no purchase of that product by that customer within the horizon.
+
+    Identical (type, customer, product, time) rows count once; one grouping
+    de-duplicates carts and purchases together, then one window pass matches
+    them.
+    """
     keys = ["customerId", "productId"]
-    carts = (ev.filter(F.col("eventType") == "addToCart")
-             .groupBy(*keys, F.col("event_time").alias("_t"))
-             .agg(F.max("quantity").alias("quantity")))
-    buys = (ev.filter(F.col("eventType") == "purchase")
-            .select(*keys, F.col("event_time").alias("_t")).distinct())
-    matched = next_match_within(carts, buys, keys, horizon_hours * 3600)
+    ev = events.filter(F.col("customerId").isNotNull() & F.col("productId").isNotNull()
+                       & F.col("event_time").isNotNull() & F.col("eventType").isin("addToCart", "purchase"))
+    rows = (ev.groupBy(*keys, F.col("event_time").alias("_t"), (F.col("eventType") == "purchase").alias("_target"))
+            .agg(F.max("quantity").alias("quantity")))
+    matched = next_match_within(rows, keys, horizon_hours * 3600)
     return matched.filter(F.col("_match_t").isNull()).select(
         *keys, F.col("_t").alias("cart_time"), F.col("quantity").cast("int").alias("quantity"))
 
 
 def recommendation_click_through(events: DataFrame, horizon_hours: int = 24) -> DataFrame:
-    """Per day and algorithm: clicks, clicking customers and clicks converted into a purchase."""
-    ev = events.filter(F.col("event_time").isNotNull())
-    clicks = (ev.filter(F.col("eventType") == "recommendationClick")
-              .select(F.col("customerId"), F.col("recommendedProductId").alias("productId"),
-                      F.col("event_time").alias("_t"), "event_date", "algorithm",
-                      F.monotonically_increasing_id().alias("_click")))
-    buys = (ev.filter(F.col("eventType") == "purchase")
-            .select("customerId", "productId", F.col("event_time").alias("_t")).distinct())
-    keys = ["customerId", "productId"]
-    matched = next_match_within(clicks, buys, keys, horizon_hours * 3600)
+    """Per day and algorithm: clicks, clicking customers and clicks converted into a purchase.
+
+    A click converts when its customer buys the recommended product within the
+    horizon after the click; every click row counts, re-sent ones included.
+    """
+    ev = events.filter(F.col("event_time").isNotNull()
+                       & F.col("eventType").isin("recommendationClick", "purchase"))
+    is_buy = F.col("eventType") == "purchase"
+    rows = ev.select("customerId",
+                     F.when(is_buy, F.col("productId")).otherwise(F.col("recommendedProductId")).alias("productId"),
+                     F.col("event_time").alias("_t"), is_buy.alias("_target"), "event_date", "algorithm")
+    matched = next_match_within(rows, ["customerId", "productId"], horizon_hours * 3600)
     return (matched.groupBy("event_date", "algorithm")
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.count_distinct("customerId").alias("customers"),

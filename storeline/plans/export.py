@@ -9,6 +9,7 @@ order give the report order.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,5 +67,8 @@ def marketing_reports_job(store: WarehouseStore | Warehouse, out_root: str, run_
                           mode: str = "overwrite") -> dict[str, tuple[str, int]]:
     """Write the four marketing reports over all history; returns path and rows per report."""
     w = store.warehouse() if isinstance(store, WarehouseStore) else store
-    return {name: report_csv_dated(build(w), out_root, name, run_date, mode)
-            for name, build in MARKETING_REPORTS.items()}
+    # The reports are independent; their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=len(MARKETING_REPORTS)) as pool:
+        futures = {name: pool.submit(report_csv_dated, build(w), out_root, name, run_date, mode)
+                   for name, build in MARKETING_REPORTS.items()}
+        return {name: fut.result() for name, fut in futures.items()}

@@ -179,3 +179,53 @@ def customer_identity_resolution(spark: SparkSession, transactions: DataFrame) -
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("person_id"), "group_size")
+
+
+def transaction_corrections(transactions: DataFrame) -> DataFrame:
+    """Transaction ids delivered with more than one set of values, for reconciliation.
+
+    Per trimmed, non-blank transaction_id: how many distinct parsed
+    (customer, product, units, unit_price) versions and drops it appeared in,
+    the first and last drop, and units as first delivered and as last
+    delivered (the smallest units within a drop).  Only ids with several
+    versions are listed; an unchanged re-delivery is not a correction.
+    """
+    rows = transactions.select(
+        F.trim("transaction_id").alias("transaction_id"), drop_number("source_file").alias("drop_no"),
+        parse_id("customer_id").alias("customer_id"), parse_id("product_id").alias("product_id"),
+        parse_int("units").alias("units"), parse_price("unit_price").alias("unit_price"))
+    rows = rows.filter(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
+    per_id = (rows.groupBy("transaction_id")
+              .agg(F.count_distinct(F.struct("customer_id", "product_id", "units", "unit_price")).alias("versions"),
+                   F.count_distinct("drop_no").alias("drops"),
+                   F.min("drop_no").alias("first_drop"), F.max("drop_no").alias("last_drop"),
+                   F.min(F.struct("drop_no", "units")).alias("_first"),
+                   F.min(F.struct((-F.col("drop_no")).alias("d"), "units")).alias("_last")))
+    return per_id.filter(F.col("versions") > 1).select(
+        "transaction_id", "versions", "drops", "first_drop", "last_drop",
+        F.col("_first.units").alias("first_units"), F.col("_last.units").alias("last_units"))
+
+
+def late_sales_by_drop(transactions: DataFrame) -> DataFrame:
+    """Per transaction drop: sales dated before the drop's main sale day, and how far.
+
+    The main day is the sale date with the most rows in the drop (the later
+    date on a tie).  Rows without a readable date are counted apart.
+    """
+    rows = transactions.select(drop_number("source_file").alias("drop_no"),
+                               F.to_date(parse_date_text("transaction_date")).alias("sale_date"))
+    per_day = rows.filter(F.col("sale_date").isNotNull()).groupBy("drop_no", "sale_date").agg(
+        F.count(F.lit(1)).alias("_n"))
+    main = per_day.groupBy("drop_no").agg(
+        F.max(F.struct("_n", "sale_date")).alias("_m"), F.min("sale_date").alias("_earliest"))
+    totals = rows.groupBy("drop_no").agg(F.count(F.lit(1)).alias("sales"),
+                                         F.count_if(F.col("sale_date").isNull()).alias("undated_sales"))
+    late = (per_day.join(main.select("drop_no", F.col("_m.sale_date").alias("main_day")), "drop_no")
+            .groupBy("drop_no")
+            .agg(F.sum(F.when(F.col("sale_date") < F.col("main_day"), F.col("_n")).otherwise(F.lit(0)))
+                 .cast("bigint").alias("late_sales")))
+    return (totals.join(main, "drop_no", "left").join(late, "drop_no", "left")
+            .select(F.concat(F.lit("g"), F.col("drop_no").cast("string")).alias("drop"), "sales", "undated_sales",
+                    F.col("_m.sale_date").alias("main_day"), F.coalesce("late_sales", F.lit(0)).cast("bigint")
+                    .alias("late_sales"),
+                    F.datediff(F.col("_m.sale_date"), F.col("_earliest")).alias("max_days_early")))

@@ -466,3 +466,13 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return models.transaction_anomaly_scores(warehouse(spark, folder).lines)
+
+
+# ---------------------------------------------------------------- delivery reconciliation
+
+def transaction_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.transaction_corrections(read_input_table(spark, folder, "sales_transactions"))
+
+
+def late_sales_by_drop(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_sales_by_drop(read_input_table(spark, folder, "sales_transactions"))

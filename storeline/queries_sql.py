@@ -500,3 +500,32 @@ keep AS (
   SELECT "partition", "offset" FROM r WHERE value IS NULL OR octet_length(value) = 0)
 SELECT t."partition", t."offset", t.eventType, t.customerId, t.event_time
 FROM timed t JOIN keep k ON t."partition" = k."partition" AND t."offset" = k."offset\""""
+
+
+TRANSACTION_CORRECTIONS_SQL = f"""
+WITH r AS (SELECT trim(transaction_id) AS transaction_id, {_DROPNO} AS drop_no, {_id('customer_id')} AS customer_id,
+             {_id('product_id')} AS product_id, {_id('units', 'INTEGER')} AS units,
+             TRY_CAST(trim(unit_price) AS DECIMAL(18,2)) AS unit_price FROM sales_transactions
+           WHERE transaction_id IS NOT NULL AND trim(transaction_id) <> ''),
+v AS (SELECT transaction_id, count(*) AS versions FROM (
+        SELECT DISTINCT transaction_id, customer_id, product_id, units, unit_price FROM r) GROUP BY 1),
+f AS (SELECT transaction_id, units AS first_units FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+        ORDER BY drop_no, units NULLS FIRST) AS rn FROM r) WHERE rn = 1),
+l AS (SELECT transaction_id, units AS last_units FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+        ORDER BY drop_no DESC, units NULLS FIRST) AS rn FROM r) WHERE rn = 1)
+SELECT v.transaction_id, v.versions, count(DISTINCT r.drop_no) AS drops, min(r.drop_no) AS first_drop,
+  max(r.drop_no) AS last_drop, any_value(f.first_units) AS first_units, any_value(l.last_units) AS last_units
+FROM v JOIN r USING (transaction_id) JOIN f USING (transaction_id) JOIN l USING (transaction_id)
+WHERE v.versions > 1 GROUP BY v.transaction_id, v.versions"""
+
+LATE_SALES_BY_DROP_SQL = f"""
+WITH r AS (SELECT {_DROPNO} AS drop_no, CAST({_ts('transaction_date')} AS DATE) AS sale_date FROM sales_transactions),
+d AS (SELECT drop_no, sale_date, count(*) AS n FROM r WHERE sale_date IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT drop_no, sale_date AS main_day FROM (SELECT *, row_number() OVER (PARTITION BY drop_no
+        ORDER BY n DESC, sale_date DESC) AS rn FROM d) WHERE rn = 1),
+e AS (SELECT drop_no, min(sale_date) AS earliest FROM d GROUP BY 1),
+t AS (SELECT drop_no, count(*) AS sales, count(*) FILTER (WHERE sale_date IS NULL) AS undated_sales FROM r GROUP BY 1)
+SELECT 'g' || CAST(t.drop_no AS VARCHAR) AS "drop", t.sales, t.undated_sales, m.main_day,
+  CAST(coalesce((SELECT sum(n) FROM d WHERE d.drop_no = t.drop_no AND d.sale_date < m.main_day), 0) AS BIGINT) AS late_sales,
+  CAST(date_diff('day', e.earliest, m.main_day) AS INTEGER) AS max_days_early
+FROM t LEFT JOIN m USING (drop_no) LEFT JOIN e USING (drop_no)"""

@@ -107,6 +107,9 @@ class WarehouseStore:
          .partitionBy("batch_id")
          .parquet(self.path(table)))
 
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.select(*TABLE_COLUMNS[table]).write.mode("append").parquet(self.path(table))
+
     def insert_new(self, table: str, candidates: DataFrame, key: str | None = None,
                    order_col: str | None = "drop_no") -> int:
         """Insert one row per key that is not stored yet; return how many were inserted.
@@ -128,10 +131,8 @@ class WarehouseStore:
         new = new.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             inserted = new.count()
-            if inserted:
-                new.write.mode("append").parquet(self.path(table))
-            elif not self.exists(table):
-                new.write.mode("append").parquet(self.path(table))
+            if inserted or not self.exists(table):
+                self._append(table, new)
         finally:
             new.unpersist()
         return inserted
@@ -141,3 +142,70 @@ def new_keys_anti_join(batch: DataFrame, stored: DataFrame, keys: str | list[str
     """Batch rows whose key is absent from ``stored``; a NULL key always passes."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return batch.join(stored.select(*keys), keys, "left_anti")
+
+
+class BucketedWarehouseStore(WarehouseStore):
+    """Warehouse tables in the session catalog, with the two fact-sized tables bucketed.
+
+    ``fact_sales`` and ``dim_sales`` are partitioned by ``batch_id`` and
+    bucketed (and sorted) by ``transaction_id`` into the same number of
+    buckets, so joining them on (batch_id, transaction_id) needs no shuffle of
+    either side.  Dimensions are plain catalog tables.  ``location`` puts the
+    table files under a shared folder instead of the catalog's warehouse dir.
+
+    The join keys are a superset of the bucket key, so the store lets the
+    session co-partition on a subset of join keys
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``).
+    """
+
+    BUCKETED = ("fact_sales", "dim_sales")
+
+    def __init__(self, spark: SparkSession, database: str, buckets: int = 64, location: str | None = None):
+        super().__init__(spark, location or database)
+        self.database = database
+        self.buckets = buckets
+        self.location = location.rstrip("/") if location else None
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+    def name(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self.name(table)).select(*TABLE_COLUMNS[table])
+
+    def _create(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.format("parquet")
+        if self.location:
+            writer = writer.option("path", f"{self.location}/{table}")
+        if table in self.BUCKETED:
+            writer = (writer.partitionBy("batch_id").bucketBy(self.buckets, "transaction_id")
+                      .sortBy("transaction_id"))
+        writer.saveAsTable(self.name(table))
+
+    def write_batches(self, table: str, rows: DataFrame) -> None:
+        """Replace the batches present in ``rows``; other batches stay untouched."""
+        rows = rows.select(*TABLE_COLUMNS[table])
+        if not self.exists(table):
+            self._create(table, rows)
+            return
+        # Dynamic partition overwrite replaces only the batch partitions written.
+        ordered = rows.select(*[c for c in TABLE_COLUMNS[table] if c != "batch_id"], "batch_id")
+        view = f"_batches_{table}_{abs(hash(self.database)) % 10**8}"
+        ordered.createOrReplaceTempView(view)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (batch_id) SELECT * FROM {view}")
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            self.spark.catalog.dropTempView(view)
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        if self.exists(table):
+            rows.select(*TABLE_COLUMNS[table]).write.insertInto(self.name(table))
+        else:
+            self._create(table, rows.select(*TABLE_COLUMNS[table]))

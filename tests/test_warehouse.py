@@ -135,3 +135,25 @@ def test_identity_resolution_matches_union_find(spark):
     want = {cid: (min(g), len(g)) for g in groups.values() for cid in g}
     got = {r["customer_id"]: (r["person_id"], r["group_size"]) for r in Q.customer_identity_resolution(spark, path).collect()}
     assert got == want
+
+
+def test_bucketed_store_joins_facts_without_shuffle(spark, small):
+    import uuid
+    from storeline.operators.warehouse import BucketedWarehouseStore
+    tx, br, ag = Q.feeds(spark, small)
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    store = BucketedWarehouseStore(spark, db, buckets=4, location=work_dir(spark, "test-bucketed"))
+    load.warehouse_load(store, tx, br, ag)
+    load.warehouse_load(store, tx.filter(F.col("source_file").startswith("g2/")), br, ag)
+    lazy = build_warehouse(tx, br, ag)
+    for t in ["fact_sales", "dim_sales", "dim_product", "dim_customer", "dim_branch", "dim_agent"]:
+        assert Counter(store.read(t).collect()) == Counter(lazy.table(t).collect()), t
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = reports.sale_detail_join(store.warehouse())
+        assert joined.count() == reports.sale_detail_join(lazy).count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this folder must live on shared storage, because jobs write
     intermediate tables and streaming checkpoints there.  Only a local-mode
-    session without the setting gets a fresh temporary folder, which is then
-    recorded in the session so every later call agrees on it.
+    session without the setting gets a fresh temporary folder, registered as
+    the context's checkpoint dir so every later call agrees on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -28,18 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example on HDFS or object storage) before running jobs")
     root = tempfile.mkdtemp(prefix="storeline-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # spark.checkpoint.dir cannot change at run time; registering the folder
+    # as the context's checkpoint dir makes later calls find it.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app_name: str = "storeline", cores: int = 8) -> SparkSession:

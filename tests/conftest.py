@@ -14,10 +14,8 @@ TABLES = ["sales_transactions", "branches", "sales_agents", "event_messages"]
 def spark():
     s = local_session("storeline-tests", cores=4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="storeline-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storeline-tests-"))
     yield s
 
 

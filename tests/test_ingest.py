@@ -70,14 +70,15 @@ def test_daily_dump_is_one_file_and_reports_keep_order(spark):
     base = work_dir(spark, "test-reports")
     rows = spark.range(0, 5000).select((F.col("id") % 997).alias("k"), (F.col("id") * 7 % 1013).alias("v"))
     single = report_csv_single(rows.limit(50), base, dt.date(2024, 7, 2))
+    local = single.removeprefix("file:")
     assert single.endswith("daily_dump_2024-07-02")
-    assert len(glob.glob(os.path.join(single, "part-*"))) == 1
+    assert len(glob.glob(os.path.join(local, "part-*"))) == 1
     report_csv_single(rows.limit(10), base, dt.date(2024, 7, 2))
     assert read_report(spark, single, "k bigint, v bigint").count() == 10
     ordered = rows.repartition(8).orderBy(F.col("v").desc(), "k")
     path, written = report_csv_dated(ordered, base, "most_selling_products", dt.date(2024, 7, 2))
     assert path.endswith("most_selling_products_02-07-2024") and written == 5000
-    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+    parts = sorted(glob.glob(os.path.join(path.removeprefix("file:"), "part-*")))
     assert len(parts) > 1
     seen = []
     for part in parts:

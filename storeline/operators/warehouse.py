@@ -118,9 +118,10 @@ class WarehouseStore:
         keys are never inserted and stored rows are never changed, so running
         the same batch again inserts nothing.  Columns are matched by name.
         """
-        key = key if key is not None else DIMENSION_KEYS.get(table)
         if not key:
-            raise ValueError(f"no key given for dimension {table!r}")
+            raise ValueError(f"no key given for dimension {table!r}; new rows are found by key")
+        if key != DIMENSION_KEYS.get(table, key):
+            raise ValueError(f"{table!r} is keyed by {DIMENSION_KEYS[table]!r}, not {key!r}")
         columns = TABLE_COLUMNS[table]
         if order_col is not None and order_col not in candidates.columns:
             order_col = None

@@ -89,10 +89,12 @@ def test_insert_new_needs_a_key_and_is_idempotent(spark, small):
     store = WarehouseStore(spark, work_dir(spark, "test-dim"))
     cand = star.product_candidates(tx)
     with pytest.raises(ValueError):
-        store.insert_new("not_a_dimension", cand)
-    first = store.insert_new("dim_product", cand)
+        store.insert_new("dim_product", cand)
+    with pytest.raises(ValueError):
+        store.insert_new("dim_product", cand, "customer_id")
+    first = store.insert_new("dim_product", cand, "product_id")
     assert first == cand.filter(F.col("product_id").isNotNull()).select("product_id").distinct().count()
-    assert store.insert_new("dim_product", cand) == 0
+    assert store.insert_new("dim_product", cand, "product_id") == 0
 
 
 def test_previous_day_filter_reaches_the_scan(spark, small):

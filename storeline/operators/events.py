@@ -43,7 +43,10 @@ def event_decode(messages: DataFrame, keep: list[str] | None = None, corrupt_col
     # turns JSON arrays and scalars into NULL too without a second parse.
     looks_like_object = F.ltrim(text).startswith("{")
     parsed = F.when(looks_like_object, F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
-    out = messages.select(*keep, parsed.alias("_e"))
+    # A one-element explode is a barrier the optimizer does not push filters or
+    # projections through, so each value is parsed once however many fields
+    # and filters later stages use.
+    out = messages.select(*keep, F.explode_outer(F.array(parsed)).alias("_e"))
     cols = [F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
     if corrupt_column:
         cols.append(F.col(f"_e.{_CORRUPT}").alias(_CORRUPT))

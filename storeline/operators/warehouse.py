@@ -166,7 +166,8 @@ class BucketedWarehouseStore(WarehouseStore):
         self.database = database
         self.buckets = buckets
         self.location = location.rstrip("/") if location else None
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        where = f" LOCATION '{self.location}/_database'" if self.location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
     def name(self, table: str) -> str:

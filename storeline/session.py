@@ -39,7 +39,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def local_session(app_name: str = "storeline", cores: int = 8) -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
+    """A local session configured the way the jobs expect (UTC, AQE, no UI).
+
+    Its catalog keeps table folders in a temporary directory, not the working
+    directory.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -51,6 +55,7 @@ def local_session(app_name: str = "storeline", cores: int = 8) -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="storeline-catalog-"))
         .getOrCreate()
     )
 

@@ -27,7 +27,10 @@ from storeline.operators.star import (
 from storeline.schemas import DIM_SALES_COLUMNS, DIMENSION_COLUMNS, DIMENSION_KEYS, FACT_COLUMNS
 
 TABLES = ["fact_sales", "dim_sales", "dim_product", "dim_customer", "dim_branch", "dim_agent"]
-TABLE_COLUMNS = {"fact_sales": FACT_COLUMNS, "dim_sales": DIM_SALES_COLUMNS, **DIMENSION_COLUMNS}
+# Parsed sale lines per batch: every fact column plus the sale's own date, channel and payment.
+SALE_LINE_COLUMNS = FACT_COLUMNS + ["transaction_date", "is_online", "payment_method", "shipping_address"]
+TABLE_COLUMNS = {"fact_sales": FACT_COLUMNS, "dim_sales": DIM_SALES_COLUMNS, "sale_lines": SALE_LINE_COLUMNS,
+                 **DIMENSION_COLUMNS}
 
 
 @dataclass
@@ -86,13 +89,15 @@ class WarehouseStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table)).select(*TABLE_COLUMNS[table])
 
     def warehouse(self) -> Warehouse:
-        return Warehouse(**{t: self.read(t) for t in TABLES})
+        """The stored tables; ``lines`` too when the load stored the parsed sale lines."""
+        lines = self.read("sale_lines") if self.exists("sale_lines") else None
+        return Warehouse(lines=lines, **{t: self.read(t) for t in TABLES})
 
     def write_batches(self, table: str, rows: DataFrame) -> None:
         """Write rows partitioned by ``batch_id``, replacing only the batches present.
@@ -159,7 +164,7 @@ class BucketedWarehouseStore(WarehouseStore):
     (``spark.sql.requireAllClusterKeysForCoPartition=false``).
     """
 
-    BUCKETED = ("fact_sales", "dim_sales")
+    BUCKETED = ("fact_sales", "dim_sales", "sale_lines")
 
     def __init__(self, spark: SparkSession, database: str, buckets: int = 64, location: str | None = None):
         super().__init__(spark, location or database)

@@ -45,6 +45,10 @@ def warehouse_load(store: WarehouseStore, transactions: DataFrame, branches: Dat
                    factors: Mapping[str, str] | None = None, offer_rule: str = "true") -> LoadReport:
     """Load raw feed rows into the store.
 
+    Besides the six warehouse tables, the parsed sale lines are kept per
+    batch (``sale_lines``) so reports that need each sale's own date and
+    channel run on the stored warehouse without re-joining facts to details.
+
     Without ``batch_ids`` every feed row carries ``source_file`` and its drop
     is the batch.  With ``batch_ids`` (feed -> 'g<N>', as ``ingest_feeds``
     reports) each feed's rows are one landed batch.
@@ -75,9 +79,10 @@ def warehouse_load(store: WarehouseStore, transactions: DataFrame, branches: Dat
     try:
         report.batches = sorted(r["batch_id"] for r in lines.select("batch_id").distinct().collect()
                                 if r["batch_id"] is not None)
-        with ThreadPoolExecutor(max_workers=2) as pool:
+        with ThreadPoolExecutor(max_workers=3) as pool:
             writes = [pool.submit(store.write_batches, "dim_sales", dim_sales_rows(lines, load_date, load_source)),
-                      pool.submit(store.write_batches, "fact_sales", fact_rows(lines))]
+                      pool.submit(store.write_batches, "fact_sales", fact_rows(lines)),
+                      pool.submit(store.write_batches, "sale_lines", lines)]
             for w in writes:
                 w.result()
     finally:

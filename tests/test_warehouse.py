@@ -159,3 +159,14 @@ def test_bucketed_store_joins_facts_without_shuffle(spark, small):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_stored_warehouse_serves_line_reports(spark, small):
+    from storeline.operators import analytics
+    tx, br, ag = Q.feeds(spark, small)
+    store = WarehouseStore(spark, work_dir(spark, "test-lines"))
+    load.warehouse_load(store, tx, br, ag)
+    load.warehouse_load(store, tx.filter(F.col("source_file").startswith("g2/")), br, ag)
+    stored, lazy = store.warehouse(), build_warehouse(tx, br, ag)
+    for report in (analytics.customer_rfm, analytics.branch_daily_revenue, analytics.payment_mix_by_channel):
+        assert Counter(report(stored).collect()) == Counter(report(lazy).collect()), report.__name__

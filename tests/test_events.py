@@ -192,3 +192,10 @@ def test_event_query_matches_expected_sql(spark, name):
     folder = f"{DATA}/odd"
     got = getattr(Q, name)(spark, folder).collect()
     assert _norm_rows(got) == _norm_rows(duck_rows(folder, getattr(SQL, EVENT_SQL[name])))
+
+
+def test_each_message_is_parsed_once(spark):
+    from storeline.operators.behaviour import conversion_funnel_daily
+    funnel = conversion_funnel_daily(ev.decoded_events(messages(spark)))
+    plan = funnel._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import mixing, pieces, quality, simhash
+from storeline.llm import embeddings, mixing, pieces, quality, simhash, url_rules
 from storeline.session import stored
 
 
@@ -52,3 +52,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by given rules or by token combinations of badly labelled pages.
+
+    The number in a page's URL names the document that its label belongs to.
+    """
+    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
+    doc_id = F.regexp_extract(url_rules.url_path(pages.url), r"/([0-9]{1,18})(?:[./]|$)", 1).try_cast("long")
+    bad = (labels.quality == 0) | (labels.toxic == 1)
+    labelled = pages.select("url", doc_id.alias("doc")).join(labels, F.col("doc") == labels.doc_id).select("url", bad.alias("bad"))
+    return url_rules.judge_urls(pages.select("page_id", "url"), labelled).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near-duplicates, its group and whether it stands for the group."""
+    return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")

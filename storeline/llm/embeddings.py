@@ -53,15 +53,17 @@ def _compare(near: np.ndarray, unit: np.ndarray, side: np.ndarray, top: int, lea
 
     ``side`` is 0 for vectors compared with all others of the block, and 1 and 2 for
     those compared only with the other side.  A pair that shares more than three pivots
-    is counted in one list only: that of the three lowest.
+    is found in one list only: that of the three lowest.
     """
     close = unit @ unit.T >= least
     np.fill_diagonal(close, False)
     if side.any():
         close &= side[:, None] != side[None, :]
+    pivots = np.unique(near[near <= top])
+    has = (near[:, :, None] == pivots).any(axis=1).astype("f4")
+    close &= has @ has.T == SHARED
     a, b = np.nonzero(close)
-    common = ((near[a][:, :, None] == near[b][:, None, :]) & (near[a] <= top)[:, :, None]).sum((1, 2))
-    links = np.bincount(a[common == SHARED], minlength=len(near))
+    links = close.sum(axis=1)
     lowest = np.arange(len(near))
     while len(a):
         new = lowest.copy()
@@ -103,15 +105,18 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> tuple[DataFr
     bins = max(1, -(-placed.count() // BIN_ROWS))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for (_, key, _, _), block in rows.groupby(["width", "key", "lo", "hi"], sort=False):
-            if len(block) > 1:
-                block = block.sort_values("row")
-                links, lowest = _compare(np.stack(block["near"].to_numpy()), unit_rows(block["vector"]), block["side"].to_numpy(), key % PIVOTS, least_cosine)
-                ids = block["row"].to_numpy()
-                out.append(pd.DataFrame({"row": ids, "links": links, "with": ids[lowest]}))
-        found = pd.concat(out) if out else pd.DataFrame({"row": [], "links": [], "with": []}, dtype="int64")
-        return found[(found["links"] > 0) | (found["row"] != found["with"])]
+        block = ["width", "key", "lo", "hi"]
+        rows = rows.sort_values([*block, "row"])
+        unit, near = unit_rows(rows["vector"], int(rows["width"].max())), np.stack(rows["near"].to_numpy())
+        ids, side, keys = (rows[c].to_numpy() for c in ("row", "side", "key"))
+        links, lowest = np.zeros(len(rows), "i8"), ids.copy()
+        starts = np.flatnonzero((rows[block] != rows[block].shift()).any(axis=1))
+        for i, j in zip(starts, [*starts[1:], len(rows)]):
+            if j - i > 1:
+                links[i:j], first = _compare(near[i:j], unit[i:j], side[i:j], keys[i] % PIVOTS, least_cosine)
+                lowest[i:j] = ids[i:j][first]
+        found = pd.DataFrame({"row": ids, "links": links, "with": lowest})
+        return found[links > 0]
 
     where = F.pmod(F.xxhash64("width", "key", "lo", "hi"), F.lit(bins))
     found = stored(placed.join(described, "row").groupBy(where.alias("bin")).applyInPandas(

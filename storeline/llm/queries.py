@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import embeddings, mixing, pieces, quality, simhash, url_rules
+from storeline.llm import embeddings, mixing, pieces, private_data, quality, simhash, url_rules
 from storeline.session import stored
 
 
@@ -69,3 +69,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near-duplicates, its group and whether it stands for the group."""
     return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts and a digest of the strict patterns' spans, and all spans."""
+    found = private_data.find_personal_data(_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"].cast("string"), m["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("strict", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *map(count, private_data.KINDS), F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+                        listed(F.concat("strict", "added")).alias("spans"))

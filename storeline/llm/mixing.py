@@ -99,7 +99,8 @@ def mix_to_weights(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     has no words; NULL is a source of its own.  A source without words has target 0
     and gives nothing.  The same rows give the same mix.
     """
-    sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    # Ids pass through pandas as text, which keeps NULL and large numbers as they are.
+    sizes = stored(docs.select(F.col(id_col).cast("string").alias("id"), F.col(source_col).alias("source"),
                                F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = stored(source_targets(sizes, weights), "targets")
     rate = F.coalesce(F.expr("target / nullif(source_size, 0)"), F.lit(0.0))
@@ -122,7 +123,7 @@ def mix_to_weights(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         decided.append(now.where("chance IN (0, 1)").drop("order"))
         open_units = now.where("chance NOT IN (0, 1)").withColumn("documents", 2 * buckets)
         most = 2 * -(-most // BUCKET_ROWS) if most > BUCKET_ROWS else 0
-    parts = [d.select("id", "source", "size", "source_size", "target", (F.col("copies") + F.col("chance")).cast("int").alias("copies"))
+    parts = [d.select(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "source", "size", "source_size", "target", (F.col("copies") + F.col("chance")).cast("int").alias("copies"))
              for d in decided]
     out = parts[0]
     for part in parts[1:]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import embeddings, mixing, pieces, private_data, quality, simhash, url_rules
+from storeline.llm import embeddings, language_model, mixing, pieces, private_data, quality, simhash, url_rules
 from storeline.session import stored
 
 
@@ -78,3 +78,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("strict", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(F.col("id").alias("doc_id"), *map(count, private_data.KINDS), F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
                         listed(F.concat("strict", "added")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a word model and a context tree, trained on six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out).withColumnRenamed("id", "doc_id")

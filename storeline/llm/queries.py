@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import embeddings, language_model, mixing, pieces, private_data, quality, simhash, url_rules
+from storeline.llm import embeddings, language_model, mixing, pieces, private_data, quality, repeats, simhash, url_rules
 from storeline.session import stored
 
 
@@ -84,3 +84,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a word model and a context tree, trained on six sevenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(_table(spark, folder, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to repeated passages, with a digest of the other words."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -89,60 +89,61 @@ def _bits(counts: np.ndarray) -> np.ndarray:
     return heap[:, 2:].reshape(len(counts), 255, 2)
 
 
-def _code_length(bits: np.ndarray) -> np.ndarray:
-    """Log probability of the counted choices under the Krichevsky-Trofimov estimate."""
-    return _log_gamma(bits + 0.5).sum(axis=2) - np.log(np.pi) - _log_gamma(bits.sum(axis=2) + 1)
+def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context and choice: log probability of what was counted, and the chance of a 1 next.
 
-
-def _estimate(bits: np.ndarray) -> np.ndarray:
-    """Chance of a 1 at the next choice."""
-    return (bits[:, :, 1] + 0.5) / (bits.sum(axis=2) + 1)
+    Both are Krichevsky-Trofimov estimates.  Few rows at a time keep the memory small.
+    """
+    code, chance = np.zeros((len(counts), 255)), np.zeros((len(counts), 255), "f4")
+    for at in range(0, len(counts), 512):
+        bits = _bits(counts[at:at + 512])
+        total = bits.sum(axis=2)
+        code[at:at + 512] = _log_gamma(bits + 0.5).sum(axis=2) - np.log(np.pi) - _log_gamma(total + 1)
+        chance[at:at + 512] = (bits[:, :, 1] + 0.5) / (total + 1)
+    return code, chance
 
 
 class ContextTree:
     """Log10 probability of every byte after each context that has a node."""
 
-    def __init__(self, levels: list[dict[int, np.ndarray]]):
-        """``levels[d]`` maps each context of ``d`` bytes (last byte lowest) to 256 counts.
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+        """``levels[d]`` has the contexts of ``d`` bytes in order (last byte lowest) and 256 counts for each.
 
         Every context's parent, which lacks its first byte, must be there as well.
         """
-        ids = [{c: i for i, c in enumerate(level)} for level in levels]
-        first = np.cumsum([0, *map(len, levels)]).tolist()
-        total = first[-1]
-        self.children = np.zeros((max(total, 1), 256), "i4")
-        self.logs = np.full((max(total, 1), 256), -8 * np.log10(2), "f4")
-        parents = [np.array([ids[d - 1][c & ((1 << 8 * (d - 1)) - 1)] for c in level] if d else [], "i8") for d, level in enumerate(levels)]
-        for d, level in enumerate(levels[1:], 1):
-            for i, (c, parent) in enumerate(zip(level, parents[d])):
-                self.children[first[d - 1] + parent, c >> 8 * (d - 1)] = first[d] + i
+        first = np.cumsum([0, *(len(contexts) for contexts, _ in levels)]).tolist()
+        self.children = np.zeros((max(first[-1], 1), 256), "i4")
+        self.logs = np.full((max(first[-1], 1), 256), -8 * np.log10(2), "f4")
+        parents = [np.zeros(0, "i8")]
+        for d, (contexts, _) in enumerate(levels[1:], 1):
+            parents.append(np.searchsorted(levels[d - 1][0], contexts & ((1 << 8 * (d - 1)) - 1)))
+            self.children[first[d - 1] + parents[d], contexts >> 8 * (d - 1)] = first[d] + np.arange(len(contexts))
         # From the deepest contexts up: how well each context codes alone, and mixed with what is below.
-        own, rest, below = [], [], None
+        nodes, below = [], np.zeros((0, 255))
         for d in range(len(levels) - 1, -1, -1):
-            counts = np.array(list(levels[d].values()), "f8").reshape(-1, 256)
-            left, deeper = counts, np.zeros((len(counts), 255))
-            if below is not None and len(below):
-                left = counts - _sum_by(parents[d + 1], np.array(list(levels[d + 1].values()), "f8"), len(counts))
-                deeper = _sum_by(parents[d + 1], below, len(counts))
-            bits, left = _bits(counts), _bits(left)
-            alone, split = _code_length(bits), deeper + _code_length(left)
-            below = np.logaddexp(alone, split) - np.log(2)
-            own.append((np.exp(alone - np.logaddexp(alone, split)), _estimate(bits)))
-            rest.append(_estimate(left))
+            counts = levels[d][1]
+            alone, chance = _estimate(counts)
+            split, rest = alone, chance
+            if len(below):
+                split, rest = _estimate(counts - _sum_by(parents[d + 1], levels[d + 1][1], len(counts)))
+                split += _sum_by(parents[d + 1], below, len(counts))
+            both = np.logaddexp(alone, split)
+            nodes.append((np.exp(alone - both).astype("f4"), chance, rest))
+            below = both - np.log(2)
         # From the root down: mix the estimates along the way to each context.
-        mixed, weight, at = np.zeros((1, 255)), np.ones((1, 255)), 0
-        for d, (share, chance) in enumerate(reversed(own)):
+        mixed, weight = np.zeros((1, 255), "f4"), np.ones((1, 255), "f4")
+        for d, (share, chance, rest) in enumerate(reversed(nodes)):
             if d:
                 mixed, weight = mixed[parents[d]], weight[parents[d]]
             mixed = mixed + weight * share * chance
             weight = weight * (1 - share)
-            ones = np.concatenate([np.ones((len(chance), 1)), mixed + weight * rest[-1 - d]], axis=1)
-            logs = np.zeros((len(chance), 512))
+            # Counting bytes keeps every chance inside these bounds but for rounding.
+            ones = np.clip(mixed + weight * rest, 1e-7, 1 - 1e-7)
+            logs = np.zeros((len(chance), 512), "f4")
             for j in range(1, 256):
-                logs[:, 2 * j] = logs[:, j] + np.log10(1 - ones[:, j])
-                logs[:, 2 * j + 1] = logs[:, j] + np.log10(ones[:, j])
-            self.logs[at:at + len(chance)] = logs[:, 256:]
-            at += len(chance)
+                logs[:, 2 * j] = logs[:, j] + np.log10(1 - ones[:, j - 1])
+                logs[:, 2 * j + 1] = logs[:, j] + np.log10(ones[:, j - 1])
+            self.logs[first[d]:first[d + 1]] = logs[:, 256:]
 
     def score(self, text: bytes) -> float:
         """Log10 probability of the text and its end."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -37,11 +38,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train_tree(texts: DataFrame) -> context_tree.ContextTree:
-    """A context tree over all texts of the single column ``text``.
+def frequent_contexts(texts: DataFrame) -> pd.DataFrame:
+    """``(depth, context, byte, n)``: what follows each frequent context in the single column ``text``.
 
     Windows of bytes are counted in Spark.  Only contexts that are frequent enough for a
-    node reach the driver, at most ``SHARE`` for each depth.
+    node of the tree reach the driver, at most ``SHARE`` for each depth.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,12 +54,28 @@ def train_tree(texts: DataFrame) -> context_tree.ContextTree:
     context = F.shiftright("code", 8).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("depth") * 8) - 1)
     by_depth = windows.select("code", "n", F.explode(F.sequence(F.lit(0), F.lit(context_tree.DEPTH))).alias("depth"))
     nexts = by_depth.groupBy("depth", context.alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-    nodes = nexts.groupBy("depth", "context").agg(F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts"), F.sum("n").alias("n"))
-    levels: list[dict[int, np.ndarray]] = [{} for _ in range(context_tree.DEPTH + 1)]
-    for r in nodes.where(F.col("n") >= total / context_tree.SHARE).toPandas().itertuples():
-        levels[r.depth][r.context] = counts = np.zeros(256)
-        counts[r.bytes] = r.counts
-    return context_tree.ContextTree(levels)
+    frequent = (by_depth.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("total"))
+                .where(F.col("total") >= total / context_tree.SHARE).select("depth", "context"))
+    kept = nexts.join(frequent, ["depth", "context"], "left_semi")
+    return kept.select(F.col("depth").cast("byte"), "context", F.col("byte").cast("short"), "n").toPandas()
+
+
+_trees: dict[str, context_tree.ContextTree] = {}
+
+
+def _tree(name: str, counts: pd.DataFrame) -> context_tree.ContextTree:
+    """The tree made of these counts, built once per worker process."""
+    if name not in _trees:
+        levels = []
+        for depth in range(context_tree.DEPTH + 1):
+            level = counts[counts["depth"] == depth]
+            contexts, row = np.unique(level["context"].to_numpy(), return_inverse=True)
+            dense = np.zeros((len(contexts), 256))
+            dense[row, level["byte"].to_numpy()] = level["n"].to_numpy()
+            levels.append((contexts, dense))
+        _trees.clear()
+        _trees[name] = context_tree.ContextTree(levels)
+    return _trees[name]
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,11 +99,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), np.log10(common["n"].to_numpy("f8") + 1).tolist())))
-    tree = spark.sparkContext.broadcast(train_tree(training))
+    contexts, tree_name = spark.sparkContext.broadcast(frequent_contexts(training)), uuid4().hex
     end_score = float(np.log10(ends + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        look_up, model = known.value.get, tree.value
+        look_up, model = known.value.get, _tree(tree_name, contexts.value)
         for batch in batches:
             out = []
             for text in _lowered(batch["text"]):

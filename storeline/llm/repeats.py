@@ -62,58 +62,59 @@ def _cut_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for key, text, runs in zip(batch["key"], batch["text"], batch["runs"]):
             words = _split(text)
-            out += [(key, r["first"], r["anchor"], r["hot"], b" ".join(words[r["first"]:r["last"] + WINDOW])) for r in runs]
-        yield pd.DataFrame(out, columns=["key", "first", "anchor", "hot", "passage"])
+            out += [(key, r["first"], r["last"] + WINDOW, r["anchor"], b" ".join(words[r["first"]:r["last"] + WINDOW])) for r in runs]
+        yield pd.DataFrame(out, columns=["key", "start", "end", "anchor", "passage"])
 
 
 def _match_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """Ranges of repeated words among the passages of one shard."""
-    number, which = np.unique(rows["passage"].to_numpy(object), return_inverse=True)
-    times = np.bincount(which)
-    passages = [p.split() for p in number]
+    """Ranges of repeated words in the passages of one shard that occur once as a whole."""
+    passages = [p.split() for p in rows["passage"]]
     lengths = np.array([len(p) for p in passages])
     ids: dict[bytes, int] = {}
     words = np.array([i for p in passages for i in (*(ids.setdefault(w, len(ids) + 1) for w in p), 0)])
     starts = np.r_[0, np.cumsum(lengths + 1)[:-1]]
-    # A passage that occurs twice is repeated as a whole; the others are matched.
-    single = times == 1
+    single = rows["n"].to_numpy() == 1
     covered = repeated_windows(words, starts[single], lengths[single], WINDOW)
     edges = np.diff(np.r_[False, covered, False].astype("i1"))
     opens, closes = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     owner = np.searchsorted(starts, opens, side="right") - 1
-    ranges = pd.concat([pd.DataFrame({"which": owner, "a": opens - starts[owner], "b": closes - starts[owner]}),
-                        pd.DataFrame({"which": np.flatnonzero(~single), "a": 0, "b": lengths[~single]})])
-    found = pd.DataFrame({"key": rows["key"].to_numpy(), "first": rows["first"].to_numpy(), "which": which}).merge(ranges, on="which")
-    return pd.DataFrame({"key": found["key"], "start": found["first"] + found["a"], "end": found["first"] + found["b"]})
+    shift = rows["start"].to_numpy()[owner] - starts[owner]
+    return pd.DataFrame({"key": rows["key"].to_numpy()[owner], "start": opens + shift, "end": closes + shift})
 
 
 def _each_window(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for key, first, passage in zip(batch["key"], batch["first"], batch["passage"]):
+        for key, start, n, passage in zip(batch["key"], batch["start"], batch["n"], batch["passage"]):
             words = passage.split()
-            out += [(key, first + i, b" ".join(words[i:i + WINDOW])) for i in range(len(words) - WINDOW + 1)]
-        yield pd.DataFrame(out, columns=["key", "start", "passage"])
+            out += [(key, start + i, n, b" ".join(words[i:i + WINDOW])) for i in range(len(words) - WINDOW + 1)]
+        yield pd.DataFrame(out, columns=["key", "start", "n", "passage"])
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """``(key, start, end)`` of word ranges covered by repeated windows, for ``(key, text)``."""
+    """``(key, start, end)`` of word ranges covered by repeated windows, for ``(key, text)``.
+
+    Passages that occur twice as a whole are settled by counting.  One copy of each goes
+    into the indexes, against which all other passages are matched.
+    """
     runs = stored(texts.mapInPandas(_find_anchors, "key long, first long, last long, anchor long"), "anchors")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    again = again.select("anchor", (F.col("n") > SHARD_PASSAGES).alias("hot"))
-    run = F.struct("first", "last", "anchor", "hot")
-    wanted = stored(runs.join(again, "anchor").groupBy("key").agg(F.collect_set(run).alias("runs")), "repeated-anchors")
-    shards = max(1, -(-(wanted.agg(F.sum(F.size("runs"))).first()[0] or 0) // SHARD_PASSAGES))
-    passages = texts.join(wanted, "key").mapInPandas(_cut_passages, "key long, first long, anchor long, hot boolean, passage binary")
-    passages = stored(passages, "passages")
+    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    wanted = runs.join(again, "anchor").groupBy("key").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
+    passages = texts.join(wanted, "key").mapInPandas(_cut_passages, "key long, start long, end long, anchor long, passage binary")
+    passages = stored(passages.withColumn("code", F.xxhash64("passage")), "passages")
+    different = stored(passages.groupBy("anchor", "code").agg(
+        F.count("*").alias("n"), F.min("key").alias("key"), F.min("start").alias("start"), F.first("passage").alias("passage")), "different-passages")
+    whole = passages.join(different.where("n > 1").select("anchor", "code"), ["anchor", "code"]).select("key", "start", "end")
+    # An anchor with more different passages than a shard takes is counted window by window.
+    full = different.groupBy("anchor").agg(F.count("*").alias("passages")).where(F.col("passages") > SHARD_PASSAGES).select("anchor")
+    shards = max(1, -(-different.count() // SHARD_PASSAGES))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    matched = passages.where("NOT hot").groupBy(shard).applyInPandas(_match_shard, "key long, start long, end long")
-    # Counting combines within each task, so it does not matter how often a window occurs.
-    windows = passages.where("hot").mapInPandas(_each_window, "key long, start long, passage binary")
-    frequent = windows.select(F.sha2("passage", 256).alias("window"), "key", "start")
-    counted = frequent.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    hot = frequent.join(counted, "window", "left_semi").select("key", "start", (F.col("start") + WINDOW).alias("end"))
-    return stored(matched.unionByName(hot), "repeated-ranges")
+    matched = different.join(full, "anchor", "left_anti").groupBy(shard).applyInPandas(_match_shard, "key long, start long, end long")
+    windows = different.join(full, "anchor", "left_semi").mapInPandas(_each_window, "key long, start long, n long, passage binary")
+    windows = windows.select(F.sha2("passage", 256).alias("window"), "key", "start", "n")
+    frequent = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
+    counted = windows.where("n = 1").join(frequent, "window", "left_semi").select("key", "start", (F.col("start") + WINDOW).alias("end"))
+    return stored(whole.unionByName(matched).unionByName(counted), "repeated-ranges")
 
 
 def _cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

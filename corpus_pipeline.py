@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with their number."""
-    ids = docs.select("doc_id", "lang", "source", pieces.encode_pieces(F.col("text"), piece_model_path())["ids"].alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    encoded = pieces.encode_pieces(docs, piece_model_path())
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [("quality rules", keep_good), ("near-duplicates", drop_copies), ("personal data", mask_private),

@@ -15,16 +15,16 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SPACE = "▁"
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 300_000
-
-PIECES_TYPE = "ids array<int>, starts array<int>, ends array<int>"
+#: Rows encoded together.
+ROWS_AT_ONCE = 256
 
 
 def proto_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -157,31 +157,35 @@ def _encoder(model_path: str, model: bytes) -> PieceEncoder:
     return _encoders[model_path]
 
 
-def encode_pieces(text: Column, model_path: str) -> Column:
-    """Token ids of each text with their original byte spans, as a struct of three arrays.
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype="i4"), np.concatenate(rows, dtype="i4"))
+
+
+def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Add ``ids``, ``starts`` and ``ends`` to every row: its tokens and their original byte spans.
 
     The ids are those that the sentencepiece library gives without begin or end ids.
-    The whole text is encoded; NULL and the empty text have no ids.
+    ``decoded`` adds a column of that name with the text that the library makes of the
+    ids.  The whole text is encoded; NULL and the empty text have no ids and decode to
+    an empty text.  A column of ``docs`` with one of the new names is replaced.
     """
     with open(model_path, "rb") as f:
         model = f.read()
+    new = {"ids": "array<int>", "starts": "array<int>", "ends": "array<int>"} | ({"decoded": "string"} if decoded else {})
+    kept = docs.select(*(docs[c] for c in docs.columns if c.lower() not in new))
+    schema = StructType(kept.schema.fields + StructType.fromDDL(", ".join(f"{k} {v}" for k, v in new.items())).fields)
+    place = kept.columns.index(text_col)
 
-    @F.pandas_udf(PIECES_TYPE)
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path, model)
-        return pd.DataFrame([encoder.encode(t or "") for t in texts], columns=["ids", "starts", "ends"])
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model_path: str) -> Column:
-    """The text that the sentencepiece library makes of the ids; empty for NULL."""
-    with open(model_path, "rb") as f:
-        model = f.read()
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        library = _encoder(model_path, model).library
-        return rows.map(lambda ids: library.decode(ids) if ids is not None and len(ids) else "")
-
-    return decode(ids)
+        for batch in batches:
+            # Tokens take more room than text, so few rows are encoded at a time.
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                found = [encoder.encode(t or "") for t in part.column(place).to_pylist()]
+                columns = [*part.columns, *map(_lists, map(list, zip(*found)))]
+                if decoded:
+                    columns.append(pa.array([encoder.library.decode(ids) if len(ids) else "" for ids, _, _ in found], "string"))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return kept.mapInArrow(encode, schema)

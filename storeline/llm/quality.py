@@ -34,7 +34,7 @@ LEAST_DOCUMENTS = 200
 def _repeated_words(w: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
-    Windows are sorted with their positions, so equal ones become neighbours; each
+    Windows are sorted by hash and position, so equal ones become neighbours; each
     repeated window then counts the words up to the next one's start, three at most.
     """
     def starts(s: Column) -> Column:
@@ -47,7 +47,7 @@ def _repeated_words(w: Column) -> Column:
         return F.aggregate(each, F.lit(0).cast("long"), lambda a, x: a + x)
 
     windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
-        F.concat_ws(" ", F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("g"), i.alias("p")))
+        F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("g"), i.alias("p")))
     return F.when(F.size(w) > 3, let(F.sort_array(windows), lambda s: let(starts(s), covered))).otherwise(0)
 
 

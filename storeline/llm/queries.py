@@ -46,12 +46,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of SentencePiece tokens of each document, with digests of its ids and of the text decoded from them."""
-    model = piece_model_path()
-    encoded = _table(spark, folder, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("p"))
-    decoded = encoded.select("doc_id", F.col("p.ids").alias("ids"), pieces.decode_pieces(F.col("p.ids"), model).alias("text"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, piece_model_path(), decoded=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from storeline.schemas import PRICE_TYPE
 
 # Whole-number text, optionally followed by a zero fraction ("3", "3.0", "-4").
 _WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?$"
-# Feed date texts: yyyy-M-d with an optional H:mm:ss time part.
-_FEED_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+# Feed date texts: yyyy-M-d alone, or yyyy-MM-dd with HH:mm:ss.
+_FEED_DATE = r"^[0-9]{4}-([0-9]{1,2}-[0-9]{1,2}|[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})$"
 # Drop folder of a source file path such as "g12/sales_transactions_SS_raw_12.csv".
 _DROP_FOLDER = r"(^|/)g([0-9]+)/[^/]*$"
 
@@ -42,7 +42,7 @@ def parse_price(c: Column | str) -> Column:
 
 
 def parse_date_text(c: Column | str) -> Column:
-    """Feed date text -> timestamp without zone; only yyyy-M-d[ H:mm:ss] is read."""
+    """Feed date text -> timestamp without zone; only yyyy-M-d and yyyy-MM-dd HH:mm:ss are read."""
     text = _col(c)
     return F.when(text.rlike(_FEED_DATE), text.try_cast("timestamp_ntz"))
 

@@ -28,11 +28,11 @@ DEFAULT_LOAD_DATE = dt.date(2024, 7, 1)
 DEFAULT_LOAD_SOURCE = "source1"
 
 
-def _audit(load_date: dt.date, load_source: str) -> dict[str, Column]:
-    return {
-        "load_date": wall_clock(load_date),
-        "load_source": F.lit(load_source),
-    }
+def _audit(rows: DataFrame, load_date: dt.date, load_source: str) -> list[Column]:
+    """``load_date`` and ``load_source`` as stamped on landed rows, else the given ones."""
+    given = {"load_date": wall_clock(load_date), "load_source": F.lit(load_source)}
+    kind = {"load_date": "timestamp_ntz", "load_source": "string"}
+    return [(F.coalesce(F.col(c).cast(kind[c]), v) if c in rows.columns else v).alias(c) for c, v in given.items()]
 
 
 def tag_batches(feed_rows: DataFrame, batch_id: str | None = None,
@@ -76,6 +76,7 @@ def sale_lines(transactions: DataFrame, factors: Mapping[str, str] | None = None
         parse_flag("is_online").alias("is_online"),
         "payment_method",
         "shipping_address",
+        *[c for c in ("load_date", "load_source") if c in transactions.columns],
     )
     return lines.withColumn(
         "total_paid_price_after_discount",
@@ -91,7 +92,8 @@ def fact_rows(lines: DataFrame, with_batch: bool = True) -> DataFrame:
 def dim_sales_rows(lines: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
                    load_source: str = DEFAULT_LOAD_SOURCE) -> DataFrame:
     """dim_sales rows: each sale line's date, channel, payment and address, stamped."""
-    return lines.withColumns(_audit(load_date, load_source)).select(*DIM_SALES_COLUMNS)
+    own = [c for c in DIM_SALES_COLUMNS if c not in ("load_date", "load_source")]
+    return lines.select(*own, *_audit(lines, load_date, load_source)).select(*DIM_SALES_COLUMNS)
 
 
 def product_candidates(transactions: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
@@ -101,7 +103,8 @@ def product_candidates(transactions: DataFrame, load_date: dt.date = DEFAULT_LOA
         F.col("drop_no"),
         parse_id("product_id").alias("product_id"),
         "product_name", "product_category",
-    ).withColumns(_audit(load_date, load_source))
+        *_audit(transactions, load_date, load_source),
+    )
 
 
 def customer_candidates(transactions: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
@@ -113,7 +116,8 @@ def customer_candidates(transactions: DataFrame, load_date: dt.date = DEFAULT_LO
         "customer_fname",
         F.col("cusomter_lname").alias("customer_lname"),
         F.col("cusomter_email").alias("customer_email"),
-    ).withColumns(_audit(load_date, load_source))
+        *_audit(transactions, load_date, load_source),
+    )
 
 
 def branch_candidates(branches: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
@@ -125,7 +129,8 @@ def branch_candidates(branches: DataFrame, load_date: dt.date = DEFAULT_LOAD_DAT
         "location",
         parse_date_text("establish_date").alias("establish_date"),
         "class",
-    ).withColumns(_audit(load_date, load_source))
+        *_audit(branches, load_date, load_source),
+    )
 
 
 def agent_candidates(agents: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
@@ -136,7 +141,8 @@ def agent_candidates(agents: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
         parse_id("sales_person_id").alias("sales_person_id"),
         F.col("name").alias("sales_agent_name"),
         parse_date_text(F.nullif(F.col("hire_date"), F.lit(""))).alias("hire_date"),
-    ).withColumns(_audit(load_date, load_source))
+        *_audit(agents, load_date, load_source),
+    )
 
 
 DIMENSION_BUILDERS = {
@@ -158,7 +164,12 @@ def first_delivery(candidates: DataFrame, key: str, columns: list[str],
     """
     others = [c for c in columns if c not in (key, "load_date")]
     order = ([order_col] if order_col else []) + ["load_date"] + others
-    picked = (candidates.filter(F.col(key).isNotNull())
-              .groupBy(key)
+    rows = candidates.filter(F.col(key).isNotNull())
+    if order_col:
+        earliest = F.when(F.count_if(F.col(order_col).isNull()) == 0, F.min(order_col))
+        rows = rows.groupBy(key, "load_date", *others).agg(earliest.alias(order_col))
+    else:
+        rows = rows.select(key, *order).distinct()
+    picked = (rows.groupBy(key)
               .agg(F.min(F.struct(*order)).alias("_row")))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != key]).select(*columns)

@@ -161,7 +161,9 @@ class BucketedWarehouseStore(WarehouseStore):
 
     The join keys are a superset of the bucket key, so the store lets the
     session co-partition on a subset of join keys
-    (``spark.sql.requireAllClusterKeysForCoPartition=false``).
+    (``spark.sql.requireAllClusterKeysForCoPartition=false``).  It also makes
+    inserts of the session replace only the partitions they write
+    (``spark.sql.sources.partitionOverwriteMode=dynamic``).
     """
 
     BUCKETED = ("fact_sales", "dim_sales", "sale_lines")
@@ -174,6 +176,8 @@ class BucketedWarehouseStore(WarehouseStore):
         where = f" LOCATION '{self.location}/_database'" if self.location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        # Set once, not around each insert: loads write several tables from concurrent threads.
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -203,12 +207,9 @@ class BucketedWarehouseStore(WarehouseStore):
         ordered = rows.select(*[c for c in TABLE_COLUMNS[table] if c != "batch_id"], "batch_id")
         view = f"_batches_{table}_{abs(hash(self.database)) % 10**8}"
         ordered.createOrReplaceTempView(view)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (batch_id) SELECT * FROM {view}")
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             self.spark.catalog.dropTempView(view)
 
     def _append(self, table: str, rows: DataFrame) -> None:

@@ -25,7 +25,6 @@ def kafka_options(servers: str, topic: str, username: str | None = None,
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if username is not None:
         opts["kafka.security.protocol"] = security_protocol

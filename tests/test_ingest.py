@@ -3,10 +3,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.plans.ingest import land_hourly, landing_slot, read_landed
-from storeline.schemas import FEED_SCHEMAS
+from storeline.operators.cleaning import audit_stamp, dedupe_rows
+from storeline.operators.warehouse import WarehouseStore
+from storeline.plans.ingest import land_hourly, landing_slot, read_landed, record_landing
+from storeline.schemas import FEED_COLUMNS, FEED_SCHEMAS
 from storeline.session import work_dir
 from storeline.sources.feeds import NoDropError, csv_scan_schema, latest_drop_in_folder, latest_drop_scan
+from storeline.streaming.landed import start_landed_load
 
 
 def test_landing_slots():
@@ -85,3 +88,35 @@ def test_daily_dump_is_one_file_and_reports_keep_order(spark):
         with open(part) as fh:
             seen += [tuple(int(x) for x in line.strip().split(",")) for line in fh.readlines()[1:]]
     assert seen == [(r["k"], r["v"]) for r in ordered.collect()]
+
+
+def test_landed_text_keeps_line_breaks_and_empty_strings(spark):
+    # Made-up values with everything a CSV file could lose.
+    values = ["a\nb", "", None, ' "q", x ', "c\r\nd"]
+    rows = spark.createDataFrame([(v, str(i)) for i, v in enumerate(values)], "shipping_address string, transaction_id string")
+    full = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in FEED_COLUMNS["transactions"]])
+    root = work_dir(spark, "landing")
+    land_hourly(full, f"{root}/sales_transactions", dt.datetime(2024, 7, 1, 13, 5))
+    back = read_landed(spark, root, "transactions", audit=False).orderBy("transaction_id")
+    assert [r.shipping_address for r in back.collect()] == values
+
+
+def test_stream_loads_whole_hours_from_several_files(spark, small):
+    tx = spark.read.parquet(f"{small}/sales_transactions.parquet").filter("source_file LIKE 'g1/%'").drop("source_file")
+    root, when = work_dir(spark, "landing"), dt.datetime(2024, 7, 2, 9, 0)
+    stamped = audit_stamp(tx, when.date(), "shop")
+    land_hourly(stamped.repartition(3), f"{root}/sales_transactions", when)
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+
+    def load():
+        query = start_landed_load(store, root, f"{store.root}/_checkpoint", trigger={"availableNow": True}, max_files_per_trigger=1)
+        query.awaitTermination()
+
+    with pytest.raises(Exception, match="without a manifest entry"):
+        load()
+    record_landing(spark, root, "transactions", when, "g1")
+    expected = dedupe_rows(tx).count()
+    for _ in range(2):
+        load()
+        assert store.read("fact_sales").count() == expected
+    assert {str(r[0])[:10] for r in store.read("dim_sales").select("load_date").distinct().collect()} == {"2024-07-02"}

@@ -21,5 +21,20 @@ def parse_event_time(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``json_object_keys`` is NULL otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object and nothing else.
+
+    Set into an array before a further element, the text must leave exactly two elements;
+    ``from_json`` alone would not notice text behind the object.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.coalesce(elements == 2, F.lit(False))
+
+
+def json_text(value: Column) -> Column:
+    """The text of a JSON string held as a variant; any other JSON type -> NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def is_other_type(value: Column) -> Column:
+    """True when a variant holds something else than a string or a JSON null."""
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.parsing import epoch_micros
+from storeline.session import stored
 
 _DAY_SECONDS = 86400
 
@@ -106,43 +107,48 @@ def recommendation_click_through(events: DataFrame, horizon_hours: int = 24) ->
     rows = ev.select("customerId",
                      F.when(is_buy, F.col("productId")).otherwise(F.col("recommendedProductId")).alias("productId"),
                      F.col("event_time").alias("_t"), is_buy.alias("_target"), "event_date", "algorithm")
-    matched = next_match_within(rows, ["customerId", "productId"], horizon_hours * 3600)
-    return (matched.groupBy("event_date", "algorithm")
+    known = F.col("customerId").isNotNull() & F.col("productId").isNotNull()
+    matched = next_match_within(rows.filter(known), ["customerId", "productId"], horizon_hours * 3600)
+    # Clicks without a customer or product never convert; they are counted without a match.
+    unmatched = rows.filter(~known & ~F.col("_target")).drop("_target").withColumn("_match_t", F.lit(None).cast("timestamp_ntz"))
+    return (matched.unionByName(unmatched).groupBy("event_date", "algorithm")
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.count_distinct("customerId").alias("customers"),
-                 F.count_if(F.col("_match_t").isNotNull() & F.col("customerId").isNotNull()).alias("conversions")))
+                 F.count_if(F.col("_match_t").isNotNull()).alias("conversions")))
 
 
-def late_event_stats(events: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
+def late_event_stats(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """How late events reach the broker, per event date (delay = broker time - event time).
 
-    The median is exact -- the ceil(n/2)-th smallest delay -- and computed in
-    two passes so no task holds a day's delays: a quantile sketch (rank error
-    at most n/accuracy, a deterministic bound) brackets the median, then only
-    the delays inside the bracket (about 6n/accuracy per day) are ranked.
+    The median is exact -- the ceil(n/2)-th smallest delay.  Delays are counted by
+    whole seconds first; a running sum over those counts finds the second that holds
+    the median, and only the distinct delays within it are ranked.
     """
     ev = (events.filter(F.col("event_time").isNotNull())
           .select("event_date",
                   ((F.unix_micros(F.col("broker_timestamp")) - _epoch_micros(F.col("event_time")))
-                   / F.lit(1_000_000.0)).alias("_delay")))
-    margin = 3.0 / accuracy
-    stats = (ev.groupBy("event_date")
-             .agg(F.count(F.lit(1)).alias("records"),
-                  F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
-                  F.max("_delay").alias("max_delay_seconds"),
-                  F.percentile_approx("_delay", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
-                  .alias("_b")))
-    bounds = stats.select("event_date", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    inside = (F.col("_delay") >= F.col("_lo")) & (F.col("_delay") <= F.col("_hi"))
-    ranked = (ev.join(bounds, "event_date")
-              .groupBy("event_date")
-              .agg(F.count_if(F.col("_delay") < F.col("_lo")).alias("_below"),
-                   F.array_sort(F.collect_list(F.when(inside, F.col("_delay")))).alias("_cands")))
-    out = stats.join(ranked, "event_date")
-    k = F.ceil(F.col("records") / F.lit(2.0)) - F.col("_below")
-    median = F.when((k >= 1) & (k <= F.size("_cands")), F.element_at("_cands", k.cast("int")))
-    return out.select("event_date", "records", "late_records", "max_delay_seconds",
-                      median.alias("p50_delay_seconds"))
+                   / F.lit(1_000_000.0)).alias("_delay"))
+          .groupBy("event_date", "_delay").agg(F.count(F.lit(1)).alias("_n")))
+    ev = stored(ev.withColumn("_second", F.floor("_delay")), "event-delays")
+    seconds = ev.groupBy("event_date", "_second").agg(
+        F.sum("_n").alias("_n"), F.sum(F.when(F.col("_delay") > late_after_seconds, F.col("_n")).otherwise(0)).alias("_late"),
+        F.max("_delay").alias("_max"))
+    stats = seconds.groupBy("event_date").agg(F.sum("_n").alias("records"), F.sum("_late").alias("late_records"),
+                                              F.max("_max").alias("max_delay_seconds"))
+
+    def at_middle(counts: DataFrame, value: str, below: Column) -> DataFrame:
+        """Per date the row of ``counts`` within which the middle rank falls, with the records before it."""
+        upto = below + F.sum("_n").over(Window.partitionBy("event_date").orderBy(value))
+        ranked = counts.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_n"))
+        middle = F.ceil(F.col("records") / F.lit(2.0))
+        return ranked.filter((F.col("_before") < middle) & (F.col("_upto") >= middle))
+
+    total = stats.select("event_date", "records")
+    second = (at_middle(seconds.join(total, "event_date"), "_second", F.lit(0))
+              .select("event_date", "_second", "records", F.col("_before").alias("_below")))
+    median = at_middle(ev.join(second, ["event_date", "_second"]), "_delay", F.col("_below"))
+    return (stats.join(median.select("event_date", F.col("_delay").alias("p50_delay_seconds")), "event_date", "left")
+            .select("event_date", "records", "late_records", "max_delay_seconds", "p50_delay_seconds"))
 
 
 def approx_daily_distinct_customers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -201,32 +207,29 @@ def event_sample_stratified(records: DataFrame, fraction: float | dict = 0.01, s
     return records.filter(u < p).select("partition", "offset", group_col)
 
 
-def products_bought_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:
+def products_bought_together(events: DataFrame, min_baskets: int = 2, block_size: int = 1000) -> DataFrame:
     """Product pairs in at least ``min_baskets`` same-customer same-day purchase baskets.
 
-    Frequent pairs are mined with Spark ML's parallel FP-growth, which grows
-    conditional trees per item partition instead of listing every pair of
-    every basket; a huge basket therefore costs its frequent items, not the
-    square of its size.
+    Products in too few baskets are dropped first, since no pair of theirs can
+    reach the minimum.  The rest of each basket is joined with itself; a basket
+    of more than ``block_size`` products is cut into blocks, and each pair of
+    blocks is a join key of its own, so no task holds a huge basket's pairs.
     """
-    from pyspark.ml.fpm import FPGrowth
-
+    basket = ["customerId", "event_date"]
     buys = events.filter((F.col("eventType") == "purchase") & F.col("customerId").isNotNull()
                          & F.col("productId").isNotNull() & F.col("event_date").isNotNull())
-    baskets = (buys.groupBy("customerId", "event_date")
-               .agg(F.array_distinct(F.collect_list("productId")).alias("items"))
-               .filter(F.size("items") >= 2))
-    n = baskets.count()
-    if n == 0:
-        return buys.sparkSession.createDataFrame([], "product_a string, product_b string, baskets bigint")
-    # Spark keeps itemsets with count >= ceil(minSupport * n); aim half a basket below the threshold.
-    support = (min_baskets - 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter(F.size("items") == 2)
-    a = F.array_min("items")
-    b = F.array_max("items")
-    return pairs.select(a.alias("product_a"), b.alias("product_b"), F.col("freq").cast("bigint").alias("baskets")) \
-        .filter(F.col("baskets") >= min_baskets)
+    items = stored(buys.select(*basket, "productId").distinct(), "basket-items")
+    frequent = items.groupBy("productId").count().filter(F.col("count") >= min_baskets).select("productId")
+    items = items.join(frequent, "productId", "left_semi")
+    sizes = items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_blocks"))
+    items = (items.join(sizes, basket)
+             .withColumn("_own", F.pmod(F.xxhash64("productId"), "_blocks").cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+    first = items.select(*basket, F.col("productId").alias("product_a"), F.col("_own").alias("_a"), F.col("_other").alias("_b"))
+    second = items.select(*basket, F.col("productId").alias("product_b"), F.col("_other").alias("_a"), F.col("_own").alias("_b"))
+    return (first.join(second, [*basket, "_a", "_b"]).filter(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+            .filter(F.col("baskets") >= min_baskets))
 
 
 def customer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeline.functions.events import is_json_object, parse_event_time, value_text
+from storeline.functions.events import is_json_object, is_other_type, json_text, parse_event_time, value_text
 from storeline.schemas import ARCHIVE_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+
+
+def _texts_as_variants(schema: T.StructType) -> T.StructType:
+    """The schema with variants for strings: read as strings, numbers and objects would pass for text."""
+    def kind(t: T.DataType) -> T.DataType:
+        return _texts_as_variants(t) if isinstance(t, T.StructType) else T.VariantType() if t == T.StringType() else t
+    return T.StructType([T.StructField(f.name, kind(f.dataType)) for f in schema])
+
+
+_DECODE_SCHEMA = _texts_as_variants(EVENT_SCHEMA).add(_CORRUPT, T.StringType())
+_DECODE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = [f.name for f in EVENT_SCHEMA if f.dataType == T.StringType()]
 
 # Defaults for fields that only some event types carry.
 EVENT_DEFAULTS = {"quantity": 0, "totalAmount": 0.0, "paymentMethod": "", "recommendedProductId": "", "algorithm": ""}
@@ -29,27 +40,31 @@ def _ids(df: DataFrame) -> list[str]:
     return [c for c in ("partition", "offset") if c in df.columns]
 
 
-def event_decode(messages: DataFrame, keep: list[str] | None = None, corrupt_column: bool = False) -> DataFrame:
+def event_decode(messages: DataFrame, keep: list[str] | None = None, problem_column: bool = False) -> DataFrame:
     """Decode each message's JSON bytes into the ten typed event fields.
 
     Missing fields are NULL and unknown ones ignored; a field of the wrong JSON
     type is NULL while the others are kept.  A NULL, empty or unparseable value
-    (anything but one JSON object) gives all ten NULL.  ``corrupt_column=True``
-    adds ``_corrupt_record`` (the raw text of a value with a problem).
+    (anything but one JSON object) gives all ten NULL.  ``problem_column=True``
+    adds ``problem``: malformed_json, bad_field or NULL.
     """
     keep = _ids(messages) if keep is None else keep
     text = value_text("value")
-    # from_json already yields all-NULL fields for malformed text; the prefix check
-    # turns JSON arrays and scalars into NULL too without a second parse.
-    looks_like_object = F.ltrim(text).startswith("{")
-    parsed = F.when(looks_like_object, F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
+    parsed = F.when(is_json_object(text), F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS))
     # A one-element explode is a barrier the optimizer does not push filters or
     # projections through, so each value is parsed once however many fields
     # and filters later stages use.
     out = messages.select(*keep, F.explode_outer(F.array(parsed)).alias("_e"))
-    cols = [F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
-    if corrupt_column:
-        cols.append(F.col(f"_e.{_CORRUPT}").alias(_CORRUPT))
+    members = [F.col(f"_e.metadata.{m}") for m in EVENT_SCHEMA["metadata"].dataType.names]
+    metadata = F.when(F.col("_e.metadata").isNotNull(),
+                      F.struct(*[json_text(m).alias(n) for m, n in zip(members, EVENT_SCHEMA["metadata"].dataType.names)]))
+    cols = [(metadata if f == "metadata" else json_text(F.col(f"_e.{f}")) if f in _TEXT_FIELDS else F.col(f"_e.{f}"))
+            .alias(f) for f in EVENT_FIELDS]
+    if problem_column:
+        bad = F.col(f"_e.{_CORRUPT}").isNotNull()
+        for value in [F.col(f"_e.{f}") for f in _TEXT_FIELDS] + members:
+            bad = bad | is_other_type(value)
+        cols.append(F.when(F.col("_e").isNull(), "malformed_json").when(bad, "bad_field").alias("problem"))
     return out.select(*keep, *cols)
 
 
@@ -96,30 +111,33 @@ def archive_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     return ev.drop("timestamp").withColumnRenamed("event_time", "timestamp").select(*keep, *ARCHIVE_COLUMNS)
 
 
-def event_quarantine(messages: DataFrame) -> DataFrame:
-    """Records with a problem, with the first reason that applies.
-
-    Reasons in order: null_value, empty_value, malformed_json, bad_field,
-    bad_timestamp, unknown_event_type.  Clean records do not appear; their
-    complement is ``clean_events``.
-    """
+def _with_reason(messages: DataFrame) -> DataFrame:
+    """Each record as ``record``, with the first ``reason`` against it or NULL."""
     text = value_text("value")
-    decoded = event_decode(messages.select("partition", "offset", "value"), keep=["partition", "offset", "value"],
-                           corrupt_column=True)
+    decoded = event_decode(messages.select("value", F.struct("*").alias("record")), ["value", "record"],
+                           problem_column=True)
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.trim(text) == "", "empty_value")
-              .when(~is_json_object(text), "malformed_json")
-              .when(F.col(_CORRUPT).isNotNull(), "bad_field")
+              .when(F.col("problem").isNotNull(), F.col("problem"))
               .when(parse_event_time(F.col("timestamp")).isNull(), "bad_timestamp")
               .when(~F.coalesce(F.col("eventType").isin(EVENT_TYPES), F.lit(False)), "unknown_event_type"))
-    return (decoded.select("partition", "offset", text.alias("raw_value"), reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    return decoded.select("record", reason.alias("reason"))
+
+
+def event_quarantine(messages: DataFrame) -> DataFrame:
+    """Records with a problem, with the first reason that applies.
+
+    Reasons in order: null_value, empty_value, malformed_json, bad_field,
+    bad_timestamp, unknown_event_type.  The other records are those of
+    :func:`clean_messages`.
+    """
+    return (_with_reason(messages).filter(F.col("reason").isNotNull())
+            .select("record.partition", "record.offset", value_text(F.col("record.value")).alias("raw_value"), "reason"))
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """Records without any quarantine reason (they continue to the archive)."""
-    bad = event_quarantine(messages).select("partition", "offset")
-    return messages.join(bad, ["partition", "offset"], "left_anti")
+    return _with_reason(messages).filter(F.col("reason").isNull()).select("record.*")
 
 
 def event_dedupe(messages: DataFrame) -> DataFrame:

@@ -54,6 +54,24 @@ def test_quarantine_reasons(spark):
     assert got == {2: "bad_field", 3: "malformed_json", 4: "empty_value", 5: "null_value", 6: "unknown_event_type"}
 
 
+def test_wrong_types_and_text_behind_the_object(spark):
+    # Made-up records whose fields have the wrong JSON type or that hold more than one object.
+    start = '{"eventType": "purchase", "timestamp": "2024-03-01T10:00:00"'
+    values = [start + ', "customerId": 123, "productId": "7"}', start + ', "metadata": {"category": 5, "source": "x"}}',
+              start + ', "customerId": null}', start + "} trailing", start + "}}", start + '}, {"a": 1}', "[" + start + "}]",
+              start + ', "totalAmount": "NaN"}', "\n" + start + "}\n"]
+    rows = {r["offset"]: r for r in ev.event_decode(messages(spark, values)).collect()}
+    assert rows[0]["customerId"] is None and rows[0]["productId"] == "7"
+    assert rows[1]["metadata"].asDict() == {"category": None, "source": "x"}
+    assert [rows[i]["eventType"] for i in range(9)] == ["purchase"] * 3 + [None] * 4 + ["purchase"] * 2
+    assert rows[7]["totalAmount"] is None
+    bad = {r["offset"]: r["reason"] for r in ev.event_quarantine(messages(spark, values)).collect()}
+    assert bad == {0: "bad_field", 1: "bad_field", 3: "malformed_json", 4: "malformed_json", 5: "malformed_json",
+                   6: "malformed_json", 7: "bad_field"}
+    clean = ev.clean_messages(messages(spark, values))
+    assert clean.columns == messages(spark).columns and {r["offset"] for r in clean.collect()} == {2, 8}
+
+
 def test_publish_round_trip(spark):
     decoded = ev.event_decode(messages(spark))
     published = ev.event_publish(decoded)
@@ -139,6 +157,15 @@ def test_bought_together_matches_brute_force(spark):
     assert got == {(a, b, n) for (a, b), n in pairs.items() if n >= 2}
 
 
+@pytest.mark.parametrize("block_size", [1000, 7])
+def test_large_baskets_give_every_pair_once(spark, block_size):
+    t = dt.datetime(2024, 3, 1, 9)
+    rows = [(c, str(p), "purchase", t, 1, 1.0) for c in "ab" for p in range(200)]
+    pairs = products_bought_together(_events(spark, rows), block_size=block_size)
+    got = pairs.agg(F.count("*"), F.count_distinct("product_a", "product_b"), F.min("baskets"), F.max("baskets")).first()
+    assert tuple(got) == (19900, 19900, 2, 2)
+
+
 def test_late_event_median_is_lower_median(spark):
     from storeline.operators.behaviour import late_event_stats
     base = dt.datetime(2024, 3, 1, 8, 0)

@@ -7,7 +7,7 @@ centroids, factor matrices kept by Spark) stay on the driver.
 from __future__ import annotations
 
 import datetime as dt
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +40,19 @@ def _nearest(centers: list[tuple[float, float, float]]) -> Column:
     return best_i
 
 
+def _distance(centers: list[tuple[float, float, float]]) -> Column:
+    """Squared distance to the nearest centre."""
+    return F.array_min(F.array(*[(F.col("x1") - a) ** 2 + (F.col("x2") - b) ** 2 + (F.col("x3") - c) ** 2
+                                 for a, b, c in centers]))
+
+
 def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """k behaviour segments of customers by recency, frequency and spend.
 
     Spark ML's k-means (k-means|| start) finds the centroids; Lloyd steps
-    then run on the DataFrame until assignments are stable, so every customer
-    sits in the segment of its nearest centroid and each centroid is the mean
-    of its members.
+    then run on the DataFrame until no customer changes segment, so every
+    customer sits in the segment of its nearest centroid and each centroid is
+    the mean of its members.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -56,19 +62,22 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11) -> Data
         vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(feats)
         model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
         centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+        segment = _nearest(centers)
         while True:
-            means = (feats.withColumn("segment", _nearest(centers)).groupBy("segment")
-                     .agg(F.avg("x1").alias("a"), F.avg("x2").alias("b"), F.avg("x3").alias("c")).collect())
-            new = list(centers)
-            for r in means:
-                new[r["segment"]] = (r["a"], r["b"], r["c"])
-            if all(math.isclose(p, q, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(centers, new) for p, q in zip(x, y)):
+            moved = feats.withColumns({"segment": segment, "_d": _distance(centers)})
+            means = moved.groupBy("segment").agg(F.avg("x1"), F.avg("x2"), F.avg("x3")).collect()
+            new = {r[0]: tuple(r[1:]) for r in means}
+            # An empty segment starts again at a customer far from its centre.
+            empty = [i for i in range(k) if i not in new]
+            far = moved.filter("_d > 0").groupBy("x1", "x2", "x3").agg(F.max("_d").alias("_d"))
+            new |= {i: tuple(r[:3]) for i, r in zip(empty, far.orderBy(F.desc("_d"), "x1", "x2", "x3").limit(len(empty)).collect())} if empty else {}
+            centers = [new.get(i, c) for i, c in enumerate(centers)]
+            before, segment = segment, _nearest(centers)
+            if feats.filter(before != segment).isEmpty():
                 break
-            centers = new
-        seg = _nearest(centers)
         lut = F.array(*[F.struct(F.lit(a).alias("c1"), F.lit(b).alias("c2"), F.lit(c).alias("c3"))
                         for a, b, c in centers])
-        out = feats.withColumn("segment", seg.cast("int"))
+        out = feats.withColumn("segment", segment.cast("int"))
         return out.select("customer_id", "segment", lut[F.col("segment")]["c1"].alias("c1"),
                           lut[F.col("segment")]["c2"].alias("c2"), lut[F.col("segment")]["c3"].alias("c3"))
     finally:
@@ -81,20 +90,28 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 5, seed: int = 11) -> Data
 INTERACTION_WEIGHTS = {"productView": 1.0, "addToCart": 3.0, "purchase": 5.0}
 
 
+def _als_id(column: str) -> Column:
+    number = F.col(column).try_cast("bigint")
+    return F.when(F.abs(number) > 2**31 - 1, F.raise_error(F.concat(F.lit(f"{column} beyond 32 bits: "), column)).cast("int")) \
+        .otherwise(number.try_cast("int"))
+
+
 def product_recommendations_als(events: DataFrame, top_n: int = 10, rank: int = 16, seed: int = 3) -> DataFrame:
     """Top products per customer from implicit view/cart/purchase feedback (ALS).
 
     Customer and product ids are digit strings and are used as integer ids
-    directly, so no id dictionary is built on the driver.  Products the
-    customer already bought are not recommended.
+    directly, so no id dictionary is built on the driver; a number beyond the
+    32 bits that ALS can hold fails the job.  Products the customer already
+    bought are not recommended: customers are grouped by how many they bought,
+    and each group asks for that many products more.
     """
     from pyspark.ml.recommendation import ALS
 
     weight = None
     for t, w in INTERACTION_WEIGHTS.items():
         weight = F.when(F.col("eventType") == t, F.lit(w)) if weight is None else weight.when(F.col("eventType") == t, F.lit(w))
-    ratings = (events.select(F.col("customerId").try_cast("int").alias("user"),
-                             F.col("productId").try_cast("int").alias("item"), weight.alias("w"), "eventType")
+    ratings = (events.select(_als_id("customerId").alias("user"),
+                             _als_id("productId").alias("item"), weight.alias("w"), "eventType")
                .filter(F.col("user").isNotNull() & F.col("item").isNotNull() & F.col("w").isNotNull())
                .groupBy("user", "item").agg(F.sum("w").alias("rating"),
                                             F.max((F.col("eventType") == "purchase").cast("int")).alias("bought")))
@@ -104,9 +121,15 @@ def product_recommendations_als(events: DataFrame, top_n: int = 10, rank: int =
                   itemCol="item", ratingCol="rating", coldStartStrategy="drop", seed=seed)
         model = als.fit(ratings)
         bought = ratings.filter("bought = 1").select("user", "item")
-        recs = (model.recommendForAllUsers(top_n + 20)
-                .select("user", F.posexplode("recommendations").alias("pos", "r"))
-                .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"), "pos")
+        # Group g bought fewer than 2^g products, so there are few groups however many customers.
+        users = ratings.groupBy("user").agg(F.ceil(F.log2(F.sum("bought") + 1)).cast("int").alias("_group"))
+        groups = [r[0] for r in users.select("_group").distinct().collect()]
+        recs = [model.recommendForUserSubset(users.filter(F.col("_group") == g), top_n + 2 ** g) for g in sorted(groups)]
+        if not recs:
+            return events.sparkSession.createDataFrame([], "customerId string, rank int, productId string, score double")
+        recs = (reduce(DataFrame.unionByName, recs)
+                .select("user", F.explode("recommendations").alias("r"))
+                .select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
                 .join(bought, ["user", "item"], "left_anti"))
         order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
         return (recs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
@@ -118,91 +141,78 @@ def product_recommendations_als(events: DataFrame, top_n: int = 10, rank: int =
 
 # ------------------------------------------------------------------ propensity
 
-def _activity_features(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per-customer activity in [start, end): counts by type, products, spend, days since last event."""
+def _activity_features(events: DataFrame, as_of: dt.date, recent_days: int) -> DataFrame:
+    """Every customer's activity before ``as_of``: recent counts by type, products and spend, days since the last event.
+
+    A customer without a dated event before that day has zero counts and the
+    longest time since an event that is told apart, a year.
+    """
     t = F.col("eventType")
-    window = events.filter(F.col("customerId").isNotNull() & (F.col("event_date") >= F.lit(start))
-                           & (F.col("event_date") < F.lit(end)))
-    return (window.groupBy("customerId")
-            .agg(F.count_if(t == "productView").alias("views"), F.count_if(t == "addToCart").alias("carts"),
-                 F.count_if(t == "purchase").alias("purchases"),
-                 F.count_if(t == "recommendationClick").alias("clicks"),
-                 F.approx_count_distinct("productId").alias("products"),
-                 F.sum(F.when(t == "purchase", F.col("totalAmount")).otherwise(0.0)).alias("spend"),
-                 F.datediff(F.lit(end), F.max("event_date")).alias("days_since")))
+    before = F.coalesce(F.col("event_date") < F.lit(as_of), F.lit(False))
+    recent = before & (F.col("event_date") >= F.lit(as_of - dt.timedelta(days=recent_days)))
+    since = F.datediff(F.lit(as_of), F.max(F.when(before, F.col("event_date"))))
+    return (events.filter(F.col("customerId").isNotNull()).groupBy("customerId")
+            .agg(F.count_if(recent & (t == "productView")).alias("views"),
+                 F.count_if(recent & (t == "addToCart")).alias("carts"),
+                 F.count_if(recent & (t == "purchase")).alias("purchases"),
+                 F.count_if(recent & (t == "recommendationClick")).alias("clicks"),
+                 F.approx_count_distinct(F.when(recent, F.col("productId"))).alias("products"),
+                 F.sum(F.when(recent & (t == "purchase"), F.col("totalAmount")).otherwise(0.0)).alias("spend"),
+                 F.least(F.coalesce(since, F.lit(365)), F.lit(365)).alias("days_since")))
 
 
 PROPENSITY_FEATURES = ["views", "carts", "purchases", "clicks", "products", "spend", "days_since"]
 
 
-def purchase_propensity(events: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
-    """Probability that each recently active customer purchases in the next week.
+def purchase_propensity(events: DataFrame, as_of: dt.date, recent_days: int = 28, horizon_days: int = 7) -> DataFrame:
+    """Probability that each customer purchases in the ``horizon_days`` from ``as_of`` on.
 
-    A logistic regression learns from the week before the last one (features
-    from the ``history_days`` before it, label = purchased in that week) and
-    scores every customer active in the latest ``history_days``.  Also
-    returns the hold-out area under ROC of the training split.
+    A logistic regression learns from the last ``horizon_days`` before
+    ``as_of``: activity before them against who purchased in them.  It then
+    scores every customer with events.  Events dated ``as_of`` or later are
+    not used.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
-    end_row = events.agg(F.max("event_date").alias("d")).first()
-    if end_row is None or end_row["d"] is None:
-        raise ValueError("no dated events")
-    end = end_row["d"] + dt.timedelta(days=1)
-    cutoff = end - dt.timedelta(days=horizon_days)
-    train_x = _activity_features(events, cutoff - dt.timedelta(days=history_days), cutoff)
+    cutoff = as_of - dt.timedelta(days=horizon_days)
     buyers = (events.filter((F.col("eventType") == "purchase") & (F.col("event_date") >= F.lit(cutoff))
-                            & (F.col("event_date") < F.lit(end)) & F.col("customerId").isNotNull())
+                            & (F.col("event_date") < F.lit(as_of)) & F.col("customerId").isNotNull())
               .select("customerId").distinct().withColumn("label", F.lit(1.0)))
-    train = train_x.join(buyers, "customerId", "left").fillna({"label": 0.0})
+    known = events.filter(F.col("event_date") < F.lit(cutoff))
+    train = _activity_features(known, cutoff, recent_days).join(buyers, "customerId", "left").fillna({"label": 0.0})
     pipe = Pipeline(stages=[VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    model = pipe.fit(train)
-    score_x = _activity_features(events, end - dt.timedelta(days=history_days), end)
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(score_x)
+    scored = pipe.fit(train).transform(_activity_features(events, as_of, recent_days))
     return scored.select("customerId", vector_to_array("probability")[1].alias("purchase_probability"),
-                         F.lit(end).alias("as_of"), *PROPENSITY_FEATURES)
+                         F.lit(as_of).alias("as_of"), *PROPENSITY_FEATURES)
 
 
 # ------------------------------------------------------------------ demand forecast
 
-def product_demand_forecast(lines: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
-    """Next week's units per product from a least-squares trend over recent daily sales.
+def product_demand_forecast(lines: DataFrame, as_of: dt.date, half_life_days: float = 14.0,
+                            horizon_days: int = 7) -> DataFrame:
+    """Units per product expected in the ``horizon_days`` from ``as_of`` on.
 
-    Daily units per product are regressed on the day index over the last
-    ``history_days`` (days without sales count as zero).  The fit needs only
-    per-product sums, so it is one aggregate; the forecast sums the trend,
-    floored at zero, over the next ``horizon_days``.
+    The daily rate is a weighted mean of the units sold on each day since the
+    product's first sale, days without sales counting as zero; a day's weight
+    halves every ``half_life_days``.  The weights of all days have a closed sum,
+    so one aggregate over the whole history is enough.  Sales dated ``as_of``
+    or later, or not dated, add nothing, but every product sold gets a row.
     """
-    end_row = lines.agg(F.max(F.to_date("transaction_date")).alias("d")).first()
-    if end_row is None or end_row["d"] is None:
-        raise ValueError("no dated sales")
-    last = end_row["d"]
-    first = last - dt.timedelta(days=history_days - 1)
-    n = float(history_days)
-    daily = (lines.filter(F.col("product_id").isNotNull() & F.col("units").isNotNull()
-                          & (F.to_date("transaction_date") >= F.lit(first))
-                          & (F.to_date("transaction_date") <= F.lit(last)))
-             .groupBy("product_id", F.datediff(F.to_date("transaction_date"), F.lit(first)).alias("t"))
-             .agg(F.sum("units").cast("double").alias("y")))
-    sx = sum(range(history_days))
-    sxx = sum(t * t for t in range(history_days))
-    fit = daily.groupBy("product_id").agg(F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("t")).alias("sxy"))
-    denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(float(denom))
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    future = F.lit(0.0)
-    for h in range(history_days, history_days + horizon_days):
-        future = future + F.greatest(F.lit(0.0), intercept + slope * F.lit(float(h)))
-    return fit.select("product_id", F.lit(last + dt.timedelta(days=1)).alias("forecast_start"),
-                      F.lit(horizon_days).alias("horizon_days"),
-                      (F.col("sy") / F.lit(n)).alias("recent_daily_units"), slope.alias("trend_per_day"),
-                      future.alias("forecast_units"))
+    keep = 0.5 ** (1.0 / half_life_days)
+    age = F.datediff(F.lit(as_of), F.to_date("transaction_date")) - 1
+    past = lines.filter(F.col("product_id").isNotNull()).select(
+        "product_id", F.col("units").cast("double").alias("_units"), F.when(age >= 0, age).alias("_age"))
+    rate = (past.groupBy("product_id")
+            .agg(F.sum(F.col("_units") * F.pow(F.lit(keep), F.col("_age"))).alias("_sold"), F.max("_age").alias("_oldest"))
+            .withColumn("daily_units", F.coalesce(
+                F.col("_sold") * (1 - keep) / (1 - F.pow(F.lit(keep), F.col("_oldest") + 1)), F.lit(0.0))))
+    return rate.select("product_id", F.lit(as_of).alias("forecast_start"), F.lit(horizon_days).alias("horizon_days"),
+                       "daily_units", (F.col("daily_units") * horizon_days).alias("forecast_units"))
 
 
 # ------------------------------------------------------------------ anomaly scores

@@ -13,6 +13,7 @@ from storeline.functions.parsing import drop_name, drop_number, parse_date_text,
 from storeline.functions.pricing import OFFER_FLAGS
 from storeline.operators.star import customer_candidates, tag_batches
 from storeline.schemas import FEED_KEYS
+from storeline.session import path_exists
 
 
 def _blank(c: Column) -> Column:
@@ -99,8 +100,7 @@ def split_transactions(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with ``reason``) of a raw transaction feed."""
     tagged = transactions.withColumn("_reason", quarantine_reason())
     clean = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.filter(F.col("_reason").isNotNull()).select(
-        "transaction_id", "source_file", F.col("_reason").alias("reason"))
+    bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return clean, bad
 
 
@@ -119,13 +119,35 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, key: str, value_col
 
 
 def dim_customer_upsert(transactions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Current customer dimension: the latest delivered values per customer id."""
+    """Current customer dimension: the latest delivered values per customer id.
+
+    ``stored`` is an earlier result to merge the transactions into.
+    """
     cand = customer_candidates(tag_batches(transactions))
     cols = ["customer_fname", "customer_lname", "customer_email"]
+    if stored is not None:
+        stored = stored.withColumn("drop_no", F.substring("last_drop", 2, 20).cast("bigint"))
     merged = merge_latest(stored, cand, "customer_id", cols)
     return merged.select("customer_id", *cols, F.concat(F.lit("g"), F.col("drop_no").cast("string")).alias("last_drop"))
 
 
+def merge_stored_customers(transactions: DataFrame, folder: str) -> DataFrame:
+    """Merge transactions into the customer table stored in ``folder`` and return the new table.
+
+    Every merge writes a new version beside the earlier ones, so readers never
+    see half a table; a drop merged again leaves the same rows.
+    """
+    spark = transactions.sparkSession
+    version, stored = 0, None
+    if path_exists(spark, folder):
+        versions = spark.read.parquet(folder)
+        version = versions.agg(F.max("version")).first()[0] or 0
+        stored = versions.filter(F.col("version") == version).drop("version")
+    path = f"{folder}/version={version + 1}"
+    dim_customer_upsert(transactions, stored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dim_product_history(transactions: DataFrame) -> DataFrame:
     """Versioned products: a new version whenever name or category changes between drops."""
     per_drop = (transactions

@@ -20,7 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.functions.parsing import drop_name
 from storeline.operators.cleaning import dedupe_rows, null_key_check
+from storeline.operators.quality import split_transactions
 from storeline.operators.star import (
     DEFAULT_LOAD_DATE, DEFAULT_LOAD_SOURCE, DIMENSION_BUILDERS, dim_sales_rows, fact_rows,
     sale_lines, tag_batches,
@@ -90,6 +92,18 @@ def warehouse_load(store: WarehouseStore, transactions: DataFrame, branches: Dat
     return report
 
 
+def load_with_quarantine(store: WarehouseStore, transactions: DataFrame, branches: DataFrame, agents: DataFrame,
+                         quarantine_path: str, **options) -> LoadReport:
+    """Load the transactions that break no rule and set the others aside with their reason.
+
+    The quarantine holds the raw rows per drop; a drop loaded again replaces its own.
+    """
+    clean, bad = split_transactions(transactions)
+    (bad.withColumn("drop", drop_name("source_file")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("drop").parquet(quarantine_path))
+    return warehouse_load(store, clean, branches, agents, **options)
+
+
 def fact_append(store: WarehouseStore, table: str, rows: DataFrame) -> None:
     """Append batches to ``fact_sales`` or ``dim_sales``, replacing any batch loaded before."""
     if table not in ("fact_sales", "dim_sales"):

@@ -22,7 +22,7 @@ from storeline.operators.warehouse import Warehouse, WarehouseStore, build_wareh
 from storeline.plans import export, ingest, load
 from storeline.schemas import ARCHIVE_COLUMNS, FEED_TABLES
 from storeline.sources import feeds as feed_sources
-from storeline.session import work_dir
+from storeline.session import stored, work_dir
 from storeline.sources.events import message_file_source
 from storeline.streaming import dedupe as stream_dedupe
 from storeline.streaming import events as stream_events
@@ -31,6 +31,8 @@ from storeline.sources.feeds import latest_drop, read_input_table
 
 # Run date of the daily report when none is given; its sales day is the day before.
 DEFAULT_RUN_DATE = dt.date(2024, 3, 1)
+# First day that forecasts and purchase scores look ahead to when none is given.
+DEFAULT_AS_OF = dt.date(2024, 4, 1)
 
 
 def feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -219,11 +221,16 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.split_transactions(read_input_table(spark, folder, "sales_transactions"))[1]
+    """Load the clean sales into a new store and return the rows set aside."""
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    path = f"{store.root}/quarantined_transactions"
+    load.load_with_quarantine(store, *feeds(spark, folder), path)
+    return spark.read.parquet(path).select("transaction_id", "source_file", "reason")
 
 
 def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dim_customer_upsert(read_input_table(spark, folder, "sales_transactions"))
+    return quality.merge_stored_customers(read_input_table(spark, folder, "sales_transactions"),
+                                          work_dir(spark, "customers"))
 
 
 def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +284,12 @@ def event_amount_float(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return ev_ops.event_quarantine(messages(spark, folder))
+    """Archive the usable records of the topic and return those set aside."""
+    out = work_dir(spark, "clean-archive")
+    for query in stream_events.start_clean_archive(message_stream(spark, folder), f"{out}/archive", f"{out}/quarantine",
+                                                   f"{out}/_checkpoint", _NOW):
+        _finish(query)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +297,10 @@ def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_publish(spark: SparkSession, folder: str) -> DataFrame:
-    return ev_ops.event_publish(ev_ops.event_decode(messages(spark, folder)))
+    """Publish the decoded events as JSON lines in a new folder and return them with their broker position."""
+    published = stored(ev_ops.event_publish(ev_ops.event_decode(messages(spark, folder))), "publish")
+    sinks.publish_to_folder(published, f"{work_dir(spark, 'topic')}/lines")
+    return published
 
 
 def conversion_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +456,7 @@ def customer_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dedupe")
-    _finish(stream_dedupe.start_dedupe_stream(message_stream(spark, folder), f"{out}/data", f"{out}/seen",
+    _finish(stream_dedupe.start_dedupe_stream(message_stream(spark, folder), f"{out}/data", f"{out}/state",
                                               f"{out}/_checkpoint", trigger=_NOW))
     return spark.read.parquet(f"{out}/data").select("partition", "offset", "eventType", "customerId", "event_time")
 
@@ -456,12 +471,12 @@ def product_recommendations_als(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations_als(events(spark, folder))
 
 
-def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    return models.purchase_propensity(events(spark, folder))
+def purchase_propensity(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return models.purchase_propensity(events(spark, folder), as_of)
 
 
-def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.product_demand_forecast(warehouse(spark, folder).lines)
+def product_demand_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return models.product_demand_forecast(warehouse(spark, folder).lines, as_of)
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

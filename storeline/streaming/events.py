@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeline.operators.events import archive_rows, decoded_events
+from storeline.operators.events import archive_rows, clean_messages, decoded_events, event_quarantine
 from storeline.streaming.sinks import instant_from_utc, start_upsert_stream, utc_from_instant
 
 DEFAULT_LATENESS = "72 hours"
@@ -36,6 +36,15 @@ def start_event_archive(messages: DataFrame, archive_path: str, checkpoint: str,
             .trigger(**trig).start())
 
 
+def start_clean_archive(messages: DataFrame, archive_path: str, quarantine_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Archive the usable records and set the others aside with their reason, as two queries."""
+    trig = trigger if trigger is not None else {"processingTime": "60 seconds"}
+    bad = (event_quarantine(messages).writeStream.format("parquet").outputMode("append").option("path", quarantine_path)
+           .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start())
+    return [start_event_archive(clean_messages(messages), archive_path, f"{checkpoint}/archive", trigger=trig), bad]
+
+
 def start_record_copy(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy broker records unchanged (key, value, topic, partition, offset, timestamp) to Parquet."""
     rows = messages.select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -119,6 +128,6 @@ def fraud_signals(messages: DataFrame, window: str = "10 minutes", max_purchases
 
 
 __all__ = [
-    "start_event_archive", "start_record_copy", "event_counts_per_minute", "purchase_revenue_hourly",
+    "start_event_archive", "start_clean_archive", "start_record_copy", "event_counts_per_minute", "purchase_revenue_hourly",
     "customer_sessions_live", "fraud_signals", "start_upsert_stream",
 ]

@@ -9,7 +9,7 @@ and readers take the latest row per key.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +34,14 @@ def utc_from_instant(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
 
 
-def start_stream(df: DataFrame, checkpoint: str, trigger: dict | None = None, **writer_kwargs) -> StreamingQuery:
-    """Start a query with a checkpoint; ``trigger`` defaults to a 60 second processing trigger."""
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    trig = trigger if trigger is not None else {"processingTime": "60 seconds"}
-    writer = writer.trigger(**trig)
-    for k, v in writer_kwargs.items():
-        writer = getattr(writer, k)(*v) if isinstance(v, tuple) else getattr(writer, k)(v)
-    return writer.start()
+def publish_to_topic(messages: DataFrame, options: Mapping[str, str]) -> None:
+    """Send each row's ``value`` to a Kafka topic; ``options`` name the servers and the topic."""
+    messages.select("value").write.format("kafka").options(**options).save()
+
+
+def publish_to_folder(messages: DataFrame, path: str) -> None:
+    """Write each row's ``value`` as one line of a text file in a new folder."""
+    messages.select("value").write.text(path)
 
 
 def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -179,6 +179,20 @@ def test_late_event_median_is_lower_median(spark):
     assert r["p50_delay_seconds"] == float(ordered[(len(ordered) + 1) // 2 - 1])
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 5])
+def test_copies_kept_do_not_depend_on_micro_batches(spark, files_per_batch):
+    from storeline.streaming.dedupe import start_dedupe_stream
+    folder = work_dir(spark, "copies")
+    for i in range(5):  # the same made-up message every 8 minutes, and an empty one
+        rows = messages(spark, ["{bad", ""], start_offset=2 * i).withColumn("timestamp", F.lit(T0 + dt.timedelta(minutes=8 * i)))
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = message_file_source(spark, f"{folder}/in", max_files_per_trigger=files_per_batch)
+    query = start_dedupe_stream(stream, f"{folder}/out", f"{folder}/state", f"{folder}/cp", trigger={"availableNow": True})
+    query.awaitTermination()
+    kept = sorted(r["offset"] for r in spark.read.parquet(f"{folder}/out").collect())
+    assert kept == sorted([0, 4, 8] + [1, 3, 5, 7, 9])
+
+
 EVENT_CHECKS = ["event_decode", "event_defaults", "event_quarantine", "late_event_stats", "conversion_funnel_daily",
                 "cart_abandonment", "recommendation_click_through", "customer_sessions_stream",
                 "event_counts_per_minute_stream"]

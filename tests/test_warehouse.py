@@ -170,3 +170,31 @@ def test_stored_warehouse_serves_line_reports(spark, small):
     stored, lazy = store.warehouse(), build_warehouse(tx, br, ag)
     for report in (analytics.customer_rfm, analytics.branch_daily_revenue, analytics.payment_mix_by_channel):
         assert Counter(report(stored).collect()) == Counter(report(lazy).collect()), report.__name__
+
+
+def test_drops_merged_one_by_one_or_again_give_the_same_customers(spark, small):
+    from storeline.functions.parsing import drop_number
+    from storeline.operators.quality import dim_customer_upsert, merge_stored_customers
+    from storeline.session import work_dir
+    tx = spark.read.parquet(f"{small}/sales_transactions.parquet").withColumn("_n", drop_number("source_file")).persist()
+    drops = sorted(r[0] for r in tx.select("_n").distinct().collect())
+    middle = drops[len(drops) // 2]
+    folder = work_dir(spark, "customers")
+    for part in ("_n >= {}", "_n < {}", "_n >= {}"):
+        table = merge_stored_customers(tx.filter(part.format(middle)).drop("_n"), folder)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, dim_customer_upsert(tx.drop("_n")).collect()), key=str)
+
+
+def test_quarantined_sales_stay_out_of_the_facts(spark, small):
+    from storeline import queries as Q
+    from storeline.operators.quality import split_transactions
+    from storeline.operators.warehouse import WarehouseStore
+    from storeline.plans.load import load_with_quarantine
+    from storeline.session import work_dir
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+    tx, branches, agents = Q.feeds(spark, small)
+    for _ in range(2):
+        load_with_quarantine(store, tx, branches, agents, f"{store.root}/bad")
+    clean, bad = split_transactions(tx)
+    assert spark.read.parquet(f"{store.root}/bad").count() == bad.count() > 0
+    assert store.read("fact_sales").count() == clean.distinct().count()

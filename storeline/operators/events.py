@@ -65,7 +65,10 @@ def event_decode(messages: DataFrame, keep: list[str] | None = None, problem_col
         for value in [F.col(f"_e.{f}") for f in _TEXT_FIELDS] + members:
             bad = bad | is_other_type(value)
         cols.append(F.when(F.col("_e").isNull(), "malformed_json").when(bad, "bad_field").alias("problem"))
-    return out.select(*keep, *cols)
+    # A second barrier: later stages use a field several times, but its type is checked once.
+    names = EVENT_FIELDS + ["problem"] * problem_column
+    return (out.select(*keep, F.explode(F.array(F.struct(*cols))).alias("_f"))
+            .select(*keep, *[F.col(f"_f.{n}").alias(n) for n in names]))
 
 
 def event_flatten(decoded: DataFrame) -> DataFrame:

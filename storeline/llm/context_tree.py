@@ -3,24 +3,29 @@
 The tree's nodes are contexts: the last zero to ``DEPTH`` bytes.  A byte is predicted as
 eight binary choices, each with its own counts in every context.  Krichevsky-Trofimov
 estimates of all depths are mixed with the weights that context-tree weighting derives
-from how well each depth has coded the corpus.  A context has a node of its own if it
-makes up at least one in ``SHARE`` of all positions, which bounds the tree at any size
-of corpus; rarer contexts are counted in their parents.
+from how well each depth has coded the corpus.  Every context that occurs ``LEAST``
+times has a node of its own, so the tree grows with the corpus; rarer contexts are
+counted in their parents.
+
+No process needs the whole tree.  Contexts of more than ``TOP`` bytes are mixed in
+groups that share their last ``TOP + 1`` bytes; what a group passes up are a few sums
+for each choice, from which the top of the tree is mixed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 DEPTH = 5
-SHARE = 65536
+LEAST = 2
+TOP = 2
 #: The byte that ends a text and fills contexts before its start; UTF-8 never has it.
 EDGE = 255
 #: Positions handled in one piece.
 PIECE = 1 << 22
-LN10 = np.log(10)
 
 
 def _windows(raw: np.ndarray) -> np.ndarray:
@@ -72,90 +77,106 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(shift)
 
 
-def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum rows of ``values`` that belong to the same of ``size`` groups."""
-    out, order = np.zeros((size, values.shape[1])), np.argsort(groups, kind="stable")
-    if len(order):
-        starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
-        out[groups[order][starts]] = np.add.reduceat(values[order], starts, axis=0)
-    return out
-
-
-def _bits(counts: np.ndarray) -> np.ndarray:
-    """Counts of 0 and 1 at each of the 255 binary choices of a byte, from counts per byte."""
-    heap = np.concatenate([np.zeros_like(counts), counts], axis=1)
-    for j in range(255, 0, -1):
-        heap[:, j] = heap[:, 2 * j] + heap[:, 2 * j + 1]
-    return heap[:, 2:].reshape(len(counts), 255, 2)
+class Sums(NamedTuple):
+    """What the nodes below some choices pass up: each choice's number, counts of 0 and 1, and log probability.
 
+    A choice's number is its context followed by one byte, its place in the binary tree of a byte.
+    """
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each context and choice: log probability of what was counted, and the chance of a 1 next.
-
-    Both are Krichevsky-Trofimov estimates.  Few rows at a time keep the memory small.
+    choices: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray
+
+
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Krichevsky-Trofimov estimates: log probability of what was counted, and the chance of a 1 next."""
+    total = zeros + ones
+    code = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
+    return code, (ones + 0.5) / (total + 1)
+
+
+def _levels(codes: np.ndarray, n: np.ndarray, depths: range) -> list[tuple[np.ndarray, ...]]:
+    """For each depth the distinct windows whose context has a node, their counts and parents, and each code's window or -1."""
+    levels, inside = [], np.arange(len(codes))
+    for depth in depths:
+        keys, first, place = np.unique(codes[inside] & ((1 << 8 * (depth + 1)) - 1), return_index=True, return_inverse=True)
+        counts = np.bincount(place, n[inside], len(keys))
+        context = np.cumsum(np.diff(keys >> 8, prepend=-1) != 0) - 1
+        frequent = (np.bincount(context, counts)[context] >= LEAST) | (depth == 0)
+        kept, at = frequent[place], np.full(len(codes), -1)
+        at[inside[kept]] = (np.cumsum(frequent) - 1)[place[kept]]
+        parents = levels[-1][3][inside[first[frequent]]] if levels else None
+        levels.append((keys[frequent], counts[frequent], parents, at))
+        inside = inside[kept]
+    return levels
+
+
+def mix(codes: np.ndarray, n: np.ndarray, depths: range, under: Sums | None = None) -> tuple[np.ndarray, Sums]:
+    """Mix the estimates of some depths for distinct windows ``codes`` that were counted ``n`` times.
+
+    All windows with the same context of the first depth must be there; a window that is
+    only to be scored counts 0 times.  ``under`` has the sums of the nodes below the last depth.
+
+    The first result has for each window and each of its eight choices three numbers: what
+    these depths add to the chance of a 1, the weight left for deeper nodes, and the chance
+    where there is none.  They are NaN if the window's context has no node at the first
+    depth.  The second result is what the first depth passes up.
     """
-    code, chance = np.zeros((len(counts), 255)), np.zeros((len(counts), 255), "f4")
-    for at in range(0, len(counts), 512):
-        bits = _bits(counts[at:at + 512])
-        total = bits.sum(axis=2)
-        code[at:at + 512] = _log_gamma(bits + 0.5).sum(axis=2) - np.log(np.pi) - _log_gamma(total + 1)
-        chance[at:at + 512] = (bits[:, :, 1] + 0.5) / (total + 1)
-    return code, chance
-
-
-class ContextTree:
-    """Log10 probability of every byte after each context that has a node."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels[d]`` has the contexts of ``d`` bytes in order (last byte lowest) and 256 counts for each.
-
-        Every context's parent, which lacks its first byte, must be there as well.
-        """
-        first = np.cumsum([0, *(len(contexts) for contexts, _ in levels)]).tolist()
-        self.children = np.zeros((max(first[-1], 1), 256), "i4")
-        self.logs = np.full((max(first[-1], 1), 256), -8 * np.log10(2), "f4")
-        parents = [np.zeros(0, "i8")]
-        for d, (contexts, _) in enumerate(levels[1:], 1):
-            parents.append(np.searchsorted(levels[d - 1][0], contexts & ((1 << 8 * (d - 1)) - 1)))
-            self.children[first[d - 1] + parents[d], contexts >> 8 * (d - 1)] = first[d] + np.arange(len(contexts))
+    levels = _levels(codes, n, depths)
+    out, passed = np.full((len(codes), 8, 3), np.nan), []
+    for k in range(8):
+        # One node for each context and the first k bits of the next byte.
+        nodes = []
+        for keys, counts, parents, _ in levels:
+            new = np.diff(keys >> (8 - k), prepend=-1) != 0
+            node, bit = np.cumsum(new) - 1, keys >> (7 - k) & 1
+            zeros, ones = (np.bincount(node, counts * (bit == b), new.sum()) for b in (0, 1))
+            nodes.append((keys[new] >> (8 - k), node, zeros, ones, nodes[-1][1][parents[new]] if nodes else None))
+        prefix, _, zeros, _, _ = nodes[-1]
+        lower = np.zeros((3, len(zeros)))
+        if under is not None:
+            mine = (under.choices & 255) >> k == 1
+            at = np.searchsorted(prefix, (under.choices[mine] >> 8 << k) | (under.choices[mine] & ((1 << k) - 1)))
+            lower[:, at] = under.zeros[mine], under.ones[mine], under.below[mine]
         # From the deepest contexts up: how well each context codes alone, and mixed with what is below.
-        nodes, below = [], np.zeros((0, 255))
-        for d in range(len(levels) - 1, -1, -1):
-            counts = levels[d][1]
-            alone, chance = _estimate(counts)
-            split, rest = alone, chance
-            if len(below):
-                split, rest = _estimate(counts - _sum_by(parents[d + 1], levels[d + 1][1], len(counts)))
-                split += _sum_by(parents[d + 1], below, len(counts))
-            both = np.logaddexp(alone, split)
-            nodes.append((np.exp(alone - both).astype("f4"), chance, rest))
-            below = both - np.log(2)
-        # From the root down: mix the estimates along the way to each context.
-        mixed, weight = np.zeros((1, 255), "f4"), np.ones((1, 255), "f4")
-        for d, (share, chance, rest) in enumerate(reversed(nodes)):
+        shares = []
+        for d in range(len(nodes) - 1, -1, -1):
+            prefix, _, zeros, ones, up = nodes[d]
+            alone, chance = _estimate(zeros, ones)
+            split, rest = _estimate(np.maximum(zeros - lower[0], 0), np.maximum(ones - lower[1], 0))
+            both = np.logaddexp(alone, split + lower[2])
+            shares.append((np.exp(alone - both), chance, rest))
+            sums = zeros, ones, both - np.log(2)
+            if d:
+                lower = np.stack([np.bincount(up, x, len(nodes[d - 1][2])) for x in sums])
+        if depths[0]:
+            parent = (prefix >> k & ((1 << 8 * (depths[0] - 1)) - 1)) << 8 | 1 << k | prefix & ((1 << k) - 1)
+            choices, at = np.unique(parent, return_inverse=True)
+            passed.append((choices, *(np.bincount(at, x, len(choices)) for x in sums)))
+        # From the first depth down: mix the estimates along the way to each context.
+        mixed, weight = np.zeros(1), np.ones(1)
+        for d, (share, chance, rest) in enumerate(reversed(shares)):
             if d:
-                mixed, weight = mixed[parents[d]], weight[parents[d]]
+                mixed, weight = mixed[nodes[d][4]], weight[nodes[d][4]]
             mixed = mixed + weight * share * chance
             weight = weight * (1 - share)
-            # Counting bytes keeps every chance inside these bounds but for rounding.
-            ones = np.clip(mixed + weight * rest, 1e-7, 1 - 1e-7)
-            logs = np.zeros((len(chance), 512), "f4")
-            for j in range(1, 256):
-                logs[:, 2 * j] = logs[:, j] + np.log10(1 - ones[:, j - 1])
-                logs[:, 2 * j + 1] = logs[:, j] + np.log10(ones[:, j - 1])
-            self.logs[first[d]:first[d + 1]] = logs[:, 256:]
-
-    def score(self, text: bytes) -> float:
-        """Log10 probability of the text and its end."""
-        edge, total = bytes([EDGE]), 0.0
-        whole = edge * DEPTH + text + edge
-        for at in range(0, len(text) + 1, PIECE):
-            raw = np.frombuffer(whole[at:at + PIECE + DEPTH], "u1")
-            node = np.zeros(len(raw) - DEPTH, "i4")
-            alive = np.ones(len(node), bool)
-            for k in range(1, DEPTH + 1):
-                deeper = self.children[node, raw[DEPTH - k:len(raw) - k]]
-                alive &= deeper > 0
-                node = np.where(alive, deeper, node)
-            total += float(self.logs[node, raw[DEPTH:]].sum(dtype="f8"))
-        return total
+            at = levels[d][3]
+            here = nodes[d][1][at[at >= 0]]
+            out[at >= 0, k] = np.stack([mixed[here], weight[here], rest[here]], axis=1)
+    return out, Sums(*map(np.concatenate, zip(*passed))) if passed else Sums(*[np.zeros(0)] * 4)
+
+
+def log_chances(codes: np.ndarray, top: np.ndarray, deep: np.ndarray) -> np.ndarray:
+    """Log10 probability of each window's last byte, from the top's three numbers for it and the chances deeper down."""
+    ones = top[:, :, 0] + top[:, :, 1] * np.where(np.isnan(deep), top[:, :, 2], deep)
+    bits = codes[:, None] >> np.arange(7, -1, -1) & 1
+    return np.log10(np.where(bits == 1, ones, 1 - ones)).sum(axis=1)
+
+
+def text_windows(text: bytes) -> Iterator[np.ndarray]:
+    """The windows of a text and its end, in pieces."""
+    edge = bytes([EDGE])
+    whole = edge * DEPTH + text + edge
+    for at in range(0, len(text) + 1, PIECE):
+        yield _windows(np.frombuffer(whole[at:at + PIECE + DEPTH], "u1"))

@@ -9,18 +9,23 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storeline.llm import context_tree
 from storeline.session import stored
 
 #: So many of the most frequent words are looked up in memory; all others are joined.
 COMMON_WORDS = 200_000
+#: Characters of text that are scored together, with one table of their windows.
+CHUNK = 1 << 24
+#: Distinct windows in one group of the context tree.
+GROUP_WINDOWS = 100_000
 
 
 def _lowered(texts: pd.Series) -> Iterator[bytes]:
@@ -38,44 +43,84 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(texts: DataFrame) -> pd.DataFrame:
-    """``(depth, context, byte, n)``: what follows each frequent context in the single column ``text``.
+def in_chunks(rows: DataFrame) -> DataFrame:
+    """Number runs of rows whose column ``text`` has about ``CHUNK`` characters together, as ``chunk``."""
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + batch["text"].str.len().fillna(0).to_numpy("i8").cumsum()
+            yield batch.assign(chunk=chunk + ends // CHUNK)
+            if len(ends):
+                chunk, size = chunk + int(ends[-1]) // CHUNK, int(ends[-1]) % CHUNK
+
+    return rows.mapInPandas(number, StructType([*rows.schema, StructField("chunk", LongType())]))
+
+
+def count_windows(texts: DataFrame) -> DataFrame:
+    """``(chunk, code, n)``: the byte windows of each chunk and how often training has them.
 
-    Windows of bytes are counted in Spark.  Only contexts that are frequent enough for a
-    node of the tree reach the driver, at most ``SHARE`` for each depth.
+    Windows that only held-out texts have count 0 times.  Large chunks may come in parts.
     """
+    def counted(chunk: int, parts: list[pd.DataFrame]) -> pd.DataFrame:
+        found = [(np.zeros(0, "i8"), np.zeros(0, "i8"))]
+        for part in parts:
+            for held_out, own in part.groupby("held_out"):
+                found += [(codes, n * (not held_out)) for codes, n in context_tree.count_windows(_lowered(own["text"]))]
+        codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+        return pd.DataFrame({"chunk": chunk, "code": codes, "n": np.bincount(at, np.concatenate([n for _, n in found])).astype("i8")})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, parts = None, []
+        for batch in batches:
+            for number, part in batch.groupby("chunk"):
+                if number != chunk and parts:
+                    yield counted(chunk, parts)
+                    parts = []
+                chunk = number
+                parts.append(part)
+        if parts:
+            yield counted(chunk, parts)
+
+    return texts.select("chunk", "held_out", "text").mapInPandas(count, "chunk long, code long, n long")
+
+
+def window_scores(windows: DataFrame) -> DataFrame:
+    """``(code, score)``: the context tree's log10 probability of each window's last byte after the others.
+
+    ``windows`` has columns ``code`` and ``n``.  Groups of contexts with the same last bytes
+    are mixed in Spark; only the top of the tree, whose size the number of byte pairs
+    bounds, reaches the driver.
+    """
+    deep, top = range(context_tree.TOP + 1, context_tree.DEPTH + 1), range(context_tree.TOP + 1)
+
+    def mix_group(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = rows["code"].to_numpy()
+        mixed, up = context_tree.mix(codes, rows["n"].to_numpy("f8"), deep)
+        chances = mixed[:, :, 0] + mixed[:, :, 1] * mixed[:, :, 2]
+        return pd.DataFrame({"passed_up": np.repeat([False, True], [len(codes), len(up.choices)]), "code": np.r_[codes, up.choices].astype("i8"),
+                             "numbers": [*chances, *np.stack(up[1:], axis=1)]})
+
+    distinct = stored(windows.groupBy("code").agg(F.sum("n").alias("n")), "distinct-windows")
+    groups = max(1, -(-distinct.count() // GROUP_WINDOWS))
+    last_bytes = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * deep[0]) - 1))
+    mixed = stored(distinct.groupBy(F.pmod(F.xxhash64(last_bytes), F.lit(groups)).alias("group"))
+                   .applyInPandas(mix_group, "passed_up boolean, code long, numbers array<double>"), "context-tree")
+    sums = mixed.where("passed_up").groupBy("code").agg(*[F.sum(F.col("numbers")[k]).alias(f"s{k}") for k in range(3)]).orderBy("code").toPandas()
+    short = F.col("code").bitwiseAND(F.lit((1 << 8 * deep[0]) - 1)).alias("code")
+    counts = distinct.groupBy(short).agg(F.sum("n").alias("n")).orderBy("code").toPandas()
+    known = counts["code"].to_numpy("i8")
+    at_top, _ = context_tree.mix(known, counts["n"].to_numpy("f8"), top, context_tree.Sums(sums["code"].to_numpy("i8"), *(sums[f"s{k}"].to_numpy("f8") for k in range(3))))
+    shared = windows.sparkSession.sparkContext.broadcast((known, at_top))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, at_top = shared.value
         for batch in batches:
-            for codes, n in context_tree.count_windows(_lowered(batch["text"])):
-                yield pd.DataFrame({"code": codes, "n": n})
-
-    windows = stored(texts.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "byte-windows")
-    total = windows.agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("code", 8).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("depth") * 8) - 1)
-    by_depth = windows.select("code", "n", F.explode(F.sequence(F.lit(0), F.lit(context_tree.DEPTH))).alias("depth"))
-    nexts = by_depth.groupBy("depth", context.alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-    frequent = (by_depth.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("total"))
-                .where(F.col("total") >= total / context_tree.SHARE).select("depth", "context"))
-    kept = nexts.join(frequent, ["depth", "context"], "left_semi")
-    return kept.select(F.col("depth").cast("byte"), "context", F.col("byte").cast("short"), "n").toPandas()
-
-
-_trees: dict[str, context_tree.ContextTree] = {}
-
-
-def _tree(name: str, counts: pd.DataFrame) -> context_tree.ContextTree:
-    """The tree made of these counts, built once per worker process."""
-    if name not in _trees:
-        levels = []
-        for depth in range(context_tree.DEPTH + 1):
-            level = counts[counts["depth"] == depth]
-            contexts, row = np.unique(level["context"].to_numpy(), return_inverse=True)
-            dense = np.zeros((len(contexts), 256))
-            dense[row, level["byte"].to_numpy()] = level["n"].to_numpy()
-            levels.append((contexts, dense))
-        _trees.clear()
-        _trees[name] = context_tree.ContextTree(levels)
-    return _trees[name]
+            codes = batch["code"].to_numpy()
+            if len(codes):
+                at = np.searchsorted(known, codes & ((1 << 8 * deep[0]) - 1))
+                yield pd.DataFrame({"code": codes, "score": context_tree.log_chances(codes, at_top[at], np.stack(batch["numbers"]))})
+
+    return mixed.where("NOT passed_up").select("code", "numbers").mapInPandas(score, "code long, score double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,7 +136,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     # Ids pass through pandas as text, which keeps NULL and large numbers as they are.
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    training = rows.where(~F.col("held_out")).select("text")
+    texts = stored(in_chunks(rows), "texts")
+    training = texts.where(~F.col("held_out")).select("text")
     counts = stored(count_words(training), "word-counts")
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -99,24 +145,26 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), np.log10(common["n"].to_numpy("f8") + 1).tolist())))
-    contexts, tree_name = spark.sparkContext.broadcast(frequent_contexts(training)), uuid4().hex
+    windows = stored(count_windows(texts), "byte-windows")
+    tables = windows.select("chunk", "code").join(window_scores(windows), "code")
     end_score = float(np.log10(ends + 1))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        look_up, model = known.value.get, _tree(tree_name, contexts.value)
-        for batch in batches:
-            out = []
-            for text in _lowered(batch["text"]):
-                tokens = text.split()
-                scores = list(map(look_up, tokens))
-                found = list(filter(None, scores))
-                rare = Counter(w for w, s in zip(tokens, scores) if s is None)
-                out.append((len(tokens) + 1, len(found) + (ends > 0), sum(found) + end_score, model.score(text), len(text), list(rare.items())))
-            scored = pd.DataFrame(out, columns=["n_tokens", "n_found", "found", "score", "size", "rare"])
-            yield pd.concat([batch[["id", "held_out"]].reset_index(drop=True), scored], axis=1)
-
-    scored = stored(rows.mapInPandas(score, "id string, held_out boolean, n_tokens long, n_found long, found double, score double, size long, "
-                                     "rare array<struct<word:binary,times:long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    def score(batch: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        look_up, table, out = known.value.get, table.drop_duplicates("code"), []
+        places, logs = pd.Index(table["code"]), table["score"].to_numpy()
+        for text in _lowered(batch["text"]):
+            tokens = text.split()
+            scores = list(map(look_up, tokens))
+            found = list(filter(None, scores))
+            rare = Counter(w for w, s in zip(tokens, scores) if s is None)
+            by_bytes = sum(float(logs[places.get_indexer(w)].sum()) for w in context_tree.text_windows(text))
+            out.append((len(tokens) + 1, len(found) + (ends > 0), sum(found) + end_score, by_bytes, len(text), list(rare.items())))
+        scored = pd.DataFrame(out, columns=["n_tokens", "n_found", "found", "score", "size", "rare"])
+        return pd.concat([batch[["id", "held_out"]].reset_index(drop=True), scored], axis=1)
+
+    scored = stored(texts.groupBy("chunk").cogroup(tables.groupBy("chunk")).applyInPandas(
+        score, "id string, held_out boolean, n_tokens long, n_found long, found double, score double, size long, "
+        "rare array<struct<word:binary,times:long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
     # Words that training has not seen add nothing to the sum, so only matches count.
     rest = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(counts, "word")
             .groupBy("row").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))

@@ -11,7 +11,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from storeline.llm import embeddings, language_model, mixing, pieces, preferences, private_data, quality, repeats, simhash, url_rules
+from storeline.llm import context_tree, embeddings, language_model, mixing, pieces, preferences, private_data, quality, repeats, simhash, url_rules
 from storeline.llm.fm_index import repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -178,6 +178,26 @@ def test_language_model(docs, texts):
     assert np.mean(held) < 5
 
 
+def test_rare_words_are_learned_from_a_large_corpus(spark):
+    rng = np.random.default_rng(4)
+    filler = rng.choice(np.frombuffer(b"abc ", "u1"), (5, 100_000))
+    made = [(i, f"{row.tobytes().decode()} qzxvk") for i, row in enumerate(filler)] + [(5, "qzxvk")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    rows = {r.id: r for r in language_model.score_texts(docs, F.col("doc_id") == 5).collect()}
+    assert rows[5].bits_per_byte < 6
+
+
+def test_context_tree_in_groups_equals_the_whole():
+    rng = np.random.default_rng(6)
+    codes, n = np.unique(np.concatenate([w for _ in range(50) for w in context_tree.text_windows(rng.choice(np.frombuffer(b"abc", "u1"), 90).tobytes())]), return_counts=True)
+    whole, _ = context_tree.mix(codes, n, range(6))
+    deep, under = context_tree.mix(codes, n, range(3, 6))
+    short, at = np.unique(codes & 0xFFFFFF, return_inverse=True)
+    top, _ = context_tree.mix(short, np.bincount(at, n), range(3), under)
+    parts = context_tree.log_chances(codes, top[at], deep[:, :, 0] + deep[:, :, 1] * deep[:, :, 2])
+    assert np.allclose(parts, context_tree.log_chances(codes, whole, np.full((len(codes), 8), np.nan)))
+
+
 def test_pieces(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

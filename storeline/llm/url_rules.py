@@ -17,6 +17,8 @@ from storeline.llm.text import lower_ascii
 from storeline.session import stored
 
 BAD = "label:bad"
+#: So many badly labelled URLs must hold a combination before it counts as evidence.
+MIN_URLS = 5
 
 
 @dataclass(frozen=True)
@@ -74,17 +76,19 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_compact(tokens))
 
 
-def mine_bad_combinations(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
+def mine_bad_combinations(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = 0.8) -> DataFrame:
     """Return ``(tokens, confidence, support)`` of token combinations that predict a bad label.
 
-    ``labelled`` has columns ``url`` and ``bad`` (boolean).  The support is a share of
-    the labelled URLs, which bounds the number of frequent tokens at any size.  A
+    ``labelled`` has columns ``url`` and ``bad`` (boolean).  At least
+    ``min_urls`` bad URLs must hold a combination, however many are labelled.  A
     combination that contains a smaller one found as well is left out.
     """
-    baskets = labelled.where(F.col("bad").isNotNull()).select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
+    baskets = stored(labelled.where(F.col("bad").isNotNull()).select(
+        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")), "url-tokens")
+    # Half a URL less, so that rounding the share up again gives the number itself.
+    total, least = baskets.count(), min_urls - 0.5
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(total, 1)), minConfidence=min_confidence).fit(baskets)
+    found = stored(model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("support") * total > least))
                    .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules")
     # A smaller combination shares its first token with every larger one around it.
     smaller = found.select(F.col("tokens").alias("part"), F.col("tokens")[0].alias("token"))
@@ -106,7 +110,7 @@ def match_combinations(token_sets: DataFrame, combinations: DataFrame) -> DataFr
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, url_col: str = "url", rules: tuple[HostRule, ...] = RULES,
-               min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
+               min_urls: int = MIN_URLS, min_confidence: float = 0.8) -> DataFrame:
     """Add ``host, path, rule, verdict`` to the columns of ``pages``, for every row.
 
     Where no rule fits, ``rule`` is NULL and the mined combinations decide: ``block``
@@ -116,7 +120,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, url_col: str = "url", rule
     row = F.struct(*(pages[c] for c in pages.columns))
     host, path = url_host(pages[url_col]), url_path(pages[url_col])
     seen = pages.select(row.alias("row"), host.alias("host"), path.alias("path"), url_tokens(pages[url_col]).alias("tokens"))
-    blocked = match_combinations(seen, mine_bad_combinations(labelled, min_support, min_confidence)).withColumnRenamed("tokens", "bad")
+    blocked = match_combinations(seen, mine_bad_combinations(labelled, min_urls, min_confidence)).withColumnRenamed("tokens", "bad")
     given = fitting_rule(F.col("host"), F.col("path"), rules)
     mined = F.when(F.col("bad").isNotNull(), "block").otherwise("allow")
     return (seen.join(blocked, F.col("tokens") == F.col("bad"), "left")

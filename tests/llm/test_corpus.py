@@ -151,6 +151,15 @@ def test_url_rules(spark):
     assert rows[len(urls) - 1][2] == "allow"
 
 
+def test_evidence_against_a_site_is_a_number_of_urls(spark):
+    bad_site, once, calm = "http://win.site.org/a", "http://once.other.org/b", "http://calm.third.org/c"
+    pages = spark.createDataFrame([(bad_site,), (once,), (calm,)], "url string")
+    for others in (50, 20_000):
+        url = F.when(F.col("id") < 10, bad_site).when(F.col("id") == 10, once).otherwise(calm)
+        labelled = spark.range(others + 11).select(url.alias("url"), (F.col("id") <= 10).alias("bad"))
+        assert {r.url: r.verdict for r in url_rules.judge_urls(pages, labelled).collect()} == {bad_site: "block", once: "allow", calm: "allow"}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))

@@ -3,8 +3,9 @@
 Fixed floors catch what is never useful text.  All other rules compare a document
 with its own kind: mergeable quantile sketches of every measure are built per
 language and source, and a document fails a measure that lies far outside the
-middle half of its group.  A group with few documents borrows the merged sketch of
-its language, and a small language that of the corpus.
+middle half of its group.  The fewer documents a group has, the more its thresholds
+lean towards those of its language, and a small language's towards the corpus's; they
+only ever widen by that.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ MEASURES = {
 }
 #: How many times the middle half's width a measure may lie outside it.
 REACH = 6.0
-#: Fewer documents than these borrow the thresholds of the wider group.
-LEAST_DOCUMENTS = 200
+#: With so many documents a group's thresholds are all its own.
+OWN_DOCUMENTS = 200
 
 
 def _repeated_words(w: Column) -> Column:
@@ -88,6 +89,16 @@ def _bounds(low_high: dict[str, Column]) -> Column:
     return F.struct(*fields)
 
 
+def _blend(own: Column, wider: Column, n: Column) -> Column:
+    """A group's bounds, moved towards the wider group's where those are wider, the more so the fewer documents it has."""
+    share, fields = F.least(n / OWN_DOCUMENTS, F.lit(1.0)), []
+    for name, (low, high, _) in MEASURES.items():
+        mixed = lambda side: share * own[name][side] + (1 - share) * wider[name][side]
+        fields.append(F.struct((F.least(own[name]["low"], mixed("low")) if low else own[name]["low"]).alias("low"),
+                               (F.greatest(own[name]["high"], mixed("high")) if high else own[name]["high"]).alias("high")).alias(name))
+    return F.struct(*fields)
+
+
 def group_thresholds(measured: DataFrame, lang_col: str, source_col: str, measure_col: str = "measures") -> DataFrame:
     """Return ``(lang, source, bounds)``: what each measure may be in each group.
 
@@ -104,11 +115,10 @@ def group_thresholds(measured: DataFrame, lang_col: str, source_col: str, measur
         return own.select("lang", "source", bounds)
     corpus_bounds = F.struct(*[F.struct(F.lit(b["low"]).alias("low"), F.lit(b["high"]).alias("high")).alias(k)
                                for k, b in corpus["bounds"].asDict().items()])
-    by_lang = (own.groupBy(F.col("lang").alias("wide_lang")).agg(*merge)
-               .where(F.col("n") >= LEAST_DOCUMENTS).select("wide_lang", bounds.alias("wider")))
-    joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
-    narrow = F.when(F.col("n") >= LEAST_DOCUMENTS, bounds).otherwise(F.coalesce("wider", corpus_bounds))
-    return stored(joined.select("lang", "source", narrow.alias("bounds")), "thresholds")
+    by_lang = (own.groupBy(F.col("lang").alias("wide_lang")).agg(*merge).select("wide_lang", "n", bounds)
+               .select("wide_lang", _blend(F.col("bounds"), corpus_bounds, F.col("n")).alias("wider")))
+    joined = own.select("lang", "source", "n", bounds).join(by_lang, F.col("lang").eqNullSafe(F.col("wide_lang")))
+    return stored(joined.select("lang", "source", _blend(F.col("bounds"), F.col("wider"), F.col("n")).alias("bounds")), "thresholds")
 
 
 def judge(measured: DataFrame, lang_col: str = "lang", source_col: str = "source", measure_col: str = "measures") -> DataFrame:

@@ -108,6 +108,14 @@ def test_quality_measures_and_verdicts(docs, texts):
     assert all(rows[r.doc_id].n_words >= 50 for r in kept.collect())
 
 
+def test_small_languages_keep_their_long_words(spark):
+    rng = np.random.default_rng(8)
+    text = lambda size: " ".join("".join(rng.choice(list("abcdefgh"), size)) for _ in range(60))
+    rows = [(i, text(4), "en", "web", "", "") for i in range(250)] + [(i, text(14), "fi", "web", "", "") for i in range(250, 270)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, SCHEMA))
+    assert kept.where("lang = 'fi'").count() == 20
+
+
 def test_mix_meets_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(["w"] * int(n)), "en", f"s{i % 3}" if i % 4 else None, "", "") for i, n in enumerate(rng.integers(0, 90, 800))]

@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with their number."""
+    """Token ids of every document, with their number and the bytes of the text that each stands for."""
     encoded = pieces.encode_pieces(docs, piece_model_path())
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
+    return encoded.select("doc_id", "lang", "source", "ids", "starts", "ends", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [("quality rules", keep_good), ("near-duplicates", drop_copies), ("personal data", mask_private),

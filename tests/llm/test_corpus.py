@@ -11,6 +11,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeline.llm import context_tree, embeddings, language_model, mixing, pieces, preferences, private_data, quality, repeats, simhash, url_rules
 from storeline.llm.fm_index import repeated_windows
 
@@ -224,6 +225,12 @@ def test_pieces(docs, texts):
         assert b"".join(text.encode()[a:b] for a, b in zip(r.starts, r.ends)) == text.encode()
 
 
+def test_pipeline_returns_the_bytes_of_each_token(spark):
+    row = corpus_pipeline.encode(spark, spark.createDataFrame([(1, "two été", "fr", "web", "", "")], SCHEMA), "").first()
+    assert b"".join("two été".encode()[a:b] for a, b in zip(row.starts, row.ends)) == "two été".encode()
+    assert len(row.starts) == len(row.ends) == row.n_tokens
+
+
 @pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf", "identity"])
 def test_normalisation_equals_the_library(rule):
     library = sentencepiece.SentencePieceNormalizer(rule_name=rule)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import embeddings, language_model, mixing, pieces, private_data, quality, repeats, simhash, url_rules
+from storeline.llm import embeddings, exact, language_model, lexical, mixing, pieces, private_data, quality, repeats, simhash, url_rules
 from storeline.session import stored
 
 
@@ -88,3 +88,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document belong to repeated passages, with a digest of the other words."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stays of all equal texts, white space aside.
+
+    The older half of the ids makes up the register in which the younger half is looked up.
+    """
+    docs = _table(spark, folder, "documents")
+    middle = docs.agg(F.avg("doc_id")).first()[0]
+    found = exact.exact_duplicates(docs, F.col("doc_id") > F.lit(middle))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item by their terms."""
+    found = lexical.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -264,3 +264,55 @@ def customer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.sum("purchase_amount").alias("purchase_amount"))
             .select("customerId", "session_start", "session_end", F.col("events").cast("bigint").alias("events"),
                     F.col("purchases").cast("bigint").alias("purchases"), "purchase_amount"))
+
+
+def latest_match_before(rows: DataFrame, keys: list[str], horizon_seconds: int, value: str) -> DataFrame:
+    """For each start row, the ``value`` of the latest target with start - horizon <= t <= start.
+
+    ``rows`` holds starts and targets together: ``keys``, ``_t`` (timestamp), ``_target``
+    (boolean) and the targets' ``value``; of targets at one time the smallest value counts.
+    Returns the start rows with ``_match``, NULL if there is none.  A start is matched
+    within its own hour first.  Else it takes the last target of the hours before, of which
+    each has one row, so no task holds the whole history of a busy key.
+    """
+    us = _epoch_micros(F.col("_t"))
+    timed = rows.withColumn("_us", us).withColumn("_hour", F.floor(us / F.lit(3_600_000_000)))
+    bucket = [*keys, "_hour"]
+    targets = timed.filter("_target").groupBy(*bucket, "_us").agg(F.min(value).alias("_value"))
+    targets = stored(targets.select(*bucket, "_us", F.struct("_us", "_value").alias("_found")), "match-targets")
+    starts = timed.filter(~F.col("_target")).drop("_target", value)
+    within = Window.partitionBy(*bucket).orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = (starts.withColumn("_is_start", F.lit(True)).unionByName(targets, allowMissingColumns=True)
+           .withColumn("_found", F.max("_found").over(within)).filter("_is_start").drop("_is_start"))
+    hours = (starts.select(*bucket).distinct().withColumn("_last", F.lit(None).cast(targets.schema["_found"].dataType))
+             .unionByName(targets.groupBy(*bucket).agg(F.max("_found").alias("_last"))).groupBy(*bucket).agg(F.max("_last").alias("_last")))
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*bucket, F.max("_last").over(earlier).alias("_earlier")).filter("_earlier is not null")
+    found = own.join(hours, bucket, "left").withColumn("_found", F.coalesce("_found", "_earlier"))
+    recent = F.col("_found._us") >= F.col("_us") - F.lit(horizon_seconds * 1_000_000)
+    return found.withColumn("_match", F.when(recent, F.col("_found._value"))).drop("_us", "_hour", "_found", "_earlier")
+
+
+def purchase_source_attribution(messages_events: DataFrame, look_back_days: int = 7) -> DataFrame:
+    """Per day and traffic source: purchases credited to it, their customers and revenue.
+
+    A purchase is credited to the source of its customer's latest product view within the
+    look-back, of any product; views without a source are passed over.  Purchases without
+    such a view, or without a customer, have the source NULL.  ``messages_events`` are
+    decoded events that kept the message bytes in ``value``: a purchase sent again counts
+    once, and views sent again change nothing.
+    """
+    ev = messages_events.filter(F.col("event_time").isNotNull())
+    cols = ["customerId", F.col("event_time").alias("_t"), "event_date", "totalAmount"]
+    buys = stored(ev.filter(F.col("eventType") == "purchase").dropDuplicates(["value"]).select(*cols), "purchases")
+    views = ev.filter((F.col("eventType") == "productView") & F.col("source").isNotNull() & F.col("customerId").isNotNull())
+    rows = (buys.filter(F.col("customerId").isNotNull()).withColumn("_target", F.lit(False))
+            .unionByName(views.select("customerId", F.col("event_time").alias("_t"), "source", F.lit(True).alias("_target")),
+                         allowMissingColumns=True))
+    matched = latest_match_before(rows, ["customerId"], look_back_days * _DAY_SECONDS, "source")
+    credited = matched.select("customerId", "event_date", "totalAmount", F.col("_match").alias("source")).unionByName(
+        buys.filter(F.col("customerId").isNull()).select("customerId", "event_date", "totalAmount", F.lit(None).cast("string").alias("source")))
+    # Counting per customer first makes distinct customers a plain count.
+    each = credited.groupBy("event_date", "source", "customerId").agg(F.count("*").alias("n"), F.sum("totalAmount").alias("amount"))
+    return each.groupBy("event_date", "source").agg(F.sum("n").alias("purchases"), F.count("customerId").alias("customers"),
+                                                    F.sum("amount").alias("revenue"))

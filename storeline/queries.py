@@ -18,8 +18,8 @@ from storeline.functions import pricing
 from storeline.functions.parsing import drop_number, parse_price
 from storeline.operators import analytics, behaviour, cleaning, models, quality, reports, star
 from storeline.operators import events as ev_ops
-from storeline.operators.warehouse import Warehouse, WarehouseStore, build_warehouse
-from storeline.plans import export, ingest, load
+from storeline.operators.warehouse import BucketedWarehouseStore, Warehouse, WarehouseStore, build_warehouse
+from storeline.plans import export, ingest, ledger, load
 from storeline.schemas import ARCHIVE_COLUMNS, FEED_TABLES
 from storeline.sources import feeds as feed_sources
 from storeline.session import stored, work_dir
@@ -213,6 +213,18 @@ def top_products_per_category(spark: SparkSession, folder: str, k: int = 10) ->
     return analytics.top_products_per_category(warehouse(spark, folder), k)
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_reconciliation(warehouse(spark, folder))
+
+
+def branch_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.branch_target_attainment(warehouse(spark, folder), read_input_table(spark, folder, "branch_targets"))
+
+
+def product_interest_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_interest_vs_sales(warehouse(spark, folder), events(spark, folder))
+
+
 # ---------------------------------------------------------------- delivery quality and master data
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +240,14 @@ def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("transaction_id", "source_file", "reason")
 
 
+def sales_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every drop into a new ledger and return it."""
+    tx, root = read_input_table(spark, folder, "sales_transactions"), work_dir(spark, "ledger")
+    sales = ledger.ledger_table(spark, f"{root}/sales")
+    ledger.merge_sales(sales, ledger.quarantine_table(spark, f"{root}/quarantine", tx), tx)
+    return sales.read()
+
+
 def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return quality.merge_stored_customers(read_input_table(spark, folder, "sales_transactions"),
                                           work_dir(spark, "customers"))
@@ -315,6 +335,10 @@ def recommendation_click_through(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.recommendation_click_through(events(spark, folder))
 
 
+def purchase_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.purchase_source_attribution(ev_ops.decoded_events(messages(spark, folder), keep=["value"]))
+
+
 def late_event_stats(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.late_event_stats(events(spark, folder))
 
@@ -357,6 +381,14 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_store(spark, folder).read("fact_sales")
 
 
+def table_scan(spark: SparkSession, folder: str, table: str = "fact_sales") -> DataFrame:
+    """Load all drops into a catalog database of its own and read one of its tables by name."""
+    location = work_dir(spark, "database")
+    store = BucketedWarehouseStore(spark, "sales_" + location[-12:], buckets=8, location=location)
+    load.warehouse_load(store, *feeds(spark, folder))
+    return feed_sources.table_scan(spark, store.name(table))
+
+
 def daily_revenue_job(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     store = loaded_store(spark, folder)
     path = export.daily_revenue_job(store, f"{store.root}/reports", run_date)
@@ -454,6 +486,13 @@ def customer_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.customer_sessions(spark.read.parquet(f"{out}/events"))
 
 
+def customer_sessions_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions that are final at the end of the topic."""
+    out = work_dir(spark, "live-sessions")
+    _finish(stream_events.start_live_sessions(message_stream(spark, folder), f"{out}/data", f"{out}/_checkpoint", trigger=_NOW))
+    return spark.read.parquet(f"{out}/data")
+
+
 def event_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "dedupe")
     _finish(stream_dedupe.start_dedupe_stream(message_stream(spark, folder), f"{out}/data", f"{out}/state",

@@ -240,15 +240,17 @@ JOIN (SELECT "drop", count(*) AS n FROM (SELECT DISTINCT *, {drop} AS "drop" FRO
 GROUP BY 1, 2"""
 
 
-QUARANTINED_TRANSACTIONS_SQL = f"""
-SELECT transaction_id, source_file, reason FROM (
-  SELECT transaction_id, source_file, CASE
+_QUARANTINE_REASON = f"""CASE
     WHEN {_blank('transaction_id')} THEN 'no_transaction_id'
     WHEN {' OR '.join(f"(NOT {_blank(c)} AND {_id(c)} IS NULL)" for c in ['customer_id', 'sales_agent_id', 'branch_id', 'product_id'])} THEN 'bad_id'
     WHEN {_id('product_id')} IS NULL THEN 'no_product'
     WHEN {_ts('transaction_date')} IS NULL THEN 'bad_date'
     WHEN TRY_CAST(trim(unit_price) AS DECIMAL(18,2)) IS NULL THEN 'bad_price'
-    WHEN {_id('units', 'INTEGER')} IS NULL THEN 'bad_units' END AS reason
+    WHEN {_id('units', 'INTEGER')} IS NULL THEN 'bad_units' END"""
+
+QUARANTINED_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, source_file, reason FROM (
+  SELECT transaction_id, source_file, {_QUARANTINE_REASON} AS reason
   FROM sales_transactions) WHERE reason IS NOT NULL"""
 
 CURRENT_CUSTOMERS_SQL = f"""
@@ -529,3 +531,78 @@ SELECT 'g' || CAST(t.drop_no AS VARCHAR) AS "drop", t.sales, t.undated_sales, m.
   CAST(coalesce((SELECT sum(n) FROM d WHERE d.drop_no = t.drop_no AND d.sale_date < m.main_day), 0) AS BIGINT) AS late_sales,
   CAST(date_diff('day', e.earliest, m.main_day) AS INTEGER) AS max_days_early
 FROM t LEFT JOIN m USING (drop_no) LEFT JOIN e USING (drop_no)"""
+
+
+# ---------------------------------------------------------------- ledger, reconciliation and targets
+
+SALES_LEDGER_SQL = WAREHOUSE_CTES.replace(
+    "FROM (SELECT DISTINCT * FROM tx)", f"FROM (SELECT DISTINCT * FROM tx WHERE {_QUARANTINE_REASON} IS NULL)") + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY drop_no DESC, transaction_date, customer_id NULLS FIRST,
+    sales_agent_id NULLS FIRST, branch_id NULLS FIRST, product_id NULLS FIRST, offer NULLS FIRST, units, unit_price,
+    total_paid_price_after_discount, is_online NULLS FIRST, payment_method NULLS FIRST, shipping_address NULLS FIRST) AS rn
+  FROM priced)
+SELECT transaction_id, transaction_date, customer_id, sales_agent_id, branch_id, product_id, offer, units, unit_price,
+  total_paid_price_after_discount, is_online, payment_method, shipping_address, batch_id AS last_drop
+FROM ranked WHERE rn = 1"""
+
+REVENUE_RECONCILIATION_SQL = WAREHOUSE_CTES + """,
+f AS (
+  SELECT CAST(l.transaction_date AS DATE) AS sales_date, coalesce(l.total_paid_price_after_discount, 0) AS paid, l.sales_agent_id,
+    l.transaction_date IS NULL OR l.transaction_id IS NULL OR a.sales_person_id IS NULL OR p.product_id IS NULL AS lost
+  FROM priced l LEFT JOIN dim_agent a ON l.sales_agent_id = a.sales_person_id LEFT JOIN dim_product p ON l.product_id = p.product_id),
+days AS (
+  SELECT sales_date, sum(paid) AS fact_revenue, coalesce(sum(paid) FILTER (WHERE sales_agent_id IS NULL), 0) AS no_agent_revenue,
+    coalesce(sum(paid) FILTER (WHERE sales_agent_id IS NOT NULL AND lost), 0) AS unmatched_revenue FROM f GROUP BY 1),
+reported AS (SELECT CAST(transaction_date AS DATE) AS sales_date, sum(total_paid_price_after_discount) AS total FROM star
+  WHERE transaction_date IS NOT NULL GROUP BY 1)
+SELECT d.sales_date, fact_revenue, no_agent_revenue, unmatched_revenue, coalesce(r.total, 0) AS reported_revenue,
+  coalesce(r.total, 0) - fact_revenue + no_agent_revenue + unmatched_revenue AS repeated_revenue
+FROM days d LEFT JOIN reported r ON d.sales_date = r.sales_date"""
+
+BRANCH_TARGET_ATTAINMENT_SQL = WAREHOUSE_CTES + """,
+sales AS (
+  SELECT l.branch_id, CAST(date_trunc('month', l.transaction_date) AS DATE) AS sales_month,
+    coalesce(sum(l.total_paid_price_after_discount), 0) AS paid
+  FROM priced l JOIN dim_branch b ON l.branch_id = b.branch_id WHERE l.transaction_date IS NOT NULL GROUP BY 1, 2),
+targets AS (
+  SELECT branch_id, CAST(date_trunc('month', target_month) AS DATE) AS sales_month, revenue_target,
+    row_number() OVER (PARTITION BY branch_id, date_trunc('month', target_month)
+      ORDER BY set_on DESC NULLS LAST, revenue_target DESC NULLS LAST) AS rn
+  FROM branch_targets WHERE target_month IS NOT NULL)
+SELECT branch_id, sales_month, b.location, coalesce(s.paid, 0) AS paid_revenue, t.revenue_target,
+  CASE WHEN t.revenue_target > 0 THEN CAST(coalesce(s.paid, 0) AS DOUBLE) / t.revenue_target END AS attainment
+FROM sales s FULL JOIN (SELECT * FROM targets WHERE rn = 1) t USING (branch_id, sales_month) LEFT JOIN dim_branch b USING (branch_id)"""
+
+# Both sides have CTEs of their own, so each one is nested as a whole.
+PRODUCT_INTEREST_AND_SALES_SQL = f"""
+WITH seen AS ({EVENTS_CTES}
+  SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, {_id('productId')} AS product_id,
+    count(*) FILTER (WHERE eventType = 'productView') AS views, count(*) FILTER (WHERE eventType = 'addToCart') AS cart_adds,
+    count(*) FILTER (WHERE eventType = 'purchase') AS stream_purchases
+  FROM ev WHERE event_time IS NOT NULL AND {_id('productId')} IS NOT NULL AND eventType IN ('productView', 'addToCart', 'purchase')
+  GROUP BY 1, 2),
+sold AS ({WAREHOUSE_CTES}
+  SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, product_id, count(*) AS sales, sum(units) AS units,
+    sum({_GROSS}) AS gross FROM priced WHERE product_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2),
+names AS ({WAREHOUSE_CTES} SELECT product_id, product_name FROM dim_product)
+SELECT week_start, product_id, product_name, coalesce(views, 0) AS views, coalesce(cart_adds, 0) AS cart_adds,
+  coalesce(stream_purchases, 0) AS stream_purchases, coalesce(sales, 0) AS sales, coalesce(units, 0) AS units, coalesce(gross, 0) AS gross_amount
+FROM seen FULL JOIN sold USING (week_start, product_id) LEFT JOIN names USING (product_id)"""
+
+PURCHASES_PER_SOURCE_SQL = EVENTS_CTES + """,
+buys AS (SELECT min("partition") AS p, min("offset") AS o, v, any_value(customerId) AS customerId, any_value(event_time) AS event_time,
+  any_value(coalesce(totalAmount, 0)) AS amount FROM timed WHERE eventType = 'purchase' AND event_time IS NOT NULL GROUP BY v),
+credited AS (
+  SELECT b.*, e.source, row_number() OVER (PARTITION BY b.v ORDER BY e.event_time DESC NULLS LAST, e.source) AS rn
+  FROM buys b LEFT JOIN ev e ON e.customerId = b.customerId AND e.eventType = 'productView' AND e.source IS NOT NULL
+    AND e.event_time <= b.event_time AND e.event_time >= b.event_time - INTERVAL 7 DAY)
+SELECT CAST(event_time AS DATE) AS event_date, source, count(*) AS purchases, count(DISTINCT customerId) AS customers, sum(amount) AS revenue
+FROM credited WHERE rn = 1 GROUP BY 1, 2"""
+
+SCANNED_FACT_TABLE_SQL = WAREHOUSE_CTES + "SELECT * EXCLUDE (batch_id), batch_id FROM fact_sales"
+
+FINAL_SESSIONS_SQL = CUSTOMER_SESSIONS_SQL + """
+HAVING max(event_time) + INTERVAL 30 MINUTE <= (SELECT max(event_time) FROM k) - INTERVAL 72 HOUR"""
+
+EVENTS_PER_ARCHIVED_HOUR_SQL = EVENTS_CTES + "SELECT event_date, event_hour, count(*) AS records, 1 AS files FROM ev GROUP BY 1, 2"

@@ -115,3 +115,26 @@ ARCHIVE_COLUMNS = [
     "quantity", "totalAmount", "paymentMethod", "recommendedProductId",
     "algorithm", "event_date", "event_hour",
 ]
+
+# Archive rows with their types, as read back from the archive.
+ARCHIVE_SCHEMA = T.StructType([T.StructField(name, {
+    "timestamp": T.TimestampNTZType(), "quantity": T.IntegerType(), "totalAmount": T.FloatType(), "event_date": T.DateType(),
+    "event_hour": T.IntegerType()}.get(name, T.StringType())) for name in ARCHIVE_COLUMNS])
+
+# The sales ledger: one row per transaction, with the last drop that delivered it.
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("transaction_date", T.TimestampNTZType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("sales_agent_id", T.LongType()),
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("offer", T.StringType()),
+    T.StructField("units", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(18, 2)),
+    T.StructField("total_paid_price_after_discount", T.DecimalType(38, 4)),
+    T.StructField("is_online", T.BooleanType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("shipping_address", T.StringType()),
+    T.StructField("last_drop", T.StringType()),
+])

@@ -8,7 +8,7 @@ their results current in an upsert log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,9 +62,10 @@ def start_decoded_copy(messages: DataFrame, path: str, checkpoint: str, trigger:
             .trigger(**trig).start())
 
 
-def _timed_events(messages: DataFrame, lateness: str) -> DataFrame:
-    ev = decoded_events(messages, keep=[])
-    return (ev.filter(F.col("event_time").isNotNull())
+def _timed_events(messages: DataFrame, lateness: str, counted: Column | None = None) -> DataFrame:
+    """Events with a time and a watermark; only those that are ``counted`` (default: all) move it."""
+    ev = decoded_events(messages, keep=[]).filter(F.col("event_time").isNotNull())
+    return ((ev if counted is None else ev.filter(counted))
             .withColumn("_instant", instant_from_utc(F.col("event_time")))
             .withWatermark("_instant", lateness))
 
@@ -91,14 +92,14 @@ def purchase_revenue_hourly(messages: DataFrame, lateness: str = DEFAULT_LATENES
 
 
 def customer_sessions_live(messages: DataFrame, gap: str = "30 minutes", lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Live sessions per customer with Spark's session windows (append mode).
+    """Final sessions per customer, for a sink in append mode.
 
-    A session is emitted once the watermark passes its end, so it is final
-    when written; run with ``outputMode("append")``.  For the complete history
-    including still-open sessions use ``behaviour.customer_sessions`` on the
-    archive.
+    A session ends ``gap`` after its last event and is final once the latest event time seen
+    lies ``lateness`` beyond that end; its state is dropped then.  Only events that count
+    for sessions move that time.  Open sessions are not in the result; for them see
+    ``behaviour.customer_sessions`` over the archive.
     """
-    ev = _timed_events(messages, lateness).filter(F.col("customerId").isNotNull())
+    ev = _timed_events(messages, lateness, F.col("customerId").isNotNull())
     is_buy = F.col("eventType") == "purchase"
     agg = (ev.groupBy("customerId", F.session_window("_instant", gap).alias("_s"))
            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
@@ -107,6 +108,19 @@ def customer_sessions_live(messages: DataFrame, gap: str = "30 minutes", latenes
     return agg.select("customerId", "session_start", "session_end", "events", "purchases", "purchase_amount")
 
 
+def start_live_sessions(messages: DataFrame, path: str, checkpoint: str, gap: str = "30 minutes",
+                        lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """Append each customer session to Parquet once it is final.
+
+    A written session never changes.  A restart on the same checkpoint goes on with the open
+    sessions and repeats none.  For state beyond the executors' memory, let
+    ``spark.sql.streaming.stateStore.providerClass`` name Spark's RocksDB provider.
+    """
+    trig = trigger if trigger is not None else {"processingTime": "60 seconds"}
+    return (customer_sessions_live(messages, gap, lateness).writeStream.format("parquet").outputMode("append").option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(**trig).start())
+
+
 def fraud_signals(messages: DataFrame, window: str = "10 minutes", max_purchases: int = 5,
                   max_amount: float = 1500.0, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Purchase bursts per customer and tumbling window, flagged when over either limit.
@@ -129,5 +143,5 @@ def fraud_signals(messages: DataFrame, window: str = "10 minutes", max_purchases
 
 __all__ = [
     "start_event_archive", "start_clean_archive", "start_record_copy", "event_counts_per_minute", "purchase_revenue_hourly",
-    "customer_sessions_live", "fraud_signals", "start_upsert_stream",
+    "customer_sessions_live", "start_live_sessions", "fraud_signals", "start_upsert_stream",
 ]

@@ -7,7 +7,7 @@ import pytest
 from storeline.session import local_session
 
 DATA = os.environ["TEST_DATA_DIR"]
-TABLES = ["sales_transactions", "branches", "sales_agents", "event_messages"]
+TABLES = ["sales_transactions", "branches", "sales_agents", "event_messages", "branch_targets"]
 
 
 @pytest.fixture(scope="session")

@@ -6,14 +6,15 @@ run before a load without a second pass per rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.parsing import drop_name, drop_number, parse_date_text, parse_flag, parse_id, parse_int, parse_price
 from storeline.functions.pricing import OFFER_FLAGS
+from storeline.operators.components import connected_components
 from storeline.operators.star import customer_candidates, tag_batches
 from storeline.schemas import FEED_KEYS
-from storeline.session import path_exists
+from storeline.session import path_exists, stored
 
 
 def _blank(c: Column) -> Column:
@@ -172,35 +173,23 @@ def dim_product_history(transactions: DataFrame) -> DataFrame:
         F.lead("valid_from_drop").over(by_version).isNull().alias("is_current"))
 
 
-def customer_identity_resolution(spark: SparkSession, transactions: DataFrame) -> DataFrame:
+def customer_identity_resolution(transactions: DataFrame) -> DataFrame:
     """Connected groups of customer ids that share an e-mail (trimmed, lower-cased), transitively.
 
-    Min-label propagation over the id-email graph: each round every e-mail takes
-    the smallest label of its ids and every id the smallest label of its
-    e-mails.  Rounds repeat until no label changes; each round's labels are
-    checkpointed to the shared checkpoint folder so lineage stays short.
+    Every id is linked with the smallest id of each of its e-mails, so an e-mail that very
+    many ids share costs one link per id.
     """
-    from storeline.session import checkpoint_root
-    checkpoint_root(spark)
-    parsed = transactions.select(parse_id("customer_id").alias("customer_id"),
-                                 F.lower(F.trim("cusomter_email")).alias("email"))
-    nodes = parsed.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = (parsed.filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull() & (F.col("email") != ""))
-             .distinct()).checkpoint()
-    labels = nodes.withColumn("label", F.col("customer_id")).checkpoint()
-    while True:
-        email_label = (edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label")))
-        proposed = (edges.join(email_label, "email").groupBy("customer_id").agg(F.min("label").alias("label")))
-        new_labels = (labels.join(proposed.withColumnRenamed("label", "_p"), "customer_id", "left")
-                      .select("customer_id", F.least("label", F.coalesce("_p", "label")).alias("label"),
-                              (F.coalesce("_p", "label") < F.col("label")).alias("_changed"))
-                      .checkpoint())
-        changed = new_labels.filter("_changed").limit(1).count()
-        labels = new_labels.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("person_id"), "group_size")
+    parsed = (transactions.select(parse_id("customer_id").alias("customer_id"), F.lower(F.trim("cusomter_email")).alias("email"))
+              .filter(F.col("customer_id").isNotNull()).distinct())
+    parsed = stored(parsed, "customer-emails")
+    smallest = (parsed.filter(F.col("email") != "").groupBy("email").agg(F.min("customer_id").alias("first"), F.count("*").alias("ids"))
+                .filter(F.col("ids") > 1))
+    links = parsed.join(smallest, "email").select("customer_id", "first")
+    groups = stored(connected_components(links, "customer_id", "first"), "customer-groups")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    people = groups.join(sizes, "component").select(F.col("node").alias("customer_id"), F.col("component").alias("person_id"), "group_size")
+    return parsed.select("customer_id").distinct().join(people, "customer_id", "left").select(
+        "customer_id", F.coalesce("person_id", "customer_id").alias("person_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
 def transaction_corrections(transactions: DataFrame) -> DataFrame:

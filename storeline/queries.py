@@ -258,7 +258,7 @@ def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.customer_identity_resolution(spark, read_input_table(spark, folder, "sales_transactions"))
+    return quality.customer_identity_resolution(read_input_table(spark, folder, "sales_transactions"))
 
 
 def latest_drop_scan(spark: SparkSession, folder: str, feed: str = "transactions") -> DataFrame:

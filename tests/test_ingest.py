@@ -36,6 +36,16 @@ def test_relanding_replaces_only_its_hour_and_keeps_text(spark):
     assert read_landed(spark, root, "transactions", b2, audit=False).count() == 1
 
 
+def test_landed_files_give_back_every_text(spark):
+    # Made-up texts that look like the marks of landed files.
+    texts = [None, "", "\\N", "\\\\N", "\\", "\\n", "\\\n", "a\nb\r\nc", "\\\\n\n", 'say "hi",\n', "\u2028 x", "NULL", " \\r "]
+    root, at = work_dir(spark, "test-landing"), dt.datetime(2024, 7, 1, 13, 5)
+    rows = _rows(spark, None).drop("shipping_address").crossJoin(spark.createDataFrame([(t,) for t in texts], "shipping_address string"))
+    land_hourly(rows.select(*FEED_COLUMNS["transactions"]), f"{root}/sales_transactions", at)
+    got = [r[0] for r in read_landed(spark, root, "transactions", at, audit=False).select("shipping_address").collect()]
+    assert sorted(got, key=repr) == sorted(texts, key=repr)
+
+
 def test_newest_drop_is_numeric(spark):
     base = work_dir(spark, "test-drops")
     for n in (2, 9, 10):

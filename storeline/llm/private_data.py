@@ -5,7 +5,7 @@ phone numbers always count.  Looser patterns propose further spans.  On each of
 several labelers vote: the form of the span itself, a list of words that announce
 personal data, words that announce other numbers, and the signs around the span.
 Expectation-maximisation estimates from all votes in the corpus how reliable each
-labeler is; the resulting labels train a classifier over the spans' features, which
+labeler and each loose pattern is; these estimates are the weights of the classifier that
 decides on every proposed span.
 """
 
@@ -46,6 +46,9 @@ OTHER_CUES = ("isbn", "issn", "page", "pages", "pp", "version", "order", "invoic
 #: How much text before and after a span the labelers see, in characters.
 CONTEXT = 24
 LABELERS = ("form", "cue", "other_cue", "surroundings")
+#: What is believed before any span is seen: how often a labeler is right, and how many spans of each loose kind are personal.
+TRUST = 0.82
+PERSONAL = {"local_phone": 0.25, "spelled_email": 0.6, "iban": 0.6}
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -109,7 +112,8 @@ def _votes(text: Column, m: Column, kind: str) -> Column:
     n = F.length(_digits(m["text"]))
     form = {"local_phone": F.when(n.between(9, 12), 1).otherwise(-1), "spelled_email": F.lit(1), "iban": F.when(n >= 10, 1).otherwise(-1)}[kind]
     numbers = before.rlike(r"[0-9$€£%#*=/]\s*$") | after.rlike(r"^\s*[0-9$€£%*=/]")
-    return F.struct(form.alias("form"), F.when(named(CUES), 1).otherwise(-1).alias("cue"),
+    # A telephone number without a cue looks like any number; the other kinds have a form of their own.
+    return F.struct(form.alias("form"), F.when(named(CUES), 1).otherwise(-1 if kind == "local_phone" else 0).alias("cue"),
                     F.when(named(OTHER_CUES), -1).otherwise(0).alias("other_cue"), F.when(numbers, -1).otherwise(0).alias("surroundings"))
 
 
@@ -123,47 +127,44 @@ def proposed_spans(text: Column, strict: Column) -> Column:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Log-odds for each value of each feature; a span with positive sum is personal."""
+    """Log-odds of each kind and of each labeler's vote; a span with a positive sum is personal."""
 
-    prior: float
-    weights: dict[tuple[str, str], float]
+    kinds: dict[str, float]
+    votes: tuple[float, ...]
+
+    def score(self, kind: str, votes: tuple[int, ...]) -> float:
+        return self.kinds[kind] + sum(w * v for w, v in zip(self.votes, votes))
 
     def accepts(self, span: Column) -> Column:
-        score = F.lit(self.prior)
-        for name in ("kind", *LABELERS):
-            value = span["kind"] if name == "kind" else span["votes"][name].cast("string")
-            cases = F.lit(0.0)
-            for (feature, v), weight in self.weights.items():
-                if feature == name:
-                    cases = F.when(value == v, weight).otherwise(cases)
-            score = score + cases
+        score = F.lit(0.0)
+        for kind, weight in self.kinds.items():
+            score = F.when(span["kind"] == kind, weight).otherwise(score)
+        for name, weight in zip(LABELERS, self.votes):
+            score = score + span["votes"][name] * F.lit(weight)
         return score > 0
 
 
-def estimate_labels(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
-    """Chance that spans with each vote pattern are personal, from ``(votes, count)``.
+def estimate_classifier(patterns: list[tuple[str, tuple[int, ...], int]], rounds: int = 50) -> SpanClassifier:
+    """Learn from ``(kind, votes, count)`` how far each labeler and each kind can be trusted.
 
-    Expectation-maximisation: labels follow from the labelers' reliabilities and these
-    from the labels.  It starts with every labeler trusted alike.  Counts of one keep a
-    labeler that was never wrong from being taken as infallible.
+    Expectation-maximisation: the chance of each pattern to be personal follows from the
+    reliabilities and these from the chances.  A labeler without an opinion says nothing.
+    What was believed at the start weighs as much as all spans together, so the result
+    depends on the mix of the spans but not on their number, and no labeler takes over.
     """
-    trust = [{(y, v): 0.7 if v == (1 if y else -1) else 0.15 for y in (0, 1) for v in (-1, 0, 1)} for _ in LABELERS]
-    prior, chances = 0.1, []
+    total = sum(n for *_, n in patterns)
+    right, share = [TRUST] * len(LABELERS), dict(PERSONAL)
+    odds = lambda p: math.log(p / (1 - p))
     for _ in range(rounds):
-        chances = []
-        for votes, _ in patterns:
-            odds = math.log(prior / (1 - prior)) + sum(math.log(t[1, v] / t[0, v]) for t, v in zip(trust, votes))
-            chances.append(1 / (1 + math.exp(-odds)))
-        total = sum(n for _, n in patterns)
-        prior = (sum(p * n for p, (_, n) in zip(chances, patterns)) + 1) / (total + 10)
-        for k, t in enumerate(trust):
-            for y in (0, 1):
-                share = lambda p: p if y else 1 - p
-                whole = sum(share(p) * n for p, (_, n) in zip(chances, patterns))
-                for v in (-1, 0, 1):
-                    start = 7.0 if v == (1 if y else -1) else 1.5
-                    t[y, v] = (sum(share(p) * n for p, (votes, n) in zip(chances, patterns) if votes[k] == v) + start) / (whole + 10)
-    return chances
+        now = SpanClassifier({k: odds(p) for k, p in share.items()}, tuple(map(odds, right)))
+        labelled = [(kind, votes, n / total, 1 / (1 + math.exp(-now.score(kind, votes)))) for kind, votes, n in patterns]
+        for kind in share:
+            own = [(n, p) for k, _, n, p in labelled if k == kind]
+            share[kind] = (sum(n * p for n, p in own) + PERSONAL[kind]) / (sum(n for n, _ in own) + 1)
+        for k in range(len(right)):
+            cast = [(n, p if votes[k] > 0 else 1 - p) for _, votes, n, p in labelled if votes[k]]
+            right[k] = (sum(n * p for n, p in cast) + TRUST) / (sum(n for n, _ in cast) + 1)
+    return SpanClassifier({k: odds(p) for k, p in share.items()}, tuple(map(odds, right)))
 
 
 def train_classifier(spans: DataFrame) -> SpanClassifier:
@@ -174,16 +175,7 @@ def train_classifier(spans: DataFrame) -> SpanClassifier:
     """
     votes = [F.col("span.votes")[name].alias(name) for name in LABELERS]
     rows = spans.groupBy(F.col("span.kind").alias("kind"), *votes).count().orderBy("kind", *LABELERS).collect()
-    patterns = [(tuple(r[name] for name in LABELERS), r["count"]) for r in rows]
-    chances = estimate_labels(patterns)
-    yes = sum(p * r["count"] for p, r in zip(chances, rows)) + 1
-    no = sum((1 - p) * r["count"] for p, r in zip(chances, rows)) + 9
-    weights: dict[tuple[str, str], float] = {}
-    for name in ("kind", *LABELERS):
-        for value in sorted({str(r[name]) for r in rows}):
-            of = [(p, r["count"]) for p, r in zip(chances, rows) if str(r[name]) == value]
-            weights[name, value] = math.log((sum(p * n for p, n in of) + 0.5) / yes) - math.log((sum((1 - p) * n for p, n in of) + 0.5) / no)
-    return SpanClassifier(math.log(yes / no), weights)
+    return estimate_classifier([(r["kind"], tuple(r[name] for name in LABELERS), r["count"]) for r in rows])
 
 
 def _span_columns(text: Column) -> Column:

@@ -176,3 +176,44 @@ def event_publish(decoded: DataFrame) -> DataFrame:
                     "quantity", "totalAmount", "paymentMethod", "recommendedProductId", "algorithm")
     # to_json leaves out NULL fields at every level, so an empty metadata prints as {}.
     return decoded.filter(F.col("eventType").isNotNull()).select(*keep, F.to_json(body).alias("value"))
+
+
+def _json_type(value: Column) -> Column:
+    """string, number, boolean, object, array or null, for a value held as a variant."""
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+
+def _declared_types(schema: T.StructType, prefix: str = "") -> dict[str, str]:
+    """JSON type of every declared field; members of an object are named ``object.member``."""
+    out = {}
+    for f in schema:
+        is_object = isinstance(f.dataType, T.StructType)
+        out[prefix + f.name] = "object" if is_object else "string" if f.dataType == T.StringType() else "number"
+        out |= _declared_types(f.dataType, f"{prefix}{f.name}.") if is_object else {}
+    return out
+
+
+def event_schema_drift(messages: DataFrame) -> DataFrame:
+    """Which fields and JSON types the messages carry, beside those that decoding declares.
+
+    One row per field and type: ``messages`` with it, the earliest and latest broker time
+    and a ``status``: unknown (no such field is declared, so decoding drops it), wrong_type
+    or declared.  The members of ``metadata`` are fields too.  New fields show up by
+    themselves, as names are read from the messages.  Only values that are one JSON object
+    count; an object that repeats a name is left out.
+    """
+    text = value_text("value")
+    spark, value = messages.sparkSession, F.when(is_json_object(text), F.try_parse_json(text))
+    objects = messages.select("timestamp", F.explode(F.array(value)).alias("object")).filter(F.col("object").isNotNull())
+    members = lambda column: spark.tvf.variant_explode(F.col(column).outer())
+    top = objects.lateralJoin(members("object")).select("timestamp", F.col("key").alias("field"), "value")
+    inner = top.filter((F.col("field") == "metadata") & (_json_type(F.col("value")) == "object")).select("timestamp", F.col("value").alias("inner"))
+    inner = inner.lateralJoin(members("inner")).select("timestamp", F.concat(F.lit("metadata."), "key").alias("field"), "value")
+    count = lambda rows: rows.groupBy("field", _json_type(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    declared = F.create_map(*[F.lit(x) for pair in _declared_types(EVENT_SCHEMA).items() for x in pair])[F.col("field")]
+    status = (F.when(declared.isNull(), "unknown").when((F.col("json_type") != declared) & (F.col("json_type") != "null"), "wrong_type")
+              .otherwise("declared"))
+    return count(top).unionByName(count(inner)).select("field", "json_type", status.alias("status"), "messages", "first_seen", "last_seen")

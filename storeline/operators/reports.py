@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.functions.parsing import wall_clock
+from storeline.functions.parsing import parse_id, wall_clock
 from storeline.functions.pricing import line_amount as line_amount_expr
+from storeline.operators.star import tag_batches
 from storeline.operators.warehouse import Warehouse
 from storeline.schemas import AMOUNT_TYPE, PAID_TYPE
 
@@ -150,3 +151,33 @@ def row_counts(w: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def daily_report_corrections(w: Warehouse, agents: DataFrame) -> DataFrame:
+    """Every line of the daily reports that a later delivery changed, with its revenue before and after.
+
+    A sale is reported from the drop on that brought it, or that first brought its agent, if
+    that came later; products come with their sales.  So each drop adds to the lines of some
+    days, and running sums over the drops give all reports at once.  The first publication of
+    a day is no correction.  ``agents`` is the raw agent feed, which tells when an agent came.
+    """
+    number = F.substring("batch_id", 2, 20).cast("bigint")
+    known = (tag_batches(agents).select(parse_id("sales_person_id").alias("sales_agent_id"), "drop_no").filter(F.col("sales_agent_id").isNotNull())
+             .groupBy("sales_agent_id").agg(F.min("drop_no").alias("_known")))
+    sales = w.dim_sales.filter(F.col("transaction_date").isNotNull()).groupBy(*SALE_KEYS, F.to_date("transaction_date").alias("sales_date")).agg(
+        F.count(F.lit(1)).cast("decimal(10,0)").alias("_times"))
+    facts = w.fact_sales.groupBy(*SALE_KEYS, "sales_agent_id", "product_id").agg(F.sum("total_paid_price_after_discount").alias("_paid"))
+    line = ["sales_date", "sales_agent_name", "product_name"]
+    added = (facts.join(sales, SALE_KEYS).join(known, "sales_agent_id")
+             .groupBy("sales_date", "sales_agent_id", "product_id", F.greatest(number, "_known").alias("_drop"))
+             .agg(F.sum(F.col("_paid") * F.col("_times")).alias("_paid"))
+             .join(w.dim_agent.select(F.col("sales_person_id").alias("sales_agent_id"), "sales_agent_name"), "sales_agent_id")
+             .join(w.dim_product.select("product_id", "product_name"), "product_id")
+             .groupBy(*line, "_drop").agg(F.sum("_paid").alias("_paid")))
+    drops = Window.partitionBy(*line).orderBy("_drop")
+    total = lambda last: F.sum("_paid").over(drops.rowsBetween(Window.unboundedPreceding, last)).cast(PAID_TYPE)
+    changes = added.select(*line, "_drop", F.row_number().over(drops).alias("_n"), total(-1).alias("previous_revenue"), total(0).alias("total_revenue"),
+                           F.min("_drop").over(Window.partitionBy("sales_date")).alias("_published"))
+    changed = (F.col("_n") == 1) | ~F.col("previous_revenue").eqNullSafe(F.col("total_revenue"))
+    return changes.filter((F.col("_drop") > F.col("_published")) & changed).select(
+        F.concat(F.lit("g"), F.col("_drop").cast("string")).alias("drop"), *line, "previous_revenue", "total_revenue")

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeline.operators import reports
 from storeline.operators.warehouse import Warehouse, WarehouseStore
@@ -72,3 +73,13 @@ def marketing_reports_job(store: WarehouseStore | Warehouse, out_root: str, run_
         futures = {name: pool.submit(report_csv_dated, build(w), out_root, name, run_date, mode)
                    for name, build in MARKETING_REPORTS.items()}
         return {name: fut.result() for name, fut in futures.items()}
+
+
+def publish_corrections(store: WarehouseStore, corrections: DataFrame, root: str, drop: str) -> dict[dt.date, str]:
+    """Write the daily report anew for each day that ``drop`` corrected; returns the paths by day.
+
+    Files of other days stay as they are.  A drop changes the days of its late sales only,
+    so these are few.
+    """
+    days = [r[0] for r in corrections.filter(F.col("drop") == drop).select("sales_date").distinct().orderBy("sales_date").collect()]
+    return {day: daily_revenue_job(store, root, day + dt.timedelta(days=1)) for day in days}

@@ -179,6 +179,15 @@ def daily_revenue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_revenue_backfill(warehouse(spark, folder))
 
 
+def daily_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all drops, write the reports anew that the newest one corrected, and list the corrections of every drop."""
+    store = loaded_store(spark, folder)
+    found = stored(reports.daily_report_corrections(store.warehouse(), read_input_table(spark, folder, "sales_agents")), "corrections")
+    newest = latest_drop(read_input_table(spark, folder, "sales_transactions"))[1]
+    export.publish_corrections(store, found, f"{store.root}/reports", newest)
+    return found
+
+
 # ---------------------------------------------------------------- analytics
 
 def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
@@ -312,6 +321,10 @@ def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def event_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return ev_ops.event_schema_drift(messages(spark, folder))
+
+
 def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return ev_ops.event_dedupe(messages(spark, folder))
 

@@ -606,3 +606,40 @@ FINAL_SESSIONS_SQL = CUSTOMER_SESSIONS_SQL + """
 HAVING max(event_time) + INTERVAL 30 MINUTE <= (SELECT max(event_time) FROM k) - INTERVAL 72 HOUR"""
 
 EVENTS_PER_ARCHIVED_HOUR_SQL = EVENTS_CTES + "SELECT event_date, event_hour, count(*) AS records, 1 AS files FROM ev GROUP BY 1, 2"
+
+EVENT_FIELDS_AND_TYPES_SQL = EVENTS_CTES + """,
+top AS (SELECT broker_timestamp, js, unnest(json_keys(js)) AS k FROM j WHERE js IS NOT NULL),
+found AS (
+  SELECT broker_timestamp, k AS field, json_type(js, '$."' || k || '"') AS t FROM top
+  UNION ALL
+  SELECT broker_timestamp, 'metadata.' || k, json_type(js, '$.metadata."' || k || '"')
+  FROM (SELECT broker_timestamp, js, unnest(json_keys(js, '$.metadata')) AS k FROM j WHERE json_type(js, '$.metadata') = 'OBJECT')),
+typed AS (
+  SELECT field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type, broker_timestamp,
+    CASE WHEN field IN ('quantity', 'totalAmount') THEN 'number' WHEN field = 'metadata' THEN 'object'
+      WHEN field IN ('eventType', 'customerId', 'productId', 'timestamp', 'paymentMethod', 'recommendedProductId', 'algorithm',
+        'metadata.category', 'metadata.source') THEN 'string' END AS declared FROM found)
+SELECT field, json_type, CASE WHEN declared IS NULL THEN 'unknown' WHEN json_type NOT IN (declared, 'null') THEN 'wrong_type' ELSE 'declared' END
+  AS status, count(*) AS messages, min(broker_timestamp) AS first_seen, max(broker_timestamp) AS last_seen
+FROM typed GROUP BY 1, 2, 3"""
+
+# Every report is computed from scratch for each drop and compared with the one before.
+DAILY_REPORT_CORRECTIONS_SQL = WAREHOUSE_CTES + f""",
+agent_drops AS (SELECT {_id('sales_person_id')} AS id, {_DROPNO} AS drop_no FROM sales_agents),
+drops AS (SELECT drop_no, lag(drop_no) OVER (ORDER BY drop_no) AS before FROM (SELECT drop_no FROM tx UNION SELECT drop_no FROM agent_drops)),
+parts AS (
+  SELECT CAST(s.transaction_date AS DATE) AS sales_date, a.sales_agent_name, p.product_name, f.total_paid_price_after_discount AS paid,
+    CAST(substr(f.batch_id, 2) AS BIGINT) AS came, (SELECT min(drop_no) FROM agent_drops d WHERE d.id = f.sales_agent_id) AS known
+  FROM fact_sales f JOIN dim_sales s ON f.batch_id = s.batch_id AND f.transaction_id = s.transaction_id
+  JOIN dim_agent a ON f.sales_agent_id = a.sales_person_id JOIN dim_product p ON f.product_id = p.product_id
+  WHERE s.transaction_date IS NOT NULL),
+reports AS (
+  SELECT d.drop_no, sales_date, sales_agent_name, product_name, sum(paid) AS total
+  FROM drops d JOIN parts x ON x.came <= d.drop_no AND x.known <= d.drop_no GROUP BY ALL)
+SELECT 'g' || d.drop_no AS "drop", r.sales_date, r.sales_agent_name, r.product_name, b.total AS previous_revenue, r.total AS total_revenue
+FROM reports r JOIN drops d ON r.drop_no = d.drop_no
+LEFT JOIN reports b ON b.drop_no = d.before AND b.sales_date = r.sales_date AND b.sales_agent_name IS NOT DISTINCT FROM r.sales_agent_name
+  AND b.product_name IS NOT DISTINCT FROM r.product_name
+WHERE (d.before, r.sales_date) IN (SELECT (drop_no, sales_date) FROM reports)
+  AND (b.drop_no IS NULL OR b.total IS DISTINCT FROM r.total)"""

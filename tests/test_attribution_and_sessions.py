@@ -56,6 +56,7 @@ def test_purchases_add_up_over_all_sources(spark):
 
 
 @pytest.mark.parametrize("name, sql", [("purchase_source_attribution", SQL.PURCHASES_PER_SOURCE_SQL), ("customer_sessions_live", SQL.FINAL_SESSIONS_SQL),
+                                       ("event_schema_drift", SQL.EVENT_FIELDS_AND_TYPES_SQL),
                                        ("revenue_reconciliation", SQL.REVENUE_RECONCILIATION_SQL),
                                        ("branch_target_attainment", SQL.BRANCH_TARGET_ATTAINMENT_SQL),
                                        ("product_interest_vs_sales", SQL.PRODUCT_INTEREST_AND_SALES_SQL)])

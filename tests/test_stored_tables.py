@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from storeline import queries as Q
 from storeline import queries_sql as SQL
 from storeline.functions.parsing import drop_number
+from storeline.operators import reports
 from storeline.operators.replaceable import ReplaceableTable
-from storeline.plans import compaction, ledger
+from storeline.plans import compaction, export, ledger
 from storeline.session import work_dir
 from storeline.streaming.events import start_event_archive
 
@@ -104,3 +105,17 @@ def test_different_rows_are_not_taken_over(spark, small, monkeypatch):
     with pytest.raises(compaction.DifferentRows):
         compaction.compact_archive(f"{root}/archive", merged)
     assert merged.parts() == {}
+
+
+def test_only_corrected_days_are_published_anew(spark, small):
+    store = Q.loaded_store(spark, small)
+    w = store.warehouse()
+    found = reports.daily_report_corrections(w, Q.read_input_table(spark, small, "sales_agents"))
+    assert _rows(found) == sorted(duck_rows(small, SQL.DAILY_REPORT_CORRECTIONS_SQL), key=str)
+    drop = found.orderBy(F.desc("sales_date")).first()["drop"]
+    written = export.publish_corrections(store, found, f"{store.root}/reports", drop)
+    assert set(written) == {r.sales_date for r in found.filter(F.col("drop") == drop).collect()}
+    day, path = max(written.items())
+    expected = reports.daily_revenue_backfill(w).filter(F.col("sales_date") == day).drop("sales_date")
+    assert _rows(export.read_report(spark, path, Q.DAILY_REPORT_SCHEMA)) == _rows(expected)
+    assert export.publish_corrections(store, found, f"{store.root}/reports", "g999") == {}

@@ -21,7 +21,7 @@ import numpy as np
 
 DEPTH = 5
 LEAST = 2
-TOP = 2
+TOP = 1
 #: The byte that ends a text and fills contexts before its start; UTF-8 never has it.
 EDGE = 255
 #: Positions handled in one piece.
@@ -167,6 +167,14 @@ def mix(codes: np.ndarray, n: np.ndarray, depths: range, under: Sums | None = No
     return out, Sums(*map(np.concatenate, zip(*passed))) if passed else Sums(*[np.zeros(0)] * 4)
 
 
+def of_own_bits(codes: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """From the chances of a 1 those of the bits that each window's last byte has, or back.
+
+    They stay exact in single precision where a 1 is almost certain.
+    """
+    return np.where(codes[:, None] >> np.arange(7, -1, -1) & 1 == 1, ones, 1 - ones)
+
+
 def log_chances(codes: np.ndarray, top: np.ndarray, deep: np.ndarray) -> np.ndarray:
     """Log10 probability of each window's last byte, from the top's three numbers for it and the chances deeper down."""
     ones = top[:, :, 0] + top[:, :, 1] * np.where(np.isnan(deep), top[:, :, 2], deep)

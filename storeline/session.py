@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a function like :func:`stored` whose tables are deleted at the end of the ``with`` block.
+
+    For large tables that nothing reads once the block's own result is stored.
+    """
+    paths = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        paths.append(work_dir(spark, name))
+        df.write.option("compression", "zstd").parquet(paths[-1])
+        return spark.read.schema(df.schema).parquet(paths[-1])
+
+    try:
+        yield store
+    finally:
+        for path in paths:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def local_session(app_name: str = "storeline", cores: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI).
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storeline.llm import context_tree
-from storeline.session import stored
+from storeline.session import passing_tables, stored
+
+#: Stores a table under a name and reads it back.
+Store = Callable[[DataFrame, str], DataFrame]
 
 #: So many of the most frequent words are looked up in memory; all others are joined.
 COMMON_WORDS = 200_000
@@ -117,7 +120,7 @@ def count_windows(texts: DataFrame) -> DataFrame:
     return texts.select("chunk", "held_out", "text").mapInPandas(count, "chunk long, slice int, codes binary, n binary")
 
 
-def score_windows(texts: DataFrame) -> DataFrame:
+def score_windows(texts: DataFrame, store: Store) -> DataFrame:
     """``(chunk, codes, scores)``: the windows of each chunk with their log10 probabilities, both packed.
 
     Only distinct windows of ``BUNDLE`` chunks at a time are handled as rows, so what is
@@ -133,16 +136,16 @@ def score_windows(texts: DataFrame) -> DataFrame:
         return pd.DataFrame({"chunk": parts["chunk"], "codes": parts["codes"],
                              "scores": [_packed(scores[np.searchsorted(codes, _unpacked([p], "i8"))]) for p in parts["codes"]]})
 
-    parts = stored(count_windows(texts), "byte-windows")
+    parts = store(count_windows(texts), "byte-windows")
     bundles = -(-parts.where("slice = 0").count() // BUNDLE) or 1
     parts = parts.withColumn("bundle", F.pmod(F.xxhash64("chunk"), F.lit(bundles)))
-    windows = stored(parts.groupBy("slice", "bundle").applyInPandas(merge, "slice int, bundle long, code long, n long"), "bundled-windows")
-    tables = windows.drop("n").join(window_scores(windows), "code")
+    windows = store(parts.groupBy("slice", "bundle").applyInPandas(merge, "slice int, bundle long, code long, n long"), "bundled-windows")
+    tables = windows.drop("n").join(window_scores(windows, store), "code")
     return (parts.drop("n").groupBy("slice", "bundle").cogroup(tables.groupBy("slice", "bundle"))
             .applyInPandas(hand_back, "chunk long, codes binary, scores binary"))
 
 
-def window_scores(windows: DataFrame) -> DataFrame:
+def window_scores(windows: DataFrame, store: Store) -> DataFrame:
     """``(code, score)``: the context tree's log10 probability of each window's last byte after the others.
 
     ``windows`` has columns ``code`` and ``n``.  Groups of contexts with the same last bytes
@@ -158,10 +161,10 @@ def window_scores(windows: DataFrame) -> DataFrame:
         return pd.DataFrame({"code": np.r_[codes, up.choices].astype("i8"), "chances": [*chances.astype("f4"), *[None] * len(up.choices)],
                              "sums": [*[None] * len(codes), *np.stack(up[1:], axis=1)]})
 
-    distinct = stored(windows.groupBy("code").agg(F.sum("n").alias("n")), "distinct-windows")
+    distinct = store(windows.groupBy("code").agg(F.sum("n").alias("n")), "distinct-windows")
     groups = max(1, -(-distinct.count() // GROUP_WINDOWS))
     last_bytes = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * deep[0]) - 1))
-    mixed = stored(distinct.groupBy(F.pmod(F.xxhash64(last_bytes), F.lit(groups)).alias("group"))
+    mixed = store(distinct.groupBy(F.pmod(F.xxhash64(last_bytes), F.lit(groups)).alias("group"))
                    .applyInPandas(mix_group, "code long, chances array<float>, sums array<double>"), "context-tree")
     sums = mixed.where("sums IS NOT NULL").groupBy("code").agg(*[F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(3)]).orderBy("code").toPandas()
     short = F.col("code").bitwiseAND(F.lit((1 << 8 * deep[0]) - 1)).alias("code")
@@ -195,34 +198,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     # Ids pass through pandas as text, which keeps NULL and large numbers as they are.
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    texts = stored(in_chunks(rows), "texts")
-    training = texts.where(~F.col("held_out")).select("text")
-    counts = stored(count_words(training), "word-counts")
-    ends = training.count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    train_tokens, floor = words + ends, float(np.log10(words + ends + distinct + (ends > 0) + 1))
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), np.log10(common["n"].to_numpy("f8") + 1).tolist())))
-    end_score = float(np.log10(ends + 1))
-
-    def score(batch: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        look_up, out = known.value.get, []
-        codes, first = np.unique(_unpacked(table["codes"], "i8"), return_index=True)
-        places, logs = pd.Index(codes), _unpacked(table["scores"], "f4")[first].astype("f8")
-        for text in _lowered(batch["text"]):
-            tokens = text.split()
-            scores = list(map(look_up, tokens))
-            found = list(filter(None, scores))
-            rare = Counter(w for w, s in zip(tokens, scores) if s is None)
-            by_bytes = sum(float(logs[places.get_indexer(w)].sum()) for w in context_tree.text_windows(text))
-            out.append((len(tokens) + 1, len(found) + (ends > 0), sum(found) + end_score, by_bytes, len(text), list(rare.items())))
-        scored = pd.DataFrame(out, columns=["n_tokens", "n_found", "found", "score", "size", "rare"])
-        return pd.concat([batch[["id", "held_out"]].reset_index(drop=True), scored], axis=1)
-
-    scored = stored(texts.groupBy("chunk").cogroup(score_windows(texts).groupBy("chunk")).applyInPandas(
-        score, "id string, held_out boolean, n_tokens long, n_found long, found double, score double, size long, "
-        "rare array<struct<word:binary,times:long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    with passing_tables(docs.sparkSession) as store:
+        texts = store(in_chunks(rows), "texts")
+        training = texts.where(~F.col("held_out")).select("text")
+        counts = stored(count_words(training), "word-counts")
+        ends = training.count()
+        words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        train_tokens, floor = words + ends, float(np.log10(words + ends + distinct + (ends > 0) + 1))
+        common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+        spark = docs.sparkSession
+        known = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), np.log10(common["n"].to_numpy("f8") + 1).tolist())))
+        end_score = float(np.log10(ends + 1))
+
+        def score(batch: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+            look_up, out = known.value.get, []
+            codes, first = np.unique(_unpacked(table["codes"], "i8"), return_index=True)
+            places, logs = pd.Index(codes), _unpacked(table["scores"], "f4")[first].astype("f8")
+            for text in _lowered(batch["text"]):
+                tokens = text.split()
+                scores = list(map(look_up, tokens))
+                found = list(filter(None, scores))
+                rare = Counter(w for w, s in zip(tokens, scores) if s is None)
+                by_bytes = sum(float(logs[places.get_indexer(w)].sum()) for w in context_tree.text_windows(text))
+                out.append((len(tokens) + 1, len(found) + (ends > 0), sum(found) + end_score, by_bytes, len(text), list(rare.items())))
+            scored = pd.DataFrame(out, columns=["n_tokens", "n_found", "found", "score", "size", "rare"])
+            return pd.concat([batch[["id", "held_out"]].reset_index(drop=True), scored], axis=1)
+
+        scored = stored(texts.groupBy("chunk").cogroup(score_windows(texts, store).groupBy("chunk")).applyInPandas(
+            score, "id string, held_out boolean, n_tokens long, n_found long, found double, score double, size long, "
+            "rare array<struct<word:binary,times:long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
     # Words that training has not seen add nothing to the sum, so only matches count.
     rest = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(counts, "word")
             .groupBy("row").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows.  All texts, addresses and numbers are made up for the tests."""
 
 import collections
+import functools
 import math
 import os
 import re
@@ -196,6 +197,61 @@ def test_language_model(docs, texts):
     assert np.mean(held) < 5
 
 
+def whole_tree_scores(training, texts):
+    """Log10 probability of each text by a context tree written as recursion over its nodes."""
+    depth, edge = context_tree.DEPTH, context_tree.EDGE
+    steps = lambda text: [(tuple(raw[i - depth:i]), raw[i]) for raw in [[edge] * depth + list(text) + [edge]] for i in range(depth, len(raw))]
+    seen = collections.Counter(step for text in training for step in steps(text))
+    sizes, bits = collections.Counter(), collections.Counter()
+    for (context, byte), n in seen.items():
+        for d in range(depth + 1):
+            own = context[depth - d:]
+            sizes[own] += n
+            for k in range(8):
+                bits[own, byte >> 8 - k, k, byte >> 7 - k & 1] += n
+    below = collections.defaultdict(set)
+    for own in sizes:
+        if own and sizes[own] >= context_tree.LEAST:
+            below[own[1:]].add(own)
+    estimate = lambda a, b: math.lgamma(a + .5) + math.lgamma(b + .5) - math.log(math.pi) - math.lgamma(a + b + 1)
+    counts = lambda own, place: (bits[(own, *place, 0)], bits[(own, *place, 1)])
+
+    @functools.cache
+    def node(own, place):
+        """Log probability of what this node coded, its own share, and the chance of a 1 where no child has a node."""
+        zeros, ones = counts(own, place)
+        children = [c for c in below[own] if sum(counts(c, place))]
+        left = [zeros - sum(counts(c, place)[0] for c in children), ones - sum(counts(c, place)[1] for c in children)]
+        alone, split = estimate(zeros, ones), estimate(*left) + sum(node(c, place)[0] for c in children)
+        both = np.logaddexp(alone, split)
+        return both - math.log(2), math.exp(alone - both), (left[1] + .5) / (sum(left) + 1)
+
+    def chance(context, place, d=0):
+        own = context[depth - d:]
+        zeros, ones = counts(own, place)
+        _, share, rest = node(own, place)
+        further = chance(context, place, d + 1) if d < depth and context[depth - d - 1:] in below[own] else rest
+        return share * (ones + .5) / (zeros + ones + 1) + (1 - share) * further
+
+    def score(text):
+        total = 0.0
+        for context, byte in steps(text):
+            for k in range(8):
+                one = chance(context, (byte >> 8 - k, k))
+                total += math.log10(one if byte >> 7 - k & 1 else 1 - one)
+        return total
+
+    return [score(text) for text in texts]
+
+
+def test_context_tree_scores_equal_a_plain_recursion(spark):
+    made = ["abab", "abba ab", "", "b", "abab", "été ab", "aaaaaaaaaaaa", "ab ba ab ba"]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = {r.id: r.score for r in language_model.score_texts(docs, F.col("doc_id") >= len(made)).collect()}
+    raw = [t.encode() for t in made]
+    assert np.allclose([rows[i] for i in range(len(made))], whole_tree_scores(raw, raw), rtol=1e-5)
+
+
 def test_rare_words_are_learned_from_a_large_corpus(spark):
     rng = np.random.default_rng(4)
     filler = rng.choice(np.frombuffer(b"abc ", "u1"), (5, 100_000))

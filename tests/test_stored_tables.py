@@ -12,7 +12,7 @@ from storeline.functions.parsing import drop_number
 from storeline.operators import reports
 from storeline.operators.replaceable import ReplaceableTable
 from storeline.plans import compaction, export, ledger
-from storeline.session import work_dir
+from storeline.session import passing_tables, path_exists, work_dir
 from storeline.streaming.events import start_event_archive
 
 
@@ -119,3 +119,11 @@ def test_only_corrected_days_are_published_anew(spark, small):
     expected = reports.daily_revenue_backfill(w).filter(F.col("sales_date") == day).drop("sales_date")
     assert _rows(export.read_report(spark, path, Q.DAILY_REPORT_SCHEMA)) == _rows(expected)
     assert export.publish_corrections(store, found, f"{store.root}/reports", "g999") == {}
+
+
+def test_passing_tables_are_deleted_after_use(spark):
+    with passing_tables(spark) as store:
+        table = store(spark.range(5).toDF("n"), "numbers")
+        folder = table.inputFiles()[0].rsplit("/", 1)[0]
+        assert table.count() == 5 and path_exists(spark, folder)
+    assert not path_exists(spark, folder)

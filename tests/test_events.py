@@ -240,3 +240,19 @@ def test_each_message_is_parsed_once(spark):
     funnel = conversion_funnel_daily(ev.decoded_events(messages(spark)))
     plan = funnel._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+# Rows of each stream query over the topic below.
+TOPIC_ROWS = {
+    "customer_sessions_live": 2,
+}
+
+
+@pytest.mark.parametrize("name, rows", TOPIC_ROWS.items())
+def test_streams_read_a_topic_in_several_files(spark, name, rows):
+    from storeline import queries as Q
+    # Made-up records: those above and, days later, a costly purchase that is sent twice.
+    late = VALUES[1].replace("03-01", "03-10").replace('"customerId": "1"', '"customerId": "4"').replace("19.99", "2000.0")
+    folder = work_dir(spark, "tables")
+    messages(spark, VALUES + [late, late]).repartition(3).write.parquet(f"{folder}/event_messages.parquet")
+    assert getattr(Q, name)(spark, folder).count() == rows

@@ -245,6 +245,7 @@ def test_each_message_is_parsed_once(spark):
 # Rows of each stream query over the topic below.
 TOPIC_ROWS = {
     "customer_sessions_live": 2,
+    "event_counts_per_minute_stream": 4,
 }
 
 

@@ -246,6 +246,7 @@ def test_each_message_is_parsed_once(spark):
 TOPIC_ROWS = {
     "customer_sessions_live": 2,
     "event_counts_per_minute_stream": 4,
+    "customer_sessions_stream": 3,
 }
 
 

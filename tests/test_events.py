@@ -247,6 +247,7 @@ TOPIC_ROWS = {
     "customer_sessions_live": 2,
     "event_counts_per_minute_stream": 4,
     "customer_sessions_stream": 3,
+    "event_dedupe_stream": 8,
 }
 
 

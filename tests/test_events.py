@@ -248,6 +248,7 @@ TOPIC_ROWS = {
     "event_counts_per_minute_stream": 4,
     "customer_sessions_stream": 3,
     "event_dedupe_stream": 8,
+    "event_source": 9,
 }
 
 

@@ -249,6 +249,7 @@ TOPIC_ROWS = {
     "customer_sessions_stream": 3,
     "event_dedupe_stream": 8,
     "event_source": 9,
+    "event_quarantine": 5,
 }
 
 

@@ -250,6 +250,7 @@ TOPIC_ROWS = {
     "event_dedupe_stream": 8,
     "event_source": 9,
     "event_quarantine": 5,
+    "event_stream_job": 9,
 }
 
 

@@ -251,6 +251,7 @@ TOPIC_ROWS = {
     "event_source": 9,
     "event_quarantine": 5,
     "event_stream_job": 9,
+    "fraud_alerts_stream": 1,
 }
 
 

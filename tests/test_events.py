@@ -252,6 +252,7 @@ TOPIC_ROWS = {
     "event_quarantine": 5,
     "event_stream_job": 9,
     "fraud_alerts_stream": 1,
+    "purchase_revenue_hourly_stream": 2,
 }
 
 

@@ -210,25 +210,43 @@ def event_sample_stratified(records: DataFrame, fraction: float | dict = 0.01, s
 def products_bought_together(events: DataFrame, min_baskets: int = 2, block_size: int = 1000) -> DataFrame:
     """Product pairs in at least ``min_baskets`` same-customer same-day purchase baskets.
 
-    Products in too few baskets are dropped first, since no pair of theirs can
-    reach the minimum.  The rest of each basket is joined with itself; a basket
-    of more than ``block_size`` products is cut into blocks, and each pair of
-    blocks is a join key of its own, so no task holds a huge basket's pairs.
+    Products in too few baskets and baskets of one product are dropped first, since they
+    have no pair that counts.  A small basket lists its pairs.  For large baskets the
+    products are cut into blocks of about ``block_size``, and all baskets' products of two
+    blocks meet in one task: it counts their pairs to the end, so that a pair moves once,
+    not once for each basket.
     """
     basket = ["customerId", "event_date"]
     buys = events.filter((F.col("eventType") == "purchase") & F.col("customerId").isNotNull()
                          & F.col("productId").isNotNull() & F.col("event_date").isNotNull())
-    items = stored(buys.select(*basket, "productId").distinct(), "basket-items")
+    items = buys.select(*basket, "productId").distinct()
+    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
+    items = stored(items.join(sizes, basket), "basket-items")
     frequent = items.groupBy("productId").count().filter(F.col("count") >= min_baskets).select("productId")
+    blocks = max(1, -(-frequent.count() // block_size))
     items = items.join(frequent, "productId", "left_semi")
-    sizes = items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_blocks"))
-    items = (items.join(sizes, basket)
-             .withColumn("_own", F.pmod(F.xxhash64("productId"), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
-    first = items.select(*basket, F.col("productId").alias("product_a"), F.col("_own").alias("_a"), F.col("_other").alias("_b"))
-    second = items.select(*basket, F.col("productId").alias("product_b"), F.col("_other").alias("_a"), F.col("_own").alias("_b"))
-    return (first.join(second, [*basket, "_a", "_b"]).filter(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+
+    # A product of a large basket is sent to each block; one of a small basket has fewer pairs than that.
+    small = (items.filter(F.col("_size") <= 2 * blocks).groupBy(*basket)
+             .agg(F.array_sort(F.collect_list("productId")).alias("_items"))
+             .select("_items", F.posexplode("_items").alias("_at", "product_a"))
+             .select("product_a", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
+
+    own = F.pmod(F.xxhash64("productId"), F.lit(blocks)).cast("int")
+    dealt = (items.filter(F.col("_size") > 2 * blocks)
+             .select(*basket, "productId", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+             .withColumns({"_a": F.least("_own", "_other"), "_b": F.greatest("_own", "_other")}))
+    # The number is given because a block's few rows make many pairs: joined by size, they would all meet in one task.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of = lambda block: F.collect_list(F.when(F.col("_own") == F.col(block), F.col("productId")))
+    large = (dealt.repartition(tasks, "_a", "_b").groupBy("_a", "_b", *basket).agg(of("_a").alias("_x"), of("_b").alias("_y"))
+             .select("_a", "_b", "_y", F.explode("_x").alias("_x")).select("_a", "_b", "_x", F.explode("_y").alias("_y"))
+             .filter((F.col("_a") < F.col("_b")) | (F.col("_x") < F.col("_y")))
+             .groupBy("_a", "_b", F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("baskets")))
+    return (small.unionByName(large.select("product_a", "product_b", "baskets"))
+            .groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
             .filter(F.col("baskets") >= min_baskets))
 
 

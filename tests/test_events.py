@@ -166,6 +166,19 @@ def test_large_baskets_give_every_pair_once(spark, block_size):
     assert tuple(got) == (19900, 19900, 2, 2)
 
 
+def test_small_and_large_baskets_are_counted_together(spark):
+    from collections import Counter
+    from itertools import combinations
+    t = dt.datetime(2024, 3, 1, 9)
+    baskets = {"a": range(60), "b": range(30, 80), "c": range(58, 62), "d": (1, 2), "e": (5,)}
+    rows = [(c, str(p), "purchase", t, 1, 1.0) for c, ps in baskets.items() for p in ps]
+    pairs = products_bought_together(_events(spark, rows), block_size=20)
+    want = Counter(pair for ps in baskets.values() for pair in combinations(sorted(map(str, ps)), 2))
+    assert {(r[0], r[1]): r[2] for r in pairs.collect()} == {pair: n for pair, n in want.items() if n >= 2}
+    # Pairs come from lists of products: joining the purchases with themselves moved each pair once a basket.
+    assert " Inner" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_event_median_is_lower_median(spark):
     from storeline.operators.behaviour import late_event_stats
     base = dt.datetime(2024, 3, 1, 8, 0)

@@ -198,3 +198,16 @@ def test_quarantined_sales_stay_out_of_the_facts(spark, small):
     clean, bad = split_transactions(tx)
     assert spark.read.parquet(f"{store.root}/bad").count() == bad.count() > 0
     assert store.read("fact_sales").count() == clean.distinct().count()
+
+
+def test_a_bucket_of_a_batch_is_one_file_however_many_tasks_write(spark):
+    from storeline.operators.warehouse import BucketedWarehouseStore
+    from storeline.schemas import FACT_COLUMNS
+    location = work_dir(spark, "database")
+    store = BucketedWarehouseStore(spark, "few_files_" + location[-12:], buckets=4, location=location)
+    known = {"batch_id": F.lit("g1"), "transaction_id": F.col("id").cast("string")}
+    rows = spark.range(0, 400, 1, 8).select(*[known.get(c, F.lit(1)).alias(c) for c in FACT_COLUMNS])
+    for _ in range(2):
+        store.write_batches("fact_sales", rows)
+        assert store.read("fact_sales").count() == 400
+        assert len(spark.table(store.name("fact_sales")).inputFiles()) == 4

@@ -130,3 +130,25 @@ def test_stream_loads_whole_hours_from_several_files(spark, small):
         load()
         assert store.read("fact_sales").count() == expected
     assert {str(r[0])[:10] for r in store.read("dim_sales").select("load_date").distinct().collect()} == {"2024-07-02"}
+
+
+def test_an_hour_is_loaded_again_only_for_new_files(spark, monkeypatch):
+    from storeline.streaming import landed
+    loads = []
+    monkeypatch.setattr(landed, "warehouse_load", lambda store, tx, *rest, **options: loads.append(tx.count()))
+    root, when = work_dir(spark, "landing"), dt.datetime(2024, 7, 2, 9, 0)
+    rows = audit_stamp(_rows(spark, "a").unionByName(_rows(spark, "b")).unionByName(_rows(spark, "c")), when.date(), "shop")
+    record_landing(spark, root, "transactions", when, "g1")
+    store = WarehouseStore(spark, work_dir(spark, "warehouse"))
+
+    def load():
+        query = start_landed_load(store, root, f"{store.root}/_checkpoint", trigger={"availableNow": True}, max_files_per_trigger=1)
+        query.awaitTermination()
+
+    path = land_hourly(rows, f"{root}/sales_transactions", when)
+    assert len(spark.read.text(path).inputFiles()) > 1
+    load()
+    assert loads == [3]
+    land_hourly(rows.limit(2).coalesce(1), f"{root}/sales_transactions", when)
+    load()
+    assert loads == [3, 2]

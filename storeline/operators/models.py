@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.pricing import line_amount
+from storeline.session import stored
 
 
 # ------------------------------------------------------------------ segments
@@ -170,19 +171,23 @@ def purchase_propensity(events: DataFrame, as_of: dt.date, recent_days: int = 28
     A logistic regression learns from the last ``horizon_days`` before
     ``as_of``: activity before them against who purchased in them.  It then
     scores every customer with events.  Events dated ``as_of`` or later are
-    not used.
+    not used.  The events are decoded once, into a stored table of the columns
+    needed, and the regression's passes read the stored training rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    events = stored(events.filter(F.col("customerId").isNotNull())
+                    .select("customerId", "eventType", "productId", "totalAmount", "event_date"), "customer-events")
     cutoff = as_of - dt.timedelta(days=horizon_days)
     buyers = (events.filter((F.col("eventType") == "purchase") & (F.col("event_date") >= F.lit(cutoff))
                             & (F.col("event_date") < F.lit(as_of)) & F.col("customerId").isNotNull())
               .select("customerId").distinct().withColumn("label", F.lit(1.0)))
     known = events.filter(F.col("event_date") < F.lit(cutoff))
     train = _activity_features(known, cutoff, recent_days).join(buyers, "customerId", "left").fillna({"label": 0.0})
+    train = stored(train, "training-rows")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])

@@ -80,3 +80,17 @@ def test_segments_are_never_empty(spark):
     rfm = spark.createDataFrame([(i, 1 + i % 3, float(i % 4), i % 5) for i in range(60)],
                                 "customer_id long, sales long, gross_amount double, recency_days int")
     assert models.customer_segments_kmeans(rfm, k=6).select("segment").distinct().count() == 6
+
+
+def test_scores_read_the_events_once(spark):
+    day = AS_OF - dt.timedelta(days=3)
+    rows = [(str(c), "1", "purchase" if c % 2 else "productView", day - dt.timedelta(days=d), 1.0) for c in range(20) for d in (0, 9)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    events = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), EVENT)
+    assert models.purchase_propensity(events, AS_OF).count() == 20
+    assert read.value == len(rows)

@@ -63,7 +63,9 @@ def _anchors(half: Column) -> tuple[Column, Column]:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` of distinct fingerprints that differ in at most ``max_distance`` bits.
 
-    ``fingerprints`` has one row per distinct value in its column ``fingerprint``.
+    ``fingerprints`` has one row per distinct value in its column ``fingerprint``.  Both
+    sides are merged: a fingerprint has up to 34 anchors to look up, which Spark's size
+    estimate leaves out, so that it would gather them all on the driver to broadcast them.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("two halves find fingerprints up to three bits apart")
@@ -76,7 +78,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         sought.append(part.select(F.lit(k).alias("part"), F.explode(near).alias("anchor"), f.alias("b")))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     x, y = filed[0].unionByName(filed[1]), sought[0].unionByName(sought[1])
-    return x.join(y, (x.part == y.part) & (x.anchor == y.anchor) & close).select("a", "b").distinct()
+    return x.join(y.hint("merge"), (x.part == y.part) & (x.anchor == y.anchor) & close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

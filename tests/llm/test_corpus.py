@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from storeline.llm import context_tree, embeddings, language_model, mixing, pieces, preferences, private_data, quality, repeats, simhash, url_rules
 from storeline.llm.fm_index import repeated_windows
+from storeline.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, ids string, bad string"
@@ -70,6 +71,14 @@ def test_links_cover_every_pair_within_three_bits(spark):
         assert found == {(a, b) for a in values for b in values if a < b and ((a ^ b) % (1 << 64)).bit_count() <= most}
 
 
+def test_links_are_not_broadcast(spark):
+    path = work_dir(spark, "fingerprints")
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    links = simhash.fingerprint_links(spark.read.parquet(path))
+    links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages(docs, texts):
     words = {i: WORD.findall(t or "") for i, t in texts}
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))

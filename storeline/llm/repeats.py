@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.fm_index import repeated_windows
-from storeline.session import stored
+from storeline.session import passing_tables, stored
 
 WINDOW = 35
 #: Words in an anchor.
@@ -97,24 +97,29 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     Passages that occur twice as a whole are settled by counting.  One copy of each goes
     into the indexes, against which all other passages are matched.
     """
-    runs = stored(texts.mapInPandas(_find_anchors, "key long, first long, last long, anchor long"), "anchors")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = runs.join(again, "anchor").groupBy("key").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
-    passages = texts.join(wanted, "key").mapInPandas(_cut_passages, "key long, start long, end long, anchor long, passage binary")
-    passages = stored(passages.withColumn("code", F.xxhash64("passage")), "passages")
-    different = stored(passages.groupBy("anchor", "code").agg(
-        F.count("*").alias("n"), F.min("key").alias("key"), F.min("start").alias("start"), F.first("passage").alias("passage")), "different-passages")
-    whole = passages.join(different.where("n > 1").select("anchor", "code"), ["anchor", "code"]).select("key", "start", "end")
-    # An anchor with more different passages than a shard takes is counted window by window.
-    full = different.groupBy("anchor").agg(F.count("*").alias("passages")).where(F.col("passages") > SHARD_PASSAGES).select("anchor")
-    shards = max(1, -(-different.count() // SHARD_PASSAGES))
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    matched = different.join(full, "anchor", "left_anti").groupBy(shard).applyInPandas(_match_shard, "key long, start long, end long")
-    windows = different.join(full, "anchor", "left_semi").mapInPandas(_each_window, "key long, start long, n long, passage binary")
-    windows = windows.select(F.sha2("passage", 256).alias("window"), "key", "start", "n")
-    frequent = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
-    counted = windows.where("n = 1").join(frequent, "window", "left_semi").select("key", "start", (F.col("start") + WINDOW).alias("end"))
-    return stored(whole.unionByName(matched).unionByName(counted), "repeated-ranges")
+    spark = texts.sparkSession
+    with passing_tables(spark) as store:
+        with passing_tables(spark) as store_runs:
+            runs = store_runs(texts.mapInPandas(_find_anchors, "key long, first long, last long, anchor long"), "anchors")
+            again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+            wanted = runs.join(again, "anchor").groupBy("key").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
+            passages = texts.join(wanted, "key").mapInPandas(_cut_passages, "key long, start long, end long, anchor long, passage binary")
+            passages = store(passages.withColumn("code", F.xxhash64("passage")), "passages")
+        different = store(passages.groupBy("anchor", "code").agg(
+            F.count("*").alias("n"), F.min("key").alias("key"), F.min("start").alias("start"), F.first("passage").alias("passage")), "different-passages")
+        whole = passages.join(different.where("n > 1").select("anchor", "code"), ["anchor", "code"]).select("key", "start", "end")
+        # An anchor with more different passages than a shard takes is counted window by window.  There are fewer
+        # such anchors than shards, so they are broadcast and the passages need not move to be told apart.
+        full = F.broadcast(different.groupBy("anchor").agg(F.count("*").alias("passages"))
+                           .where(F.col("passages") > SHARD_PASSAGES).select("anchor"))
+        shards = max(1, -(-different.count() // SHARD_PASSAGES))
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
+        matched = different.join(full, "anchor", "left_anti").groupBy(shard).applyInPandas(_match_shard, "key long, start long, end long")
+        windows = different.join(full, "anchor", "left_semi").mapInPandas(_each_window, "key long, start long, n long, passage binary")
+        windows = windows.select(F.sha2("passage", 256).alias("window"), "key", "start", "n")
+        frequent = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
+        counted = windows.where("n = 1").join(frequent, "window", "left_semi").select("key", "start", (F.col("start") + WINDOW).alias("end"))
+        return stored(whole.unionByName(matched).unionByName(counted), "repeated-ranges")
 
 
 def _cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

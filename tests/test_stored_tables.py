@@ -12,7 +12,7 @@ from storeline.functions.parsing import drop_number
 from storeline.operators import reports
 from storeline.operators.replaceable import ReplaceableTable
 from storeline.plans import compaction, export, ledger
-from storeline.session import passing_tables, path_exists, work_dir
+from storeline.session import passing_tables, path_exists, stored, work_dir
 from storeline.streaming.events import start_event_archive
 
 
@@ -127,3 +127,11 @@ def test_passing_tables_are_deleted_after_use(spark):
         folder = table.inputFiles()[0].rsplit("/", 1)[0]
         assert table.count() == 5 and path_exists(spark, folder)
     assert not path_exists(spark, folder)
+
+
+def test_storing_leaves_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f for f in files.getAllFiles().mkString("\n").splitlines() if "/shuffle_" in f}
+    before, table = shuffles(), stored(spark.range(1000).repartition(3, "id"), "numbers")
+    assert not shuffles() - before
+    assert table.count() == 1000

@@ -61,7 +61,9 @@ def test_purchases_add_up_over_all_sources(spark):
                                        ("branch_target_attainment", SQL.BRANCH_TARGET_ATTAINMENT_SQL),
                                        ("product_interest_vs_sales", SQL.PRODUCT_INTEREST_AND_SALES_SQL)])
 def test_matches_sql(spark, small, name, sql):
-    plain = lambda rows: sorted((tuple(round(float(v), 4) if isinstance(v, float) or hasattr(v, "quantize") else v for v in r) for r in rows), key=str)
+    # Spark returns instants in the zone of the process and without it.
+    local = lambda v: v.astimezone().replace(tzinfo=None) if getattr(v, "tzinfo", None) else v
+    plain = lambda rows: sorted((tuple(round(float(v), 4) if isinstance(v, float) or hasattr(v, "quantize") else local(v) for v in r) for r in rows), key=str)
     assert plain(getattr(Q, name)(spark, small).collect()) == plain(duck_rows(small, sql))
 
 

@@ -4,26 +4,27 @@ A text is normalised first: at each position the longest entry of the model's co
 character map is replaced, and for every normalised byte the original byte it came from
 is recorded.  The pieces follow one another in the normalised text, so their widths lead
 back to original byte spans.  Where no piece of a model reaches over the start of a word,
-the pieces of a word do not depend on its neighbours, and a worker encodes each frequent
-word once.
+the pieces of a word do not depend on its neighbours, and each distinct word of many texts
+is encoded once.
 """
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SPACE = "▁"
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 300_000
-#: Rows encoded together.
+#: Bytes of text whose distinct words are encoded together; a longer text is taken whole.
+BYTES_AT_ONCE = 8 << 20
+#: Rows returned together.
 ROWS_AT_ONCE = 256
 
 
@@ -78,15 +79,16 @@ class Normalizer:
 
     def _mapped(self, text: bytes) -> tuple[bytes, np.ndarray]:
         if not self.units:
-            return text, np.arange(len(text) + 1)
-        out, source, at = bytearray(), array("q"), 0
+            return text, np.arange(len(text) + 1, dtype="i4")
+        out, source, at = bytearray(), array("i"), 0
         while at < len(text):
             lead = text[at]
             width, new = self._longest(text, at) or ((w := 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)), text[at:at + w])
             out += new
             source.extend([at] * len(new))
             at += width
-        return bytes(out), np.array([*source, len(text)])
+        source.append(len(text))
+        return bytes(out), np.frombuffer(source, "i4")
 
     def __call__(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the original byte offset."""
@@ -118,33 +120,39 @@ class PieceEncoder:
         pieces = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         self.widths = np.array([1 if self.library.is_byte(i) else len(p.encode()) for i, p in enumerate(pieces)])
         prefix, escape = self.normalize.dummy_prefix, self.normalize.escape
-        by_word = prefix and escape and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.word = re.compile(f"{SPACE}+[^{SPACE}]*") if by_word else None
+        self.by_word = prefix and escape and not any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.unknown = self.library.unk_id()
+
+    def _ids_by_word(self, shown: list[str], sizes: list[int]) -> list[np.ndarray]:
+        """Ids of normalised texts of these sizes in bytes, each distinct word encoded once."""
+        joined = b"".join(map(str.encode, shown))
+        raw, text_ends = np.frombuffer(joined, "u1"), np.cumsum(sizes)
+        first, second, third = SPACE.encode()
+        begins = (raw[:-2] == first) & (raw[1:-1] == second) & (raw[2:] == third)
+        begins[3:] &= ~begins[:-3]  # spaces in a row belong to one word
+        begins[(text_ends - sizes)[np.array(sizes) > 0]] = True
+        bounds = np.r_[np.flatnonzero(begins), len(raw)]
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        found = self.library.encode([w[1:] for w in distinct], num_threads=1)  # it puts the first space back
         # The library gives nothing for an empty text, so a lone space is looked up.
-        self.known = {SPACE: np.array([self.library.piece_to_id(SPACE)], "i4").tobytes()}
-
-    def _ids(self, text: str, shown: str) -> np.ndarray:
-        if not self.word:
-            return self.library.encode(text, return_type="numpy").astype("i4")
-        words = self.word.findall(shown)
-        new = list(set(words).difference(self.known))
-        found = self.library.encode([w[1:] for w in new], num_threads=1) if new else []  # it puts the first space back
-        self.known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "i4")
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in new:
-                del self.known[word]
-        return ids
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids with the first and the end byte of each piece in the original UTF-8 text."""
-        shown, source = self.normalize(text)
-        ids = self._ids(text, shown)
-        widths = self.widths[ids]
-        if (ids == self.library.unk_id()).any():  # an unknown piece is as wide as what it stands for
-            widths = np.array([len(p.piece.encode()) for p in self.library.encode(text, return_type="proto").pieces])
-        ends = np.cumsum(widths, dtype="i8")
-        return ids, source[ends - widths].astype("i4"), source[ends].astype("i4")
+        lone = [self.library.piece_to_id(SPACE)]
+        ids = pa.array([i or lone for i in found], pa.list_(pa.int32())).take(words.indices)
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_ends[:-1])])
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's ids with the first and the end byte of each piece in the original UTF-8 text."""
+        shown, sources = zip(*map(self.normalize, texts))
+        if self.by_word:
+            found = self._ids_by_word(shown, [len(source) - 1 for source in sources])
+        else:
+            found = (self.library.encode(text, return_type="numpy") for text in texts)
+        for text, ids, source in zip(texts, found, sources):
+            widths = self.widths[ids]
+            if (ids == self.unknown).any():  # an unknown piece is as wide as what it stands for
+                widths = np.array([len(p.piece.encode()) for p in self.library.encode(text, return_type="proto").pieces])
+            ends = np.cumsum(widths, dtype="i8")
+            yield ids, source[ends - widths], source[ends]
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -179,13 +187,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", deco
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_path, model)
         for batch in batches:
-            # Tokens take more room than text, so few rows are encoded at a time.
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                found = [encoder.encode(t or "") for t in part.column(place).to_pylist()]
-                columns = [*part.columns, *map(_lists, map(list, zip(*found)))]
-                if decoded:
-                    columns.append(pa.array([encoder.library.decode(ids) if len(ids) else "" for ids, _, _ in found], "string"))
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            sizes = pc.binary_length(batch.column(place)).fill_null(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype="i8") // BYTES_AT_ONCE)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                rest = encoder.encode([t or "" for t in batch.column(place).slice(start, end - start).to_pylist()])
+                # Tokens take more room than text, so few rows are returned at a time.
+                for at in range(start, end, ROWS_AT_ONCE):
+                    part = batch.slice(at, min(ROWS_AT_ONCE, end - at))
+                    found = list(islice(rest, part.num_rows))
+                    columns = [*part.columns, *map(_lists, map(list, zip(*found)))]
+                    if decoded:
+                        columns.append(pa.array([encoder.library.decode(ids) if len(ids) else "" for ids, _, _ in found], "string"))
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return kept.mapInArrow(encode, schema)

@@ -290,6 +290,31 @@ def test_pieces(docs, texts):
         assert b"".join(text.encode()[a:b] for a, b in zip(r.starts, r.ends)) == text.encode()
 
 
+def test_words_shared_by_texts_are_encoded_once():
+    given = []
+
+    class Noted(sentencepiece.SentencePieceProcessor):
+        def encode(self, words, **how):
+            given.extend(words)
+            return super().encode(words, **how)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        encoder = pieces.PieceEncoder(f.read())
+    library, encoder.library = encoder.library, Noted(model_file=path)
+    texts = ["new words in  new texts", "", "new texts ", " ", "words▁in▁ texts", "é\n漢 new"]
+    assert [ids.tolist() for ids, _, _ in encoder.encode(texts)] == [library.encode(t) for t in texts]
+    assert len(given) == len(set(given)) and {"new", "words", "in", "texts"} < set(given)
+
+
+def test_pieces_of_texts_encoded_in_several_parts(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    whole = pieces.encode_pieces(docs.coalesce(1), path, decoded=True).collect()
+    monkeypatch.setattr(pieces, "BYTES_AT_ONCE", 1000)
+    monkeypatch.setattr(pieces, "ROWS_AT_ONCE", 3)
+    assert pieces.encode_pieces(docs.coalesce(1), path, decoded=True).collect() == whole
+
+
 def test_pipeline_returns_the_bytes_of_each_token(spark):
     row = corpus_pipeline.encode(spark, spark.createDataFrame([(1, "two été", "fr", "web", "", "")], SCHEMA), "").first()
     assert b"".join("two été".encode()[a:b] for a, b in zip(row.starts, row.ends)) == "two été".encode()
